@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 # Declared columns of the load-spec table, in order.
@@ -37,9 +39,31 @@ FILE_LOAD_LOG_DDL = (
 )
 
 
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP": T.TimestampType(),
+    "DATE": T.DateType(),
+    "DOUBLE": T.DoubleType(),
+}
+
+
 def ddl_schema(ddl: str) -> T.StructType:
-    """Parse a ``name TYPE, ...`` column list into a ``StructType``."""
-    return T._parse_datatype_string(ddl)
+    """A ``StructType`` from a flat ``name TYPE, ...`` column list.
+
+    Covers the scalar types used by the control tables and ``DECIMAL(p,s)``; built
+    without a running session so schemas can be module constants.
+    """
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = item.split(None, 1)
+        kind = kind.strip().upper()
+        m = re.fullmatch(r"DECIMAL\((\d+),\s*(\d+)\)", kind)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
 
 
 TABLE_MTDT = ddl_schema(TABLE_MTDT_DDL)

@@ -72,11 +72,33 @@ def scan_files(
     return reader.load(path)
 
 
+def scan_csv_multiline(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A CSV sheet whose quoted fields hold line breaks and doubled quotes (such as SQL).
+
+    Fields are read as written: no white space is trimmed, quotes inside quoted fields
+    are doubled, and a record may span lines. With a schema no inference pass runs.
+    """
+    reader = spark.read.options(
+        header="true",
+        multiLine="true",
+        quote='"',
+        escape='"',
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
 __all__ = [
     "MICROS_TIMESTAMP",
     "is_empty_sql",
     "read_table",
     "relation_name",
+    "scan_csv_multiline",
     "scan_files",
     "scan_spec_source",
     "scan_sql",
