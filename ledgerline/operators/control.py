@@ -90,7 +90,7 @@ def select_active_objects(specs: DataFrame, jobs: DataFrame, object_log: DataFra
     """
     active = specs.where(is_active())
     named = active.join(
-        bounded_broadcast(jobs.select("job_id", "job_name")), "job_id", "inner"
+        bounded_broadcast(jobs.select("job_id", "job_name").distinct()), "job_id", "inner"
     )
     newest = (
         successful_loads(object_log)

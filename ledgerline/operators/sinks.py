@@ -10,21 +10,25 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.hashing import parse_key_list
 
-# Text options under which delimited exports read back exactly: quoted fields with
-# doubled quotes, padding kept, NULL as an empty unquoted field, microsecond times.
+# Text options under which delimited exports read back exactly: fields quoted where
+# needed with doubled quotes, padding kept, NULL as an empty unquoted field and empty
+# text as "", microsecond times.
 CSV_ROUND_TRIP = {
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Quoted empty text reads back as this marker (unquoted empty is NULL), then as ''.
+EMPTY_TEXT_MARK = "\u0000"
 CSV_READ_BACK = {
     "escape": '"',
+    "emptyValue": EMPTY_TEXT_MARK,
     "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -99,8 +103,8 @@ def export_dataset(
 ) -> int:
     """Write ``df`` minus excluded columns to ``path`` in the export format.
 
-    Delimited exports carry a header and quote every value so text holding the delimiter,
-    quotes, line ends or padding survives. Returns the rows written.
+    Delimited exports carry a header; text holding the delimiter, quotes or line ends is
+    quoted and padding is kept, so every value survives. Returns the rows written.
     """
     out = df.drop(*excluded_columns(df, exclusions))
     fmt = (file_type or "parquet").strip().lower()
@@ -115,5 +119,12 @@ def read_export(spark: SparkSession, path: str, schema, file_type: str | None, d
     fmt = (file_type or "parquet").strip().lower()
     if fmt == "csv":
         opts = dict(CSV_READ_BACK, header="true", sep=delimiter or ",")
-        return spark.read.schema(schema).options(**opts).csv(path)
+        raw = spark.read.schema(schema).options(**opts).csv(path)
+        text_cols = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+        return raw.select(
+            *[
+                F.when(F.col(c) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text_cols else F.col(c)
+                for c in raw.columns
+            ]
+        )
     return spark.read.schema(schema).format(fmt).load(path)

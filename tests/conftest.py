@@ -44,13 +44,32 @@ def sf01() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(root: str):
+    """A DuckDB connection with every test table of ``root`` as a view of its own name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    root = data_dir("sf0.01")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        if os.path.exists(f"{root}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+# The reference comparisons run on the regular scale and, where present, on the small
+# copy of the tables that carries NULLs, repeated rows and repeated keys.
+DATA_SETS = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
+
+
+@pytest.fixture(scope="session", params=DATA_SETS)
+def dataset(request):
+    root = data_dir(request.param)
+    con = duck_over(root)
+    yield root, con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_over(data_dir("sf0.01"))
     yield con
     con.close()
 
