@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions.keys import bounded_broadcast, row_struct, ts
+from ledgerline.functions import ordered
+from ledgerline.functions.keys import bounded_broadcast, null_safe_join, row_struct, ts
 from ledgerline.operators.versions import DELETE_OP, accepted_changes
 
 
@@ -32,7 +33,9 @@ def history_from_changes(
     a version. A delete with nothing live does nothing.
 
     The state after each change depends only on that change, so every decision needs
-    just the previous change of the key (``lag``) and the next effective one (``lead``).
+    just the previous change of the key and the next effective one. Both are found per
+    key and day (see ``ledgerline.functions.ordered``), so a key with a large share of
+    the feed is still spread over many tasks.
     """
     is_del = (F.upper(F.col(op)) == DELETE_OP).alias("is_delete")
     events = (
@@ -41,20 +44,21 @@ def history_from_changes(
         .agg(F.max(F.struct(F.col(tie_col), is_del, *[F.col(c) for c in payload])).alias("e"))
         .select(*keys, time_col, "e.is_delete", *[F.col(f"e.{c}").alias(c) for c in payload])
     )
-    by_key = Window.partitionBy(*keys).orderBy(time_col)
+    day = F.date_trunc("day", F.col(time_col))
     body = row_struct(list(payload))
-    prev_del = F.lag("is_delete").over(by_key)
-    prev_body = F.lag(body).over(by_key)
-    opens = ~F.col("is_delete") & (
-        prev_del.isNull() | prev_del | ~body.eqNullSafe(prev_body)
+    events = ordered.neighbour(
+        events, keys, day, [time_col], F.struct(F.col("is_delete").alias("d"), body.alias("b")), "_prev", "prev"
     )
+    prev_del = F.col("_prev.d")
+    opens = ~F.col("is_delete") & (prev_del.isNull() | prev_del | ~body.eqNullSafe(F.col("_prev.b")))
     ends = F.col("is_delete") & prev_del.isNotNull() & ~prev_del
-    effective = events.withColumns({"_opens": opens, "_ends": ends}).where("_opens OR _ends")
-    next1 = F.lead(F.struct(F.col(time_col).alias("t"), F.col("is_delete").alias("d"))).over(by_key)
-    next2 = F.lead(time_col, 2).over(by_key)
-    linked = effective.select(
-        "*", next1.alias("_n1"), next2.alias("_n2")
-    ).where("_opens")
+    effective = events.withColumns({"_opens": opens, "_ends": ends}).where("_opens OR _ends").drop("_prev")
+    linked = ordered.neighbour(
+        effective, keys, day, [time_col],
+        F.struct(F.col(time_col).alias("t"), F.col("is_delete").alias("d")), "_n1", "next",
+    )
+    last = effective.groupBy(*keys).agg(F.max(time_col).alias("_last"))
+    linked = null_safe_join(linked.where("_opens"), last, keys, "left", prefix="l_")
     return linked.select(
         *keys,
         *payload,
@@ -62,7 +66,7 @@ def history_from_changes(
         F.coalesce(F.col("_n1.t"), ts(schemas.OPEN_END)).alias("sv_end_stp"),
         F.when(F.col("_n1.d"), F.lit("Y")).otherwise(F.lit("N")).alias("sv_delt_flg"),
         F.when(F.col("_n1").isNull(), F.lit("Y"))
-        .when(F.col("_n1.d") & F.col("_n2").isNull(), F.lit("Y"))
+        .when(F.col("_n1.d") & (F.col("_n1.t") == F.col("l__last")), F.lit("Y"))
         .otherwise(F.lit("N"))
         .alias("sv_curr_vrsn_flg"),
     )
@@ -107,12 +111,12 @@ def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         ),
     )
-    sweep = Window.partitionBy(*keys).orderBy("at", "kind").rowsBetween(
-        Window.unboundedPreceding, -1
+    swept = ordered.running(
+        points, keys, F.date_trunc("day", F.col("at")), [F.col("at"), F.col("kind")], F.col("step"), "sum",
+        "open_before",
     )
-    open_before = F.coalesce(F.sum("step").over(sweep), F.lit(0))
     overlaps = (
-        points.withColumn("open_before", open_before)
+        swept.withColumn("open_before", F.coalesce(F.col("open_before"), F.lit(0)))
         .where(F.col("kind") == 1)
         .groupBy(*keys)
         .agg(F.sum("open_before").cast("bigint").alias("violations"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import text
+from ledgerline.functions import ordered, text
 from ledgerline.functions.keys import bounded_broadcast, ts
 from ledgerline.operators.control import is_active
 
@@ -230,14 +230,20 @@ def failure_streaks(object_log: DataFrame, min_length: int = 3) -> DataFrame:
 
     Gaps and islands: a failure's streak is named by the number of non-failures before
     it in the target's load order, so one running count replaces any pairwise look-back.
+    The count runs per target and day and carries across days, so a busy target is not
+    ordered in a single task.
     """
     rows = object_log.dropDuplicates().select("target_object", "load_timestamp", "audit_id", "status")
     failed = _lower_is("status", "failed")
-    order = Window.partitionBy("target_object").orderBy("load_timestamp", "audit_id", "status").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = rows.withColumns(
-        {"_failed": failed, "_island": F.sum(F.when(failed, 0).otherwise(1)).over(order)}
+    marked = ordered.running(
+        rows.withColumn("_failed", failed),
+        ["target_object"],
+        F.date_trunc("day", "load_timestamp"),
+        [F.col("load_timestamp"), F.col("audit_id"), F.col("status")],
+        F.when(F.col("_failed"), 0).otherwise(1),
+        "sum",
+        "_island",
+        include_current=True,
     )
     return (
         marked.where("_failed")

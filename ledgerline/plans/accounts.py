@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions import ordered
 from ledgerline.functions.hashing import composite_hash, parse_key_list
 from ledgerline.functions.keys import ts
 from ledgerline.operators import columns, history, quality, runlog, sinks, versions
@@ -155,22 +156,21 @@ def history_late_arrivals(rows: DataFrame) -> DataFrame:
     """Late changes and how many newer changes of the key overtook each.
 
     A change is late when the greatest sequence among the key's earlier arrivals exceeds
-    its own; that running maximum is one window pass in arrival order. Only late changes
-    are then matched with the changes that can overtake them: arrivals of the same key
-    between the change's first possible overtaker (the earliest arrival of any newer
-    change, a running minimum in sequence order) and its own arrival.
+    its own: a running maximum in arrival order. The changes that can overtake it arrived
+    between the earliest arrival of any newer change (a running minimum in descending
+    sequence order) and its own arrival, so each late change is matched only with the
+    key's arrivals in the hours of that window. Both running values are computed per key
+    and day (``ledgerline.functions.ordered``), so a hot key does not sit in one task.
     """
     seq = F.struct("seq_ts", "seq_no")
-    by_arrival = Window.partitionBy(*KEY).orderBy("ingest_ts").rangeBetween(Window.unboundedPreceding, -1)
-    by_seq = Window.partitionBy(*KEY).orderBy(F.col("seq_ts").desc(), F.col("seq_no").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     base = rows.select("change_id", *KEY, "seq_ts", "seq_no", "ingest_ts")
-    # Range frames need a numeric order key: arrival time in microseconds.
-    base = base.withColumn("_arr", F.unix_micros("ingest_ts"))
-    by_arrival = Window.partitionBy(*KEY).orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    marked = base.withColumns(
-        {"_newest_before": F.max(seq).over(by_arrival), "_first_newer": F.min("ingest_ts").over(by_seq)}
+    marked = ordered.running(
+        base, KEY, F.date_trunc("day", "ingest_ts"), [F.col("ingest_ts")], seq, "max", "_newest_before",
+        range_order=F.unix_micros("ingest_ts"),
+    )
+    marked = ordered.running(
+        marked, KEY, -F.unix_date(F.to_date("seq_ts")),
+        [-F.unix_micros("seq_ts"), -F.col("seq_no")], F.col("ingest_ts"), "min", "_first_newer",
     )
     late = marked.where(F.col("_newest_before") > seq)
     cands = base.select(
