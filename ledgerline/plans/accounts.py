@@ -311,3 +311,13 @@ def write_snapshot(
     sinks.write_snapshot(spark, extract(snapshot, first_day), table, base)
     sinks.write_snapshot(spark, extract(snapshot, second_day), table, base)
     return spark.table(table)
+
+
+def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of keys that hold two or more distinct rows in one extract, with the extract.
+
+    These are the rows a merge of that extract leaves untouched; they are kept for review
+    rather than silently picking one of them.
+    """
+    (snapshot,) = _tables(spark, root, "account_snapshot")
+    return versions.conflicting_rows(snapshot, KEY + ["snapshot_date"])
