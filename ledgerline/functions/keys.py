@@ -14,17 +14,37 @@ def ts(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+KEY = "_key"
+
+
+def key_struct(keys: Sequence[str], prefix: str = "") -> Column:
+    """All key columns as one struct named by the plain key names.
+
+    Struct equality treats NULL fields as equal and the struct itself is never NULL, so
+    grouping, partitioning and joining on this one column matches keys with NULL equal
+    to NULL. Because aggregates and joins use the same column, a join right after a
+    grouping by key reuses the grouping's partitioning instead of shuffling again.
+    """
+    return F.struct(*[F.col(prefix + k).alias(k) for k in keys])
+
+
+def with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the key struct column ``_key`` (kept if already there)."""
+    return df if KEY in df.columns else df.withColumn(KEY, key_struct(keys))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, prefix: str = "r_"
 ) -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; right-side columns get ``prefix``.
 
-    ``<=>`` keys are planned as ordinary equi-join keys, so the join hash-partitions or
-    broadcasts like any other.
+    Both sides are joined on their ``_key`` struct (see ``key_struct``); the result keeps
+    one ``_key`` column.
     """
-    renamed = right.select([F.col(c).alias(prefix + c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[prefix + k]) for k in keys]
-    return left.join(renamed, cond, how)
+    lhs = with_key(left, keys)
+    rhs = with_key(right, keys)
+    rhs = rhs.select(F.col(KEY), *[F.col(c).alias(prefix + c) for c in rhs.columns if c != KEY])
+    return lhs.join(rhs, KEY, how)
 
 
 def row_struct(columns: Sequence[str]) -> Column:

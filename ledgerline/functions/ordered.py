@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.keys import KEY, with_key
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -47,25 +49,24 @@ def running(
     the current one are not included.
     """
     fn = _AGGS[agg]
-    tagged = df.withColumns({"_bucket": bucket, "_value": value})
+    had_key = KEY in df.columns
+    tagged = with_key(df, keys).withColumns({"_bucket": bucket, "_value": value})
     if range_order is not None:
         tagged = tagged.withColumn("_range", range_order)
-        inner = Window.partitionBy(*keys, "_bucket").orderBy("_range").rangeBetween(
+        inner = Window.partitionBy(KEY, "_bucket").orderBy("_range").rangeBetween(
             Window.unboundedPreceding, 0 if include_current else -1
         )
     else:
-        inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        inner = Window.partitionBy(KEY, "_bucket").orderBy(*order).rowsBetween(
             Window.unboundedPreceding, 0 if include_current else -1
         )
     local = tagged.withColumn("_local", fn("_value").over(inner))
-    totals = tagged.groupBy(*keys, "_bucket").agg(fn("_value").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, "_bucket", fn("_total").over(before).alias("_carry"))
-    carry = carry.select(*[F.col(k).alias("_c_" + k) for k in keys], F.col("_bucket").alias("_c_bucket"), "_carry")
-    cond = [local[k].eqNullSafe(carry["_c_" + k]) for k in keys] + [local["_bucket"] == carry["_c_bucket"]]
-    joined = local.join(carry, cond, "left")
+    totals = tagged.groupBy(KEY, "_bucket").agg(fn("_value").alias("_total"))
+    before = Window.partitionBy(KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(KEY, "_bucket", fn("_total").over(before).alias("_carry"))
+    joined = local.join(carry, [KEY, "_bucket"], "left")
     out = joined.withColumn(name, _combine(agg, F.col("_local"), F.col("_carry")))
-    drop = ["_bucket", "_value", "_local", "_carry", "_c_bucket", *["_c_" + k for k in keys]]
+    drop = ["_bucket", "_value", "_local", "_carry"] + ([] if had_key else [KEY])
     if range_order is not None:
         drop.append("_range")
     return out.drop(*drop)
@@ -87,27 +88,23 @@ def neighbour(
     bucket: its last (or first) row, found as the greatest (or least) ``(order, value)``
     struct of that bucket.
     """
-    tagged = df.withColumns({"_bucket": bucket, "_value": value})
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    had_key = KEY in df.columns
+    tagged = with_key(df, keys).withColumns({"_bucket": bucket, "_value": value})
+    inner = Window.partitionBy(KEY, "_bucket").orderBy(*order)
     step = F.lag if direction == "prev" else F.lead
     local = tagged.withColumns(
         {"_local": step("_value").over(inner), "_edge": step(F.lit(1)).over(inner).isNull()}
     )
     edge = F.struct(*[F.col(c) for c in order], F.col("_value").alias("_v"))
     if direction == "prev":
-        ends = tagged.groupBy(*keys, "_bucket").agg(F.max(edge).alias("_end"))
-        frame = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ends = tagged.groupBy(KEY, "_bucket").agg(F.max(edge).alias("_end"))
+        frame = Window.partitionBy(KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         carried = F.max("_end").over(frame)
     else:
-        ends = tagged.groupBy(*keys, "_bucket").agg(F.min(edge).alias("_end"))
-        frame = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+        ends = tagged.groupBy(KEY, "_bucket").agg(F.min(edge).alias("_end"))
+        frame = Window.partitionBy(KEY).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
         carried = F.min("_end").over(frame)
-    carry = ends.select(
-        *[F.col(k).alias("_c_" + k) for k in keys],
-        F.col("_bucket").alias("_c_bucket"),
-        carried.getField("_v").alias("_carry"),
-    )
-    cond = [local[k].eqNullSafe(carry["_c_" + k]) for k in keys] + [local["_bucket"] == carry["_c_bucket"]]
-    joined = local.join(carry, cond, "left")
+    carry = ends.select(KEY, "_bucket", carried.getField("_v").alias("_carry"))
+    joined = local.join(carry, [KEY, "_bucket"], "left")
     out = joined.withColumn(name, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_local")))
-    return out.drop("_bucket", "_value", "_local", "_edge", "_carry", "_c_bucket", *["_c_" + k for k in keys])
+    return out.drop("_bucket", "_value", "_local", "_edge", "_carry", *([] if had_key else [KEY]))

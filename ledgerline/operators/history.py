@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import ordered
-from ledgerline.functions.keys import bounded_broadcast, null_safe_join, row_struct, ts
+from ledgerline.functions.keys import KEY, bounded_broadcast, null_safe_join, row_struct, ts, with_key
 from ledgerline.operators.versions import DELETE_OP, accepted_changes
 
 
@@ -57,7 +57,7 @@ def history_from_changes(
         effective, keys, day, [time_col],
         F.struct(F.col(time_col).alias("t"), F.col("is_delete").alias("d")), "_n1", "next",
     )
-    last = effective.groupBy(*keys).agg(F.max(time_col).alias("_last"))
+    last = with_key(effective, keys).groupBy(KEY).agg(F.max(time_col).alias("_last"))
     linked = null_safe_join(linked.where("_opens"), last, keys, "left", prefix="l_")
     return linked.select(
         *keys,

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import ts
+from ledgerline.functions.keys import KEY, ts, with_key
 from ledgerline.operators.columns import current_rows, strip_for_gold
 
 
@@ -44,10 +44,8 @@ def apply_publish(gold: DataFrame | None, published: DataFrame, deleted: DataFra
     """The gold table after publishing: changed keys replaced, deleted keys removed."""
     if gold is None:
         return published
-    cond_pub = [gold[k].eqNullSafe(published[k]) for k in keys]
-    kept = gold.join(published.select(*keys), cond_pub, "left_anti")
-    cond_del = [kept[k].eqNullSafe(deleted[k]) for k in keys]
-    kept = kept.join(deleted, cond_del, "left_anti")
+    gone = with_key(published, keys).select(KEY).unionByName(with_key(deleted, keys).select(KEY))
+    kept = with_key(gold, keys).join(gone, KEY, "left_anti").drop(KEY)
     return kept.unionByName(published.select(*gold.columns))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions.keys import null_safe_join, row_struct, ts
+from ledgerline.functions.keys import KEY, key_struct, null_safe_join, row_struct, ts, with_key
 
 LIVE_OPS = ("I", "U")
 DELETE_OP = "D"
@@ -24,14 +24,20 @@ DELETE_OP = "D"
 def key_state(batch: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per key (and ``by`` group): whether it holds exactly one distinct row.
 
-    Returns the key and ``by`` columns, ``single`` (true when every row of the key is
-    equal over all columns, NULL equal to NULL) and ``row``, the struct of that row.
+    Returns the key struct ``_key``, the key and ``by`` columns, ``single`` (true when
+    every row of the key is equal over all columns, NULL equal to NULL) and ``row``, the
+    struct of that row.
     """
-    cols = [c for c in batch.columns]
-    whole = row_struct(cols)
-    state = batch.groupBy(*keys, *by).agg(F.min(whole).alias("lo"), F.max(whole).alias("row"))
+    whole = row_struct([c for c in batch.columns if c != KEY])
+    state = batch.groupBy(key_struct(keys).alias(KEY), *by).agg(
+        F.min(whole).alias("lo"), F.max(whole).alias("row")
+    )
     return state.select(
-        *keys, *by, F.col("lo").eqNullSafe(F.col("row")).alias("single"), "row"
+        KEY,
+        *[F.col(f"{KEY}.{k}").alias(k) for k in keys],
+        *by,
+        F.col("lo").eqNullSafe(F.col("row")).alias("single"),
+        "row",
     )
 
 
@@ -42,8 +48,8 @@ def single_rows(batch: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -
 
 def conflicting_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of keys that hold two or more distinct rows: the quarantine of a merge."""
-    bad = key_state(batch, keys).where(~F.col("single")).select(*keys)
-    return batch.join(bad, [batch[k].eqNullSafe(bad[k]) for k in keys], "left_semi")
+    bad = key_state(batch, keys).where(~F.col("single")).select(KEY)
+    return with_key(batch, keys).join(bad, KEY, "left_semi").drop(KEY)
 
 
 def open_versions(
@@ -79,7 +85,7 @@ def apply_snapshot(
     closed = history.where(F.col("sv_curr_vrsn_flg") != "Y")
     active = history.where(F.col("sv_curr_vrsn_flg") == "Y").withColumn("_in", F.lit(True))
     state = key_state(batch, keys).select(
-        *keys, "single", *[F.col(f"row.{c}").alias(c) for c in payload]
+        KEY, *keys, "single", *[F.col(f"row.{c}").alias(c) for c in payload]
     ).withColumn("_in", F.lit(True))
 
     j = null_safe_join(active, state, keys, "full_outer", prefix="b_")
@@ -142,7 +148,7 @@ def soft_delete(
     ``sv_delt_flg = 'Y'``, its end and update time set to ``at`` and stays current.
     """
     when = ts(at) if isinstance(at, str) else at
-    present = snapshot.select(*keys).distinct().withColumn("_seen", F.lit(True))
+    present = with_key(snapshot, keys).select(KEY).distinct().withColumn("_seen", F.lit(True))
     j = null_safe_join(target, present, keys, "left", prefix="s_")
     live = (F.col("sv_delt_flg") == "N") & (F.col("sv_curr_vrsn_flg") == "Y")
     gone = live & F.col("s__seen").isNull()
@@ -163,10 +169,9 @@ def scd1_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     (see ``conflicting_rows`` for the quarantine). Applying the same batch twice gives
     the same result.
     """
-    accepted = single_rows(batch, keys).select(*target.columns)
-    kept = target.join(
-        accepted.select(*keys), [target[k].eqNullSafe(accepted[k]) for k in keys], "left_anti"
-    )
+    state = key_state(batch, keys).where("single")
+    accepted = state.select("row.*").select(*target.columns)
+    kept = with_key(target, keys).join(state.select(KEY), KEY, "left_anti").drop(KEY)
     return kept.unionByName(accepted)
 
 
@@ -185,8 +190,8 @@ def last_change(
 ) -> DataFrame:
     """The winning accepted change per key: greatest ``order``; copies do not matter.
 
-    Returns keys, ``is_delete``, the ``order`` columns and ``values``. A partial ``max``
-    of a struct, so a hot key is reduced on the map side.
+    Returns ``_key``, the keys, ``is_delete``, the ``order`` columns and ``values``. A
+    partial ``max`` of a struct, so a hot key is reduced on the map side.
     """
     win = F.max(
         F.struct(
@@ -197,9 +202,9 @@ def last_change(
     )
     return (
         accepted_changes(changes, op)
-        .groupBy(*keys)
+        .groupBy(key_struct(keys).alias(KEY))
         .agg(win.alias("w"))
-        .select(*keys, "w.*")
+        .select(KEY, *[F.col(f"{KEY}.{k}").alias(k) for k in keys], "w.*")
     )
 
 
@@ -234,7 +239,7 @@ def current_state(
     return (
         last_change(changes, keys, order, values, op)
         .where(~F.col("is_delete"))
-        .drop("is_delete")
+        .drop("is_delete", KEY)
     )
 
 
@@ -245,7 +250,7 @@ def latest_row_per_key(df: DataFrame, keys: Sequence[str], version: str) -> Data
     newest version). Keys whose newest version conflicts are left out.
     """
     per_version = key_state(df, keys, by=[version])
-    newest = per_version.groupBy(*keys).agg(
+    newest = per_version.groupBy(KEY).agg(
         F.max(F.struct(F.col(version), F.col("single"), F.col("row"))).alias("n")
     )
     return newest.where("n.single").select("n.row.*")
