@@ -54,13 +54,29 @@ def write_counted(
     return int(obs.get.get("rows", 0))
 
 
-def write_append(df: DataFrame, path: str, run_column: str = "bz_run_id") -> int:
+def spread_by_run(df: DataFrame, run_column: str, files_per_run: int) -> DataFrame:
+    """Shuffle rows so each run id is written by at most ``files_per_run`` tasks.
+
+    For writes that carry many run ids at once: without it every task writes a file for
+    every run it holds. The spread inside a run uses a hash of the row, not a random
+    number, so a recomputed task sends every row to the same place.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_run))
+    return df.repartition(F.col(run_column), salt)
+
+
+def write_append(
+    df: DataFrame, path: str, run_column: str = "bz_run_id", files_per_run: int | None = None
+) -> int:
     """Append stamped rows, partitioned by run id, replacing any earlier rows of the same
     run ids (dynamic partition overwrite). Returns the rows written.
 
     Rerunning a run therefore replaces its batch instead of duplicating it, and a run
-    stopped part-way leaves nothing behind once it is run again.
+    stopped part-way leaves nothing behind once it is run again. ``files_per_run`` bounds
+    the files per run when one write carries many runs (see ``spread_by_run``).
     """
+    if files_per_run:
+        df = spread_by_run(df, run_column, files_per_run)
     return write_counted(
         df,
         path,

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -40,6 +40,8 @@ class AuditLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Runs of this job with a failed object load; the closing row fails them.
+        self._failed: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -81,9 +83,15 @@ class AuditLog:
         row = [(ctx.audit_id, ctx.job_id, mtdt_id, ctx.layer, ctx.run_id, source, target, load_type, read, written, ctx.at, status)]
         calls = self.spark.createDataFrame(row, schemas.OBJECT_RUN_STATS)
         live = F.lit(live_rows).cast("bigint") if live_rows is not None else None
-        decided = audit.object_audit(calls, live).collect()
-        self._append("object_run_stats", self.spark.createDataFrame(decided, schemas.OBJECT_RUN_STATS))
-        return decided[0]["status"]
+        decided = audit.object_audit(calls, live)
+        # The stored status is observed on the append itself: one job per object row.
+        obs = Observation(f"status_{uuid.uuid4().hex}")
+        decided = decided.observe(obs, F.max("status").alias("status"))
+        write_counted(decided, self.path("object_run_stats"), mode="append")
+        stored = obs.get.get("status")
+        if (stored or "").lower() == "failed":
+            self._failed.add(ctx.audit_id)
+        return stored
 
     def error(self, ctx: RunContext, job_name: str | None, message: str, level: str = "ERROR") -> None:
         """Append one conformed error-log row."""
@@ -92,9 +100,7 @@ class AuditLog:
 
     def close(self, ctx: RunContext, status: str, end: dt.datetime) -> str:
         """Append the run's closing row: ``FAILED`` if any of its objects failed."""
-        objects = self.read("object_run_stats").where(F.col("audit_id") == ctx.audit_id)
-        failed = objects.where(F.lower("status") == "failed").limit(1).count() > 0
-        final = "FAILED" if failed else status
+        final = "FAILED" if ctx.audit_id in self._failed else status
         row = [(ctx.audit_id, str(ctx.job_id), ctx.layer, ctx.run_id, final, ctx.at, end, ctx.triggered_by, ctx.env)]
         self._append("job_run_stats", self.spark.createDataFrame(row, schemas.JOB_RUN_STATS))
         return final

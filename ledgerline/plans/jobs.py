@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +60,6 @@ def bronze_run(
     """
     ctx = log.start(ctx)
     try:
-        from pyspark.sql import Observation
-
         read_obs = Observation(f"read_{ctx.audit_id.replace('-', '')}")
         observed = batch.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         stamped = columns.stamp_bronze(observed, KEY_LIST, ctx.run_id, text_ts(ctx.at))
@@ -147,19 +145,17 @@ def silver_load_job(
         at = at_hour(day, 0)
         ctx = log.start(RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user))
         batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-        versions.conflicting_rows(batch, KEY).write.mode("append").parquet(f"{out}/quarantine/{day:%Y%m%d}")
+        versions.conflicting_rows(batch, KEY).write.mode("overwrite").parquet(f"{out}/quarantine/{day:%Y%m%d}")
         hist = versions.apply_snapshot(hist, batch, KEY, payload, text_ts(at), user)
         version_path = f"{out}/sv_account/v_{day:%Y%m%d}"
-        written = sinks.write_counted(hist, version_path, mode="overwrite")
+        live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
+        observed = hist.observe(live_obs, F.count_if(
+            (F.col("sv_delt_flg") == "N") & (F.col("sv_curr_vrsn_flg") == "Y")).alias("live"))
+        written = sinks.write_counted(observed, version_path, mode="overwrite")
         hist = spark.read.schema(hist.schema).parquet(version_path)
-        counts = (
-            columns.current_rows(hist).select(F.lit(1).alias("live"), F.lit(0).alias("keys"))
-            .unionByName(batch.select(*KEY).distinct().select(F.lit(0).alias("live"), F.lit(1).alias("keys")))
-            .agg(F.sum("live").alias("live"), F.sum("keys").alias("keys"))
-            .first()
-        )
-        log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", counts["keys"], written, "success",
-                   live_rows=counts["live"])
+        keys_read = batch.select(*KEY).distinct().count()
+        log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
+                   live_rows=int(live_obs.get.get("live", 0)))
         log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
     return hist
 
