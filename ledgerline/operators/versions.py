@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -254,3 +254,29 @@ def latest_row_per_key(df: DataFrame, keys: Sequence[str], version: str) -> Data
         F.max(F.struct(F.col(version), F.col("single"), F.col("row"))).alias("n")
     )
     return newest.where("n.single").select("n.row.*")
+
+
+def live_from_extracts(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The live row of every key after replaying all full extracts in ``version`` order.
+
+    Equal to the live rows of the type 2 history that ``apply_snapshot`` builds extract by
+    extract, without building it: walking back from the last extract over extracts where
+    the key conflicts (two or more distinct rows), the first other extract must hold the
+    key with exactly one distinct row. Per key and extract the state is a partial
+    aggregate; the walk back is a window over at most one row per extract of a key.
+    """
+    dates = df.select(version).distinct()
+    ranked = dates.select(version, F.row_number().over(Window.orderBy(version)).alias("_i"))
+    last = ranked.agg(F.max("_i")).first()[0] or 0
+    ranked = F.broadcast(ranked) if last <= 100_000 else ranked
+    state = key_state(df, keys, by=[version]).join(ranked, version)
+    by_key = Window.partitionBy(KEY).orderBy("_i")
+    nxt = F.lead("_i").over(by_key)
+    gap_after = F.when(nxt.isNull(), F.col("_i") < F.lit(last)).otherwise(nxt > F.col("_i") + 1)
+    marked = state.withColumn("_gap", gap_after)
+    per_key = marked.groupBy(KEY).agg(
+        F.max(F.when(F.col("single"), F.struct("_i", "row"))).alias("_s"),
+        F.max(F.when(F.col("_gap"), F.col("_i"))).alias("_g"),
+    )
+    live = per_key.where(F.col("_s").isNotNull() & (F.col("_g").isNull() | (F.col("_g") < F.col("_s._i"))))
+    return live.select("_s.row.*")

@@ -169,21 +169,34 @@ def gold_publish_job(
     out: str | None = None,
     name: str = "GD_ACCOUNT",
     publish_at: str = "2026-07-01 03:00:00",
+    silver_path: str | None = None,
 ) -> DataFrame:
-    """Publish the live rows of the silver history to gold under its control row.
-
-    With ``is_history`` true every live row is published; otherwise only rows updated
-    since the control row's ``load_date``, and keys deleted since then are removed. The
-    control row then moves to the publish time and leaves history mode.
+    """Publish the live rows of the silver account history to gold under its control row.
+
+    With ``is_history`` true every live row is published; that needs only each key's live
+    state, which is derived from the extracts in one pass (``live_from_extracts``) unless a
+    stored silver history is given. Otherwise only rows updated since the control row's
+    ``load_date`` are published, keys deleted since then are removed, and the silver
+    history (given, or replayed) supplies the update times. The control row then moves to
+    the publish time and leaves history mode.
     """
     use_utc(spark)
     out = out or scratch_path(spark, "gold")
-    silver = silver_load_job(spark, root, f"{out}/silver")
     control = read_table(spark, root, "gold_control_tbl")
     load_date, is_history = publish.control_row(control, name)
-    since = None if load_date is None else ts(text_ts(load_date.replace(tzinfo=load_date.tzinfo or UTC)))
-    published = publish.rows_to_publish(silver, since, is_history)
-    gold = publish.apply_publish(None, published, publish.keys_deleted_since(silver, KEY, since), KEY)
+    snapshot = read_table(spark, root, "account_snapshot")
+    payload = [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
+    if is_history and silver_path is None:
+        gold = versions.live_from_extracts(snapshot, KEY, "snapshot_date").select(*KEY, *payload)
+    else:
+        if silver_path is not None:
+            silver = spark.read.parquet(silver_path)
+        else:
+            silver = silver_load_job(spark, root, f"{out}/silver")
+        since = None if load_date is None else ts(text_ts(load_date.replace(tzinfo=load_date.tzinfo or UTC)))
+        published = publish.rows_to_publish(silver, since, is_history)
+        gold = publish.apply_publish(None, published, publish.keys_deleted_since(silver, KEY, since), KEY)
+        gold = gold.select(*KEY, *payload)
     written = sinks.write_counted(gold, f"{out}/gd_account", mode="overwrite")
     sinks.write_counted(publish.advance_control(control, name, publish_at), f"{out}/gold_control_tbl", mode="overwrite")
     log = AuditLog(spark, f"{out}/logs")

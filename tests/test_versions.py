@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import history, versions
 from ledgerline.plans import jobs
+from ledgerline.session import scratch_path
 
 KEY = ["acct_id", "site_cd"]
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -193,3 +195,22 @@ def test_latest_row_quarantine(spark, sf01, day):
     keys = bad.select(*KEY).distinct().count()
     assert keys == versions.key_state(snap, KEY).where(~F.col("single")).count()
     assert schemas.ACCOUNT_KEY == tuple(KEY)
+
+
+def test_live_from_extracts_equals_replayed_live_rows(spark, sf01):
+    snap = spark.read.parquet(f"{sf01}/account_snapshot.parquet")
+    payload = [c for c in snap.columns if c not in KEY and c != "snapshot_date"]
+    replayed = jobs.silver_load_job(spark, sf01).where("sv_delt_flg = 'N' AND sv_curr_vrsn_flg = 'Y'")
+    direct = versions.live_from_extracts(snap, KEY, "snapshot_date")
+    a = sorted((tuple(plain(r[c]) for c in KEY + payload) for r in replayed.collect()), key=repr)
+    b = sorted((tuple(plain(r[c]) for c in KEY + payload) for r in direct.collect()), key=repr)
+    assert a == b
+
+
+def test_gold_from_stored_silver_equals_direct(spark, sf01):
+    silver_out = scratch_path(spark, "silver_for_gold")
+    jobs.silver_load_job(spark, sf01, silver_out)
+    versions_dir = sorted(p for p in os.listdir(silver_out.replace("file:", "") + "/sv_account"))[-1]
+    stored = jobs.gold_publish_job(spark, sf01, silver_path=f"{silver_out}/sv_account/{versions_dir}")
+    direct = jobs.gold_publish_job(spark, sf01)
+    assert sorted(map(plain, stored.collect()), key=repr) == sorted(map(plain, direct.collect()), key=repr)
