@@ -28,3 +28,11 @@ def list_dirs(path: str) -> list[str]:
     filesystem, base = filesystem_for(path)
     infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
     return [i.base_name for i in infos if i.type == fs.FileType.Directory]
+
+
+def exists(path: str) -> bool:
+    """True when ``path`` names an existing file or folder."""
+    from pyarrow import fs
+
+    filesystem, local = filesystem_for(path)
+    return filesystem.get_file_info(local).type != fs.FileType.NotFound

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions.storage import exists
 from ledgerline.operators import audit
 from ledgerline.operators.sinks import write_counted
 
@@ -55,10 +56,9 @@ class AuditLog:
             "object_run_stats": schemas.OBJECT_RUN_STATS,
             "error_log": schemas.ERROR_LOG,
         }[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception:
+        if not exists(self.path(name)):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def start(self, ctx: RunContext) -> RunContext:
         """Append the run's ``STARTED`` row and return the context with its audit id."""
