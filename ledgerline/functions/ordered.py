@@ -48,25 +48,46 @@ def running(
     With ``range_order`` (one numeric column) "earlier" is by value, so rows tied with
     the current one are not included.
     """
-    fn = _AGGS[agg]
+    return running_many(df, keys, bucket, order, {name: (value, agg)}, include_current, range_order)
+
+
+def running_many(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column],
+    aggs: dict[str, tuple[Column, str]],
+    include_current: bool = False,
+    range_order: Column | None = None,
+) -> DataFrame:
+    """Several running aggregates over the same order at once (see ``running``)."""
     had_key = KEY in df.columns
-    tagged = with_key(df, keys).withColumns({"_bucket": bucket, "_value": value})
+    names = list(aggs)
+    tagged = with_key(df, keys).withColumns(
+        {"_bucket": bucket, **{f"_v_{i}": aggs[n][0] for i, n in enumerate(names)}}
+    )
+    end = 0 if include_current else -1
     if range_order is not None:
         tagged = tagged.withColumn("_range", range_order)
-        inner = Window.partitionBy(KEY, "_bucket").orderBy("_range").rangeBetween(
-            Window.unboundedPreceding, 0 if include_current else -1
-        )
+        inner = Window.partitionBy(KEY, "_bucket").orderBy("_range").rangeBetween(Window.unboundedPreceding, end)
     else:
-        inner = Window.partitionBy(KEY, "_bucket").orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, 0 if include_current else -1
-        )
-    local = tagged.withColumn("_local", fn("_value").over(inner))
-    totals = tagged.groupBy(KEY, "_bucket").agg(fn("_value").alias("_total"))
+        inner = Window.partitionBy(KEY, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = tagged.withColumns(
+        {f"_l_{i}": _AGGS[aggs[n][1]](f"_v_{i}").over(inner) for i, n in enumerate(names)}
+    )
+    totals = tagged.groupBy(KEY, "_bucket").agg(
+        *[_AGGS[aggs[n][1]](f"_v_{i}").alias(f"_t_{i}") for i, n in enumerate(names)]
+    )
     before = Window.partitionBy(KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(KEY, "_bucket", fn("_total").over(before).alias("_carry"))
+    carry = totals.select(
+        KEY, "_bucket", *[_AGGS[aggs[n][1]](f"_t_{i}").over(before).alias(f"_c_{i}") for i, n in enumerate(names)]
+    )
     joined = local.join(carry, [KEY, "_bucket"], "left")
-    out = joined.withColumn(name, _combine(agg, F.col("_local"), F.col("_carry")))
-    drop = ["_bucket", "_value", "_local", "_carry"] + ([] if had_key else [KEY])
+    out = joined.withColumns(
+        {n: _combine(aggs[n][1], F.col(f"_l_{i}"), F.col(f"_c_{i}")) for i, n in enumerate(names)}
+    )
+    drop = ["_bucket"] + [f"_{p}_{i}" for i in range(len(names)) for p in ("v", "l", "c")]
+    drop += [] if had_key else [KEY]
     if range_order is not None:
         drop.append("_range")
     return out.drop(*drop)

@@ -261,23 +261,51 @@ def failure_streaks(object_log: DataFrame, min_length: int = 3) -> DataFrame:
 def volume_anomalies(object_log: DataFrame, window: int = 20, min_history: int = 5, z_limit: float = 3.0) -> DataFrame:
     """Bronze loads whose row count is more than ``z_limit`` standard deviations from the
     target's previous ``window`` successful loads (with at least ``min_history``).
+
+    Statistics over the previous ``window`` rows come from exact running totals: each
+    candidate's position, count sum and sum of squares in its target's load order
+    (running per target and day, carried across days), and the same totals ``window``
+    rows earlier, fetched by an equi-join on (target, position). No target is ordered in
+    a single task, and the decimal totals make the differences exact.
     """
     c = (
         object_log.dropDuplicates()
         .where(_lower_is("layer", "bronze") & _lower_is("status", "success") & F.col("records_read").isNotNull())
         .select("audit_id", "target_object", "load_timestamp", "records_read")
     )
-    prev = Window.partitionBy("target_object").orderBy("load_timestamp", "audit_id").rowsBetween(-window, -1)
-    stats = c.withColumns(
+    exact = "decimal(38,0)"
+    totals = ordered.running_many(
+        c,
+        ["target_object"],
+        F.date_trunc("day", "load_timestamp"),
+        [F.col("load_timestamp"), F.col("audit_id"), F.col("records_read")],
         {
-            "_n": F.count("records_read").over(prev),
-            "mean_prev": F.avg("records_read").over(prev),
-            "sd_prev": F.stddev_samp("records_read").over(prev),
-        }
+            "_pos": (F.lit(1).cast("bigint"), "sum"),
+            "_s": (F.col("records_read").cast(exact), "sum"),
+            "_q": (F.col("records_read").cast(exact) * F.col("records_read").cast(exact), "sum"),
+        },
+        include_current=True,
+    )
+    earlier = totals.select(
+        F.col("target_object").alias("_t"),
+        (F.col("_pos") + window).alias("_at"),
+        F.col("_s").alias("_s0"),
+        F.col("_q").alias("_q0"),
+    )
+    j = totals.join(earlier, (totals["target_object"] == earlier["_t"]) & (totals["_pos"] == earlier["_at"] + 1), "left")
+    n = F.least(F.col("_pos") - 1, F.lit(window)).cast("bigint")
+    s = F.col("_s") - F.col("records_read").cast(exact) - F.coalesce(F.col("_s0"), F.lit(0).cast(exact))
+    q = (F.col("_q") - F.col("records_read").cast(exact) * F.col("records_read").cast(exact)
+         - F.coalesce(F.col("_q0"), F.lit(0).cast(exact)))
+    stats = j.withColumns({"_n": n, "_sn": s, "_qn": q})
+    mean = F.col("_sn").cast("double") / F.col("_n")
+    var = (F.col("_qn") * F.col("_n") - F.col("_sn") * F.col("_sn")).cast("double") / (F.col("_n") * (F.col("_n") - 1))
+    stats = stats.where(F.col("_n") >= min_history).withColumns(
+        {"mean_prev": mean, "sd_prev": F.sqrt(F.greatest(var, F.lit(0.0)))}
     )
     z = (F.col("records_read") - F.col("mean_prev")) / F.col("sd_prev")
     return (
-        stats.where((F.col("_n") >= min_history) & (F.col("sd_prev") > 0))
+        stats.where(F.col("sd_prev") > 0)
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > z_limit)
         .select("audit_id", "target_object", "load_timestamp", "records_read", "mean_prev", "sd_prev", "z")
