@@ -8,6 +8,12 @@ window over buckets, then joined back. The result equals the window over the who
 
 ``bucket`` must be a column that never decreases along ``order`` (a coarser version of
 the leading order column).
+
+Only keys with more rows than a threshold take the bucketed path; the others use an
+ordinary window partitioned by key, which is cheaper when no key is large. The heavy keys
+are found with one partial aggregate; at most ``total rows / threshold`` keys can pass,
+and the list is checked against ``MAX_HOT_KEYS`` before it is broadcast. The threshold
+is the session setting ``spark.ledgerline.hotKeyRows`` (default 250,000 rows).
 """
 
 from __future__ import annotations
@@ -21,6 +27,44 @@ from ledgerline.functions.keys import KEY, with_key
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
+HOT_ROWS_SETTING = "spark.ledgerline.hotKeyRows"
+DEFAULT_HOT_ROWS = 250_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_key_threshold(df: DataFrame) -> int:
+    """Rows above which a key is split into buckets."""
+    value = df.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+    return int(value) if value else DEFAULT_HOT_ROWS
+
+
+def _hot_keys(df: DataFrame, keys: Sequence[str]):
+    """``None`` when no key is heavy, ``"all"`` when too many are, else a broadcast frame
+    of the heavy keys' ``_key`` values."""
+    threshold = hot_key_threshold(df)
+    counted = (
+        with_key(df, keys).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold).select(KEY)
+    )
+    hot = counted.limit(MAX_HOT_KEYS + 1).collect()
+    if not hot:
+        return None
+    if len(hot) > MAX_HOT_KEYS:
+        return "all"
+    return F.broadcast(df.sparkSession.createDataFrame(hot, counted.schema))
+
+
+def _split(df: DataFrame, keys: Sequence[str], plain, bucketed) -> DataFrame:
+    hot = _hot_keys(df, keys)
+    if hot is None:
+        return plain(df)
+    if isinstance(hot, str):
+        return bucketed(df)
+    keyed = with_key(df, keys)
+    cold_part = plain(keyed.join(hot, KEY, "left_anti"))
+    hot_part = bucketed(keyed.join(hot, KEY, "left_semi"))
+    out = cold_part.unionByName(hot_part)
+    return out if KEY in df.columns else out.drop(KEY)
+
 
 def _combine(agg: str, a: Column, b: Column) -> Column:
     if agg == "sum":
@@ -61,6 +105,35 @@ def running_many(
     range_order: Column | None = None,
 ) -> DataFrame:
     """Several running aggregates over the same order at once (see ``running``)."""
+    end = 0 if include_current else -1
+
+    def plain(part: DataFrame) -> DataFrame:
+        had = KEY in part.columns
+        tagged = with_key(part, keys)
+        if range_order is not None:
+            tagged = tagged.withColumn("_range", range_order)
+            w = Window.partitionBy(KEY).orderBy("_range").rangeBetween(Window.unboundedPreceding, end)
+        else:
+            w = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        out = tagged.withColumns({n: _AGGS[agg](v).over(w) for n, (v, agg) in aggs.items()})
+        out = out.drop("_range") if range_order is not None else out
+        return out if had else out.drop(KEY)
+
+    def bucketed(part: DataFrame) -> DataFrame:
+        return _bucketed_running(part, keys, bucket, order, aggs, include_current, range_order)
+
+    return _split(df, keys, plain, bucketed)
+
+
+def _bucketed_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column],
+    aggs: dict[str, tuple[Column, str]],
+    include_current: bool,
+    range_order: Column | None,
+) -> DataFrame:
     had_key = KEY in df.columns
     names = list(aggs)
     tagged = with_key(df, keys).withColumns(
@@ -104,11 +177,34 @@ def neighbour(
 ) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous (or next) row in ``order``.
 
-    Equal to ``lag``/``lead`` over a window partitioned by the key alone. The row next to
-    a bucket's first (or last) row comes from the nearest non-empty earlier (or later)
-    bucket: its last (or first) row, found as the greatest (or least) ``(order, value)``
-    struct of that bucket.
+    Equal to ``lag``/``lead`` over a window partitioned by the key alone. For heavy keys
+    the row next to a bucket's first (or last) row comes from the nearest non-empty
+    earlier (or later) bucket: its last (or first) row, found as the greatest (or least)
+    ``(order, value)`` struct of that bucket.
     """
+
+    def plain(part: DataFrame) -> DataFrame:
+        had = KEY in part.columns
+        w = Window.partitionBy(KEY).orderBy(*order)
+        step = F.lag if direction == "prev" else F.lead
+        out = with_key(part, keys).withColumn(name, step(value).over(w))
+        return out if had else out.drop(KEY)
+
+    def bucketed(part: DataFrame) -> DataFrame:
+        return _bucketed_neighbour(part, keys, bucket, order, value, name, direction)
+
+    return _split(df, keys, plain, bucketed)
+
+
+def _bucketed_neighbour(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    direction: str,
+) -> DataFrame:
     had_key = KEY in df.columns
     tagged = with_key(df, keys).withColumns({"_bucket": bucket, "_value": value})
     inner = Window.partitionBy(KEY, "_bucket").orderBy(*order)

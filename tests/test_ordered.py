@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import pytest
+
 from ledgerline.functions import ordered
+from ledgerline.plans import accounts, jobs, logs
+
+
+@pytest.fixture(params=["1", "1000000000"], ids=["every key bucketed", "plain windows"])
+def hot_rows(request, spark):
+    """Run a test once with every key above the heavy-key threshold and once with none."""
+    old = spark.conf.get(ordered.HOT_ROWS_SETTING, None)
+    spark.conf.set(ordered.HOT_ROWS_SETTING, request.param)
+    yield request.param
+    if old is None:
+        spark.conf.unset(ordered.HOT_ROWS_SETTING)
+    else:
+        spark.conf.set(ordered.HOT_ROWS_SETTING, old)
 
 
 def _skewed(spark):
@@ -24,7 +39,7 @@ def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
-def test_running_matches_window(spark):
+def test_running_matches_window(spark, hot_rows):
     df = _skewed(spark)
     keys = ["k1", "k2"]
     w = Window.partitionBy(*keys).orderBy("t", "seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -34,7 +49,7 @@ def test_running_matches_window(spark):
         assert _rows(got, ["seq", "r"]) == _rows(plain, ["seq", "r"])
 
 
-def test_running_by_range_excludes_ties(spark):
+def test_running_by_range_excludes_ties(spark, hot_rows):
     df = _skewed(spark).withColumn("t", F.date_trunc("hour", "t"))
     keys = ["k1", "k2"]
     w = Window.partitionBy(*keys).orderBy(F.unix_micros("t")).rangeBetween(Window.unboundedPreceding, -1)
@@ -45,7 +60,7 @@ def test_running_by_range_excludes_ties(spark):
     assert _rows(got, ["seq", "r"]) == _rows(plain, ["seq", "r"])
 
 
-def test_neighbours_match_lag_and_lead(spark):
+def test_neighbours_match_lag_and_lead(spark, hot_rows):
     df = _skewed(spark)
     keys = ["k1", "k2"]
     w = Window.partitionBy(*keys).orderBy("seq")
@@ -54,3 +69,30 @@ def test_neighbours_match_lag_and_lead(spark):
     got = ordered.neighbour(df, keys, day, ["seq"], F.col("v"), "p", "prev")
     got = ordered.neighbour(got, keys, day, ["seq"], F.col("v"), "n", "next")
     assert _rows(got, ["seq", "p", "n"]) == _rows(plain, ["seq", "p", "n"])
+
+
+def test_mixed_hot_and_cold_keys(spark):
+    # Only the one large key of the made-up data goes the bucketed way.
+    spark.conf.set(ordered.HOT_ROWS_SETTING, "5000")
+    try:
+        df = _skewed(spark)
+        keys = ["k1", "k2"]
+        w = Window.partitionBy(*keys).orderBy("seq")
+        plain = df.withColumn("p", F.lag("v").over(w))
+        got = ordered.neighbour(df, keys, F.date_trunc("day", F.timestamp_seconds(F.col("seq") * 600)), ["seq"], F.col("v"), "p")
+        assert _rows(got, ["seq", "p"]) == _rows(plain, ["seq", "p"])
+    finally:
+        spark.conf.unset(ordered.HOT_ROWS_SETTING)
+
+
+@pytest.mark.parametrize(
+    "plan", [jobs.cdc_history_job, accounts.cdc_late_arrivals, logs.consecutive_failure_streaks, logs.load_volume_anomaly]
+)
+def test_reports_do_not_depend_on_the_split(spark, sf01, plan):
+    spark.conf.set(ordered.HOT_ROWS_SETTING, "50")
+    try:
+        split = sorted(map(tuple, plan(spark, sf01).collect()), key=repr)
+    finally:
+        spark.conf.unset(ordered.HOT_ROWS_SETTING)
+    plain = sorted(map(tuple, plan(spark, sf01).collect()), key=repr)
+    assert split == plain
