@@ -17,6 +17,7 @@ from ledgerline import schemas
 from ledgerline.functions.keys import ts
 from ledgerline.operators import columns, history, publish, sinks, versions
 from ledgerline.plans.audit_log import AuditLog, RunContext
+from ledgerline.functions.storage import exists
 from ledgerline.session import scratch_path, use_utc
 from ledgerline.sources.tables import read_table
 
@@ -130,34 +131,49 @@ def silver_load_job(
 
     Each extract is one merge (new and changed keys open versions, replaced ones close,
     live keys missing from the extract are soft-deleted). Conflicting keys of an extract
-    are quarantined and left untouched. Each merged history is written as a new version
-    folder and read back, so the next step's plan starts from stored files and the
-    previous version stays intact until the new one is complete. Each extract is audited with
-    the live rows of the target against the distinct keys read.
+    are quarantined and left untouched. Only current versions take part in a merge:
+    each step writes the merged current versions as a new folder and appends the
+    versions it closed to a closed-version table partitioned by step, so a step costs
+    the size of the live table and its changes, not of the whole history, and a replayed
+    step replaces its own partition. Each extract is audited with the live rows of the
+    target against the distinct keys read. Returns every version.
     """
     use_utc(spark)
     snapshot = read_table(spark, root, "account_snapshot")
     out = out or scratch_path(spark, "silver")
     log = AuditLog(spark, f"{out}/logs")
     payload = [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
-    hist = empty_history(spark, snapshot, KEY, payload)
+    active = empty_history(spark, snapshot, KEY, payload)
+    schema = active.schema
+    closed_path = f"{out}/sv_account/closed"
+    current = F.col("sv_curr_vrsn_flg") == "Y"
     for day in extract_dates(snapshot):
         at = at_hour(day, 0)
         ctx = log.start(RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user))
         batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
         versions.conflicting_rows(batch, KEY).write.mode("overwrite").parquet(f"{out}/quarantine/{day:%Y%m%d}")
-        hist = versions.apply_snapshot(hist, batch, KEY, payload, text_ts(at), user)
-        version_path = f"{out}/sv_account/v_{day:%Y%m%d}"
+        merged = versions.apply_snapshot(active, batch, KEY, payload, text_ts(at), user)
+        step_path = f"{out}/sv_account/step_{day:%Y%m%d}"
         live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
-        observed = hist.observe(live_obs, F.count_if(
-            (F.col("sv_delt_flg") == "N") & (F.col("sv_curr_vrsn_flg") == "Y")).alias("live"))
-        written = sinks.write_counted(observed, version_path, mode="overwrite")
-        hist = spark.read.schema(hist.schema).parquet(version_path)
+        observed = merged.observe(
+            live_obs, F.count_if((F.col("sv_delt_flg") == "N") & current).alias("live")
+        )
+        written = sinks.write_counted(observed, step_path, mode="overwrite")
+        merged = spark.read.schema(schema).parquet(step_path)
+        sinks.write_append(
+            merged.where(~current).withColumn("closed_step", F.lit(f"{day:%Y%m%d}")),
+            closed_path,
+            run_column="closed_step",
+        )
+        active = merged.where(current)
         keys_read = batch.select(*KEY).distinct().count()
         log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
                    live_rows=int(live_obs.get.get("live", 0)))
         log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
-    return hist
+    if not exists(closed_path):
+        return active
+    closed = spark.read.schema(schema.add("closed_step", T.StringType())).parquet(closed_path).drop("closed_step")
+    return closed.unionByName(active)
 
 
 # ---------------------------------------------------------------------------- gold

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import defaultdict
 
 import pytest
@@ -208,9 +207,8 @@ def test_live_from_extracts_equals_replayed_live_rows(spark, sf01):
 
 
 def test_gold_from_stored_silver_equals_direct(spark, sf01):
-    silver_out = scratch_path(spark, "silver_for_gold")
-    jobs.silver_load_job(spark, sf01, silver_out)
-    versions_dir = sorted(p for p in os.listdir(silver_out.replace("file:", "") + "/sv_account"))[-1]
-    stored = jobs.gold_publish_job(spark, sf01, silver_path=f"{silver_out}/sv_account/{versions_dir}")
+    stored_at = scratch_path(spark, "silver_for_gold")
+    jobs.silver_load_job(spark, sf01).write.parquet(stored_at)
+    stored = jobs.gold_publish_job(spark, sf01, silver_path=stored_at)
     direct = jobs.gold_publish_job(spark, sf01)
     assert sorted(map(plain, stored.collect()), key=repr) == sorted(map(plain, direct.collect()), key=repr)
