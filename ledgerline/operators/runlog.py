@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ordered, text
-from ledgerline.functions.keys import bounded_broadcast, ts
+from ledgerline.functions.keys import bounded_broadcast
 from ledgerline.operators.control import is_active
 
 
@@ -367,8 +367,3 @@ def approx_distinct(
         "row_count",
         F.coalesce(F.col("_exact"), F.col("_approx"), F.lit(0)).cast("bigint").alias("approx_accounts"),
     )
-
-
-def literal_hours(as_of: str) -> Column:
-    """An as-of timestamp literal."""
-    return ts(as_of)

@@ -52,15 +52,6 @@ def conflicting_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_key(batch, keys).join(bad, KEY, "left_semi").drop(KEY)
 
 
-def open_versions(
-    rows: DataFrame, at: Column | str, user: str = "loader"
-) -> DataFrame:
-    """Silver versions opened at ``at`` for each row (see ``stamp_silver``)."""
-    from ledgerline.operators.columns import stamp_silver
-
-    return stamp_silver(rows, schemas.SILVER, at, user)
-
-
 def apply_snapshot(
     history: DataFrame,
     batch: DataFrame,

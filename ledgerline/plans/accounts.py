@@ -22,7 +22,6 @@ from ledgerline.sources.tables import read_table
 
 KEY = list(schemas.ACCOUNT_KEY)
 CHANGE_ORDER = ["seq_ts", "seq_no"]
-CHANGE_VALUES = ["acct_name", "tier", "balance", "status", "row_update_stp"]
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
