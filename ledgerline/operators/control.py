@@ -28,10 +28,14 @@ def sequence_ids(df: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
 
     Each partition is counted, offsets are the running totals of those counts (one row
     per partition), and every row adds its position inside its partition. Rows keep
-    their partitions; only the per-partition counts are gathered.
+    their partitions; only the per-partition counts are gathered. The tagged rows are
+    checkpointed first, so the counts and the numbering see the same positions even if
+    a task is recomputed.
     """
-    tagged = df.withColumns(
-        {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
+    from ledgerline.session import cut_lineage
+
+    tagged = cut_lineage(
+        df.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
