@@ -322,10 +322,13 @@ def sample_per_group(df: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     threshold sized to hold about ``k`` plus a safety margin; groups where that falls
     short (rare) are redone over all their rows.
     """
+    from ledgerline.session import cut_lineage
+
     rows = df.dropDuplicates()
     cols = rows.columns
     u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
-    ranked = rows.withColumn("_u", u)
+    # The ranked rows feed several steps; store them once instead of recomputing each.
+    ranked = cut_lineage(rows.withColumn("_u", u))
     sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     margin = float(k) + 6.0 * (float(k) ** 0.5) + 20.0
     sizes = sizes.withColumn("_cut", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")))
