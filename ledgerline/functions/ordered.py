@@ -38,9 +38,19 @@ def hot_key_threshold(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_ROWS
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str]):
-    """``None`` when no key is heavy, ``"all"`` when too many are, else a broadcast frame
-    of the heavy keys' ``_key`` values."""
+# Default of ``hot=``: find the heavy keys of the frame being processed.
+FIND_HOT = object()
+_FIND = FIND_HOT
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]):
+    """The heavy keys of ``df``: ``None`` when no key is heavy, ``"all"`` when too many
+    are, else a broadcast frame of their ``_key`` values.
+
+    Only the key columns are read, so computing this on the raw input of a longer plan
+    (and passing it to each step with ``hot=``) costs one pruned scan and a partial
+    aggregate. Counting raw rows over-counts repeats, which only errs toward splitting.
+    """
     threshold = hot_key_threshold(df)
     counted = (
         with_key(df, keys).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold).select(KEY)
@@ -53,8 +63,9 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]):
     return F.broadcast(df.sparkSession.createDataFrame(hot, counted.schema))
 
 
-def _split(df: DataFrame, keys: Sequence[str], plain, bucketed) -> DataFrame:
-    hot = _hot_keys(df, keys)
+def _split(df: DataFrame, keys: Sequence[str], plain, bucketed, hot=_FIND) -> DataFrame:
+    if hot is _FIND:
+        hot = hot_keys(df, keys)
     if hot is None:
         return plain(df)
     if isinstance(hot, str):
@@ -85,14 +96,15 @@ def running(
     name: str,
     include_current: bool = False,
     range_order: Column | None = None,
+    hot=_FIND,
 ) -> DataFrame:
     """Add ``name``: ``agg`` (max, min or sum) of ``value`` over the key's earlier rows.
 
     Earlier means before the row in ``order`` (``include_current`` adds the row itself).
     With ``range_order`` (one numeric column) "earlier" is by value, so rows tied with
-    the current one are not included.
+    the current one are not included. ``hot`` takes keys found by ``hot_keys``.
     """
-    return running_many(df, keys, bucket, order, {name: (value, agg)}, include_current, range_order)
+    return running_many(df, keys, bucket, order, {name: (value, agg)}, include_current, range_order, hot)
 
 
 def running_many(
@@ -103,6 +115,7 @@ def running_many(
     aggs: dict[str, tuple[Column, str]],
     include_current: bool = False,
     range_order: Column | None = None,
+    hot=_FIND,
 ) -> DataFrame:
     """Several running aggregates over the same order at once (see ``running``)."""
     end = 0 if include_current else -1
@@ -122,7 +135,7 @@ def running_many(
     def bucketed(part: DataFrame) -> DataFrame:
         return _bucketed_running(part, keys, bucket, order, aggs, include_current, range_order)
 
-    return _split(df, keys, plain, bucketed)
+    return _split(df, keys, plain, bucketed, hot)
 
 
 def _bucketed_running(
@@ -174,6 +187,7 @@ def neighbour(
     value: Column,
     name: str,
     direction: str = "prev",
+    hot=_FIND,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous (or next) row in ``order``.
 
@@ -193,7 +207,7 @@ def neighbour(
     def bucketed(part: DataFrame) -> DataFrame:
         return _bucketed_neighbour(part, keys, bucket, order, value, name, direction)
 
-    return _split(df, keys, plain, bucketed)
+    return _split(df, keys, plain, bucketed, hot)
 
 
 def _bucketed_neighbour(

@@ -46,8 +46,10 @@ def history_from_changes(
     )
     day = F.date_trunc("day", F.col(time_col))
     body = row_struct(list(payload))
+    hot = ordered.hot_keys(changes, keys)
     events = ordered.neighbour(
-        events, keys, day, [time_col], F.struct(F.col("is_delete").alias("d"), body.alias("b")), "_prev", "prev"
+        events, keys, day, [time_col], F.struct(F.col("is_delete").alias("d"), body.alias("b")), "_prev", "prev",
+        hot=hot,
     )
     prev_del = F.col("_prev.d")
     opens = ~F.col("is_delete") & (prev_del.isNull() | prev_del | ~body.eqNullSafe(F.col("_prev.b")))
@@ -55,7 +57,7 @@ def history_from_changes(
     effective = events.withColumns({"_opens": opens, "_ends": ends}).where("_opens OR _ends").drop("_prev")
     linked = ordered.neighbour(
         effective, keys, day, [time_col],
-        F.struct(F.col(time_col).alias("t"), F.col("is_delete").alias("d")), "_n1", "next",
+        F.struct(F.col(time_col).alias("t"), F.col("is_delete").alias("d")), "_n1", "next", hot=hot,
     )
     last = with_key(effective, keys).groupBy(KEY).agg(F.max(time_col).alias("_last"))
     linked = null_safe_join(linked.where("_opens"), last, keys, "left", prefix="l_")
@@ -113,7 +115,7 @@ def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     swept = ordered.running(
         points, keys, F.date_trunc("day", F.col("at")), [F.col("at"), F.col("kind")], F.col("step"), "sum",
-        "open_before",
+        "open_before", hot=ordered.hot_keys(history, keys),
     )
     overlaps = (
         swept.withColumn("open_before", F.coalesce(F.col("open_before"), F.lit(0)))

@@ -244,6 +244,7 @@ def failure_streaks(object_log: DataFrame, min_length: int = 3) -> DataFrame:
         "sum",
         "_island",
         include_current=True,
+        hot=ordered.hot_keys(object_log, ["target_object"]),
     )
     return (
         marked.where("_failed")
@@ -285,6 +286,7 @@ def volume_anomalies(object_log: DataFrame, window: int = 20, min_history: int =
             "_q": (F.col("records_read").cast(exact) * F.col("records_read").cast(exact), "sum"),
         },
         include_current=True,
+        hot=ordered.hot_keys(object_log, ["target_object"]),
     )
     earlier = totals.select(
         F.col("target_object").alias("_t"),

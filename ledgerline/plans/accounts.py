@@ -148,10 +148,10 @@ def account_change_frequency(spark: SparkSession, root: str) -> DataFrame:
 def cdc_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Changes that arrived after a newer change of the same key had arrived."""
     (changes,) = _tables(spark, root, "account_changes")
-    return history_late_arrivals(distinct_changes(changes))
+    return history_late_arrivals(distinct_changes(changes), ordered.hot_keys(changes, KEY))
 
 
-def history_late_arrivals(rows: DataFrame) -> DataFrame:
+def history_late_arrivals(rows: DataFrame, hot=ordered.FIND_HOT) -> DataFrame:
     """Late changes and how many newer changes of the key overtook each.
 
     A change is late when the greatest sequence among the key's earlier arrivals exceeds
@@ -165,11 +165,11 @@ def history_late_arrivals(rows: DataFrame) -> DataFrame:
     base = rows.select("change_id", *KEY, "seq_ts", "seq_no", "ingest_ts")
     marked = ordered.running(
         base, KEY, F.date_trunc("day", "ingest_ts"), [F.col("ingest_ts")], seq, "max", "_newest_before",
-        range_order=F.unix_micros("ingest_ts"),
+        range_order=F.unix_micros("ingest_ts"), hot=hot,
     )
     marked = ordered.running(
         marked, KEY, -F.unix_date(F.to_date("seq_ts")),
-        [-F.unix_micros("seq_ts"), -F.col("seq_no")], F.col("ingest_ts"), "min", "_first_newer",
+        [-F.unix_micros("seq_ts"), -F.col("seq_no")], F.col("ingest_ts"), "min", "_first_newer", hot=hot,
     )
     late = marked.where(F.col("_newest_before") > seq)
     cands = base.select(
