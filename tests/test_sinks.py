@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sinks
@@ -64,3 +65,15 @@ def test_export_round_trip_keeps_awkward_text(spark):
         kept = df.drop("notes")
         back = sinks.read_export(spark, path, kept.schema, "csv", sep)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+
+
+def test_failed_snapshot_leaves_the_previous_contents(spark):
+    root = scratch_path(spark, "snap_fail")
+    first = spark.createDataFrame([(1, "old")], "k bigint, v string")
+    sinks.write_snapshot(spark, first, "snap_fail_table", root)
+    broken = spark.range(5).select(
+        F.col("id").alias("k"), F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.lit("new")).alias("v")
+    )
+    with pytest.raises(Exception):
+        sinks.write_snapshot(spark, broken, "snap_fail_table", root)
+    assert [tuple(r) for r in spark.table("snap_fail_table").collect()] == [(1, "old")]
