@@ -127,6 +127,9 @@ def export_dataset(
     if fmt == "csv":
         opts = dict(CSV_ROUND_TRIP, header="true", sep=delimiter or ",")
         return write_counted(out, path, mode="overwrite", fmt="csv", options=opts)
+    if fmt == "json":
+        opts = {"timestampFormat": CSV_ROUND_TRIP["timestampFormat"], "ignoreNullFields": "false"}
+        return write_counted(out, path, mode="overwrite", fmt="json", options=opts)
     return write_counted(out, path, mode="overwrite", fmt=fmt)
 
 
@@ -143,4 +146,6 @@ def read_export(spark: SparkSession, path: str, schema, file_type: str | None, d
                 for c in raw.columns
             ]
         )
+    if fmt == "json":
+        return spark.read.schema(schema).option("timestampFormat", CSV_READ_BACK["timestampFormat"]).json(path)
     return spark.read.schema(schema).format(fmt).load(path)

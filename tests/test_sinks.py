@@ -77,3 +77,14 @@ def test_failed_snapshot_leaves_the_previous_contents(spark):
     with pytest.raises(Exception):
         sinks.write_snapshot(spark, broken, "snap_fail_table", root)
     assert [tuple(r) for r in spark.table("snap_fail_table").collect()] == [(1, "old")]
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet", "orc"])
+def test_export_round_trip_other_formats(spark, fmt):
+    rows = [(1, "a\tb", decimal.Decimal("2.50"), dt.datetime(2026, 3, 4, 5, 6, 7, 890123), "x"), (2, None, None, None, "y")]
+    df = spark.createDataFrame(rows, "id bigint, s string, amount decimal(18,2), at timestamp, notes string")
+    path = scratch_path(spark, "export_" + fmt)
+    assert sinks.export_dataset(df, path, fmt, None, "['notes']") == 2
+    kept = df.drop("notes")
+    back = sinks.read_export(spark, path, kept.schema, fmt, None)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
