@@ -1,6 +1,6 @@
 """Document fingerprints: a Merkle tree over sections and paragraphs, in SQL functions only.
 
-A text is cut after blank lines into sections, a section at line breaks into paragraphs.
+A text is cut after empty lines into sections, a section at line breaks into paragraphs.
 Paragraph digests hash into section digests and those into the root, so equal roots mean
 equal texts. The fingerprint is text::
 
@@ -23,7 +23,7 @@ MARK = 6
 
 
 def _sections(text: Column) -> Column:
-    return F.split(text, r"(?<=\n[ \t]{0,99}\n)")
+    return F.split(text, r"(?<=\n\n)")
 
 
 def root(text: Column) -> Column:
@@ -52,15 +52,15 @@ def fingerprint(text: Column) -> Column:
     return F.concat(root(text), F.lit(":"), branches(text))
 
 
-def _marks(print_: Column) -> Column:
+def marks(print_: Column) -> Column:
+    """The distinct marks of a fingerprint, to compare with ``likeness``."""
     return F.array_distinct(F.regexp_extract_all(F.substring_index(print_, ":", -1), F.lit(f"[0-9a-f]{{{MARK}}}"), F.lit(0)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of marks two fingerprints have in common: 1 for equal texts, 0 for nothing shared."""
-    shared = F.size(F.array_intersect(_marks(a), _marks(b)))
-    total = F.size(_marks(a)) + F.size(_marks(b))
-    return F.when(a == b, F.lit(1.0)).when(total == 0, F.lit(0.0)).otherwise(2.0 * shared / total)
+    """Share of marks in common between two lists of ``marks``: 1 for the same set, 0 for none."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
@@ -118,8 +118,9 @@ def edited_fingerprints(docs: DataFrame, *, id_column: str = "doc_id", text: str
 def document_fingerprints(spark: SparkSession, root_dir: str) -> DataFrame:
     """How well do fingerprints recognise an edited document, against an unrelated one?"""
     prints = edited_fingerprints(texts.documents(spark, root_dir, "doc_id", "text"))
-    return prints.select(
+    own, edited, following = (marks(F.col(c)) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint"))
+    return prints.select("*", own.alias("own"), edited.alias("edited"), following.alias("following")).select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"),
     )

@@ -7,8 +7,11 @@ from array operations over the whole run, with no Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ from ledgerline.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+T = TypeVar("T")
+
 # Bytes handled at a time inside a task. Working arrays take about 40 times this much.
 SLICE_BYTES = 3_000_000
 
@@ -48,6 +53,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2], np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def kept_in_worker(name: str, make: Callable[[], T]) -> T:
+    """The value ``make`` gave for ``name`` earlier in this worker process, or a new one.
+
+    Functions shipped by value get fresh module globals in every task, while a worker
+    process serves many tasks. Only for caches: a new process starts empty.
+    """
+    store = sys.modules.setdefault("ledgerline_worker_cache", types.ModuleType("ledgerline_worker_cache"))
+    if name not in store.__dict__:
+        store.__dict__[name] = make()
+    return store.__dict__[name]
+
+
 def column(batch: pa.RecordBatch, name: str | tuple[str, str]) -> pa.Array:
     """A column by name, or a field of a struct column by both names."""
     if isinstance(name, str):

@@ -9,7 +9,6 @@ reads from ``n_tokens`` and ``offset`` without touching a token.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,6 +21,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.shipping import ship_by_value
 from ledgerline.llm import texts
+from ledgerline.llm.pieces import PieceEncoder, letter_run_starts
 from ledgerline.session import scratch_path
 
 ship_by_value(__name__)
@@ -35,47 +35,20 @@ FILE_LAYOUT = {
     "parquet.enable.dictionary": "true",
 }
 
-# Word encodings a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
 
+def word_encoder(tokenizer_file: str) -> PieceEncoder:
+    """Byte-level BPE through the tokenizer library, asked once per distinct word."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
 
-class Encoder:
-    """Byte-level BPE encoding that asks the tokenizer once per distinct word.
+    tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    The tokenizer never joins a space to the non-space before it, so a text can be cut
-    before such spaces and its parts encoded alone. Texts with a space after other white
-    space are encoded whole.
-    """
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        for i in range(0, len(words), 10_000):
+            for e in tokenizer.encode_batch_fast(words[i: i + 10_000], add_special_tokens=False):
+                yield e.ids
 
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-        self.spaces = re.compile(r"\s\x20")
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, batch: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        whole = [i for i, t in enumerate(batch) if self.spaces.search(t)]
-        out = dict(zip(whole, self._encode([batch[i] for i in whole])))
-        cut = {i: t.split(" ") for i, t in enumerate(batch) if i not in out}
-        starts = list({words[0] for words in cut.values()})
-        first = dict(zip(starts, self._encode(starts)))
-        new = set()
-        for words in cut.values():
-            new.update(words)
-        new = list(new.difference(self.known))
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        for i, words in cut.items():
-            out[i] = first[words[0]] + b"".join(map(self.known.__getitem__, words[1:]))
-        return [out[i] for i in range(len(batch))]
+    return PieceEncoder(encode, letter_run_starts)
 
 
 def default_tokenizer() -> str:
@@ -95,19 +68,18 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file or default_tokenizer())
+        source = tokenizer_file or default_tokenizer()
+        encoder = texts.kept_in_worker(f"token encoder {source}", lambda: word_encoder(source))
         file = TaskContext.get().partitionId()
-        end = np.array([end_id], "<u4").tobytes()
         offset = 0
         for batch in texts.slices(batches, "text"):
-            ids = [e + end for e in encoder([t or "" for t in batch.column("text").to_pylist()])]
-            counts = np.array([len(e) // 4 for e in ids], np.int64)
+            ids, counts = encoder(*texts.utf8(batch.column("text")))
+            ids = np.insert(ids, np.cumsum(counts), end_id)
+            counts = counts + 1
             ends = np.cumsum(counts)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
-            )
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.full(len(ids), file), pa.int32()), pa.array(offset + ends - counts), pa.array(counts), lists],
+                [batch.column("id"), pa.array(np.full(counts.size, file), pa.int32()), pa.array(offset + ends - counts), pa.array(counts), lists],
                 ["id", "file", "offset", "n_tokens", "token_ids"],
             )
             offset += int(ends[-1])
