@@ -9,7 +9,7 @@ from ledgerline.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, depth: int, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """``(order, group)``: suffixes sorted by their first symbols, and each one's group.
 
     Larsson-Sadakane refinement: suffixes start grouped by their first symbol; each round
@@ -17,14 +17,15 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     suffixes, using the groups of the suffixes further on. ``order`` lists the positions,
     ``group[p]`` is the first place of ``p``'s group in it. Suffixes stay in one group
     exactly if they agree on the first ``h`` symbols, where ``h`` is ``depth`` rounded up
-    to a power of two.
+    to a power of two. With ``width`` (a power of two), ``symbols[p]`` already packs that
+    many positions from ``p`` on, which saves the first rounds.
     """
     n = symbols.size
     order = np.argsort(symbols, kind="stable")
     group = np.full(n + 1, -1, np.int64)
     slots = np.arange(n)
     keys = symbols[order]
-    length = 1
+    length = width
     while True:
         fresh = np.ones(slots.size, bool)
         fresh[1:] = keys[1:] != keys[:-1]
