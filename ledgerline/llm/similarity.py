@@ -242,9 +242,19 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of similar texts: the one with the smallest id."""
+    """``docs`` with one document of every group of similar texts: the one with the smallest id.
+
+    Rows that repeat id and text stay once.
+    """
     groups = similar_groups(docs.select("doc_id", "text")).where("doc_id = component_id or component_id is null")
-    return docs.join(groups.select("doc_id").distinct(), docs.doc_id.eqNullSafe(groups.doc_id), "left_semi")
+    path = scratch_path(docs.sparkSession, "kept-documents")
+    groups.groupBy("doc_id").agg(F.count("*").alias("n")).write.parquet(path)
+    kept = docs.sparkSession.read.parquet(path)
+
+    def those(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
+
+    return those(kept.where("n = 1")).union(those(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

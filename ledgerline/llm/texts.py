@@ -147,11 +147,8 @@ def alphanumeric_word_bytes() -> np.ndarray:
     return table
 
 
-def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, offsets)``: the lower-cased word hashes of all texts and each text's range."""
-    if data.size == 0:
-        return np.zeros(0, np.uint64), np.zeros(offsets.size, np.int64)
-    data = lower_ascii()[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; no word reaches from one text into the next."""
     inside = word_byte[data]
     before = np.zeros(data.size, bool)
     before[1:] = inside[:-1]
@@ -160,8 +157,15 @@ def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple
     borders = offsets[(offsets > 0) & (offsets < data.size)]
     before[borders] = False
     after[borders - 1] = False
-    start = np.nonzero(inside & ~before)[0]
-    end = np.nonzero(inside & ~after)[0] + 1
+    return np.nonzero(inside & ~before)[0], np.nonzero(inside & ~after)[0] + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, offsets)``: the lower-cased word hashes of all texts and each text's range."""
+    if data.size == 0:
+        return np.zeros(0, np.uint64), np.zeros(offsets.size, np.int64)
+    data = lower_ascii()[data]
+    start, end = word_spans(data, offsets, word_byte)
     return range_hash(prefix_sums(data), start, end), np.searchsorted(start, offsets)
 
 
