@@ -4,7 +4,8 @@ Suffix arrays find repeated strings of ``LENGTH`` bytes, but only texts that mee
 array can be compared. Places that could match are therefore brought together first: every
 string of that length holds one anchor, its smallest ``GRAM``-byte hash, and equal strings
 have equal anchors. Surroundings of anchors that occur once cannot repeat and drop out;
-equal surroundings count as one; what remains is sorted by anchor, and each shard builds a
+equal surroundings count as one; what remains is sorted by what it must share with a match
+(the anchor and a good part of the string before or after it), and each shard builds a
 suffix array over its pieces by Larsson-Sadakane refinement to find the common strings.
 """
 
@@ -26,12 +27,14 @@ ship_by_value(__name__)
 LENGTH = 400
 GRAM = 32
 REACH = LENGTH - GRAM
-# Bytes of anchor surroundings sorted in one suffix array; a single anchor is never split.
-SHARD_BYTES = 2_000_000
+# Bytes of surroundings sorted in one suffix array; a single cell is never split.
+SHARD_BYTES = 1_000_000
+# Bytes of text whose anchors are sought at a time.
+SLICE_BYTES = 1_000_000
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(place, hash, sums)``: the anchors of all texts and the prefix sums behind the hashes.
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(place, sums)``: the anchors of all texts and the prefix sums behind their hashes.
 
     The anchor of a string is the first of its smallest gram hashes.
     """
@@ -39,7 +42,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     count = data.size - GRAM + 1
     starts = np.concatenate([np.arange(a, b - LENGTH + 1) for a, b in zip(offsets[:-1], offsets[1:]) if b - a >= LENGTH] or [np.zeros(0, np.int64)])
     if starts.size == 0:
-        return starts, np.zeros(0, np.uint64), sums
+        return starts, sums
     place = np.arange(count)
     low = (texts.range_hash(sums, place, place + GRAM) & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
     width = 1
@@ -47,21 +50,27 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     least = np.minimum(low[starts], low[starts + REACH + 1 - width])
-    place = np.unique((least & np.uint64(0xFFFFFFFF)).astype(np.int64))
-    return place, texts.range_hash(sums, place, place + GRAM), sums
+    return np.unique((least & np.uint64(0xFFFFFFFF)).astype(np.int64)), sums
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in texts.slices(batches, "text"):
+    for batch in texts.slices(batches, "text", SLICE_BYTES):
         data, offsets = texts.utf8(batch.column("text"))
-        place, anchor, sums = anchors(data, offsets)
+        place, sums = anchors(data, offsets)
         owner = np.searchsorted(offsets, place, "right") - 1
         first = np.maximum(place - REACH, offsets[owner])
         last = np.minimum(place + LENGTH, offsets[owner + 1])
+        # A repeated string holds the anchor's gram and half of REACH more before or after it.
+        half, grams = REACH // 2, place + GRAM
+        left = texts.mix(texts.range_hash(sums, np.maximum(place - half, first), grams)).view(np.int64)
+        right = texts.range_hash(sums, place, np.minimum(grams + half, last)).view(np.int64)
+        cells = np.stack([left, right], 1)
+        exists = np.stack([place - half >= first, grams + half <= last], 1)
+        ends = np.concatenate([[0], np.cumsum(exists.sum(1))])
         # The anchor's position is part of the surroundings' identity.
         around = texts.mix(texts.range_hash(sums, first, last) + (place - first).astype(np.uint64))
         columns = {
-            "key": batch.column("key").take(pa.array(owner)), "anchor": pa.array(anchor.view(np.int64)), "around": pa.array(around.view(np.int64)),
+            "key": batch.column("key").take(pa.array(owner)), "cells": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cells[exists])), "around": pa.array(around.view(np.int64)),
             "at": pa.array(place - offsets[owner]), "before": pa.array((place - first).astype(np.int32)), "after": pa.array((last - place).astype(np.int32)),
         }
         yield pa.RecordBatch.from_pydict(columns)
@@ -74,18 +83,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.encode()
             for p in places:
                 begin = p["at"] - p["before"]
-                out.append((p["anchor"], p["around"], p["before"], document, begin, data[begin: p["at"] + p["after"]]))
-        kinds = [("anchor", pa.int64()), ("around", pa.int64()), ("before", pa.int32()), ("document", pa.int64()), ("begin", pa.int64()), ("piece", pa.binary())]
+                out.append((p["cell"], p["around"], p["before"], document, begin, data[begin: p["at"] + p["after"]]))
+        kinds = [("cell", pa.int64()), ("around", pa.int64()), ("before", pa.int32()), ("document", pa.int64()), ("begin", pa.int64()), ("piece", pa.binary())]
         yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, (_, k) in enumerate(kinds)], [n for n, _ in kinds])
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, identity: np.ndarray) -> np.ndarray:
     """Which of ``starts`` begin a ``LENGTH``-byte string that also begins at another ``identity``."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    packed = np.zeros(data.size, np.uint64)
-    for i in range(8):
-        packed = (packed << np.uint64(8)) | padded[i: i + data.size]
-    _, group = suffixes.suffix_array(packed, 256, width=8)
+    # Refinement starts from hashes of 64 bytes, so the array orders suffixes by those.
+    place = np.arange(data.size)
+    blocks = texts.range_hash(texts.prefix_sums(data), place, np.minimum(place + 64, data.size))
+    _, group = suffixes.suffix_array(blocks, 256, width=64)
     # Equal in the first 256 bytes and in the last 256 means equal in all 400.
     string = group[starts] * data.size + group[starts + LENGTH - 256]
     order = np.lexsort((identity, string))
@@ -99,7 +107,7 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, identity: np.ndarray)
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches of every piece, relative to its anchor; rows arrive sorted by anchor."""
+    """Repeated stretches of every piece, relative to its anchor; rows arrive sorted by cell."""
     def stretches(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
         pieces = table["piece"].combine_chunks().cast(pa.large_binary())
@@ -118,10 +126,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         who, before = owner[opens], np.asarray(table["before"])
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(np.asarray(table["anchor"])[who]), pa.array(np.asarray(table["around"])[who]),
+                pa.array(np.asarray(table["around"])[who]),
                 pa.array((inside[opens] - before[who]).astype(np.int32)), pa.array((inside[closes] + LENGTH - before[who]).astype(np.int32)),
             ],
-            ["anchor", "around", "first", "last"],
+            ["around", "first", "last"],
         )
 
     held: list[pa.RecordBatch] = []
@@ -129,10 +137,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        # Anchors are kept whole: only cut where the anchor changes.
-        anchor = np.asarray(batch.column("anchor"))
-        cut = int(np.searchsorted(anchor, anchor[-1]))
-        if held and anchor[0] != held[-1].column("anchor")[-1].as_py() and size >= SHARD_BYTES:
+        # Cells are kept whole: only cut where the cell changes.
+        cell = np.asarray(batch.column("cell"))
+        cut = int(np.searchsorted(cell, cell[-1]))
+        if held and cell[0] != held[-1].column("cell")[-1].as_py() and size >= SHARD_BYTES:
             yield stretches(pa.Table.from_batches(held))
             held, size = [], 0
         if cut:
@@ -158,29 +166,37 @@ def repeated_stretches(docs: DataFrame, *, id_column: str = "doc_id", text: str
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), body.alias("text"))
     key = rows.schema["key"].dataType.simpleString()
     path = scratch_path(spark, "anchors")
-    rows.mapInArrow(_anchor_rows, f"key {key}, anchor bigint, around bigint, at bigint, before int, after int").write.parquet(path)
+    rows.mapInArrow(_anchor_rows, f"key {key}, cells array<bigint>, around bigint, at bigint, before int, after int").write.parquet(path)
     places = spark.read.parquet(path)
 
-    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "before", "after")).alias("sample"))
+    kinds = places.groupBy("around").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "at", "before", "after")).alias("sample"), F.first("cells").alias("cells")
+    )
     path = scratch_path(spark, "surroundings")
     kinds.write.parquet(path)
     kinds = spark.read.parquet(path)
     sample = F.col("sample")
     whole = kinds.where((F.col("n") > 1) & (sample["before"] + sample["after"] >= LENGTH)).select(
-        "anchor", "around", (-sample["before"]).alias("first"), sample["after"].alias("last")
+        "around", (-sample["before"]).alias("first"), sample["after"].alias("last")
     )
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(mixed, "anchor").groupBy(sample["key"].alias("key")).agg(
-        F.collect_list(F.struct("anchor", "around", "sample.at", "sample.before", "sample.after")).alias("places")
+    celled = kinds.select("around", "sample", F.explode("cells").alias("cell"))
+    mixed = celled.groupBy("cell").agg(F.count("*").alias("kinds")).where("kinds > 1").select("cell")
+    wanted = celled.join(mixed, "cell").groupBy(sample["key"].alias("key")).agg(
+        F.collect_list(F.struct("cell", "around", "sample.at", "sample.before", "sample.after")).alias("places")
     )
+    path = scratch_path(spark, "wanted-places")
+    wanted.write.parquet(path)
+    wanted = texts.broadcast_if_small(spark.read.parquet(path), 60 + 40 * F.size("places"))
     pieces = rows.join(wanted, "key").select(F.xxhash64("key").alias("document"), "text", "places").mapInArrow(
-        _cut_out, "anchor bigint, around bigint, before int, document bigint, begin bigint, piece binary"
+        _cut_out, "cell bigint, around bigint, before int, document bigint, begin bigint, piece binary"
     )
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, "anchor bigint, around bigint, first int, last int")
-    found = places.join(whole.union(partly), ["anchor", "around"]).select(
+    partly = pieces.repartition("cell").sortWithinPartitions("cell").mapInArrow(_match, "around bigint, first int, last int")
+    found = places.join(whole.union(partly).distinct(), "around").select(
         "key", F.struct((F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last")).alias("span")
     )
-    return found.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    path = scratch_path(spark, "repeated-stretches")
+    found.groupBy("key").agg(F.collect_set("span").alias("spans")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -219,7 +235,7 @@ def without_repeats(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     found = repeated_stretches(docs, id_column=id_column, text=text)
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    joined = rows.join(found, "key", "left").select(F.col("key.id").alias("id"), "text", "spans")
+    joined = rows.join(texts.broadcast_if_small(found, 60 + 24 * F.size("spans")), "key", "left").select(F.col("key.id").alias("id"), "text", "spans")
     return joined.mapInArrow(_without, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_column)
 
 
