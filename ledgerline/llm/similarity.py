@@ -11,8 +11,8 @@ first, two similar sets share one among their first few, so each text enters the
 those only and no similar pair is missed.
 
 Groups of near copies would repeat the same pairs in cell after cell. They are joined up
-front: texts with the same smallest shingle are compared with one of them, and later only
-pairs between different groups are looked at.
+front: texts with the same smallest shingle, in any of a few orders, are compared with one
+of them, and later only pairs between different groups are looked at.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ ship_by_value(__name__)
 WORDS = 5
 # Similarity from which two texts are linked, in percent of the union.
 PERCENT = 80
-GROUPS = 32
+GROUPS = 64
+# Orders of all shingles whose smallest one brings near copies together.
+ORDERS = 6
 LEAF = 16
 # A shingle in this share of a slice's texts is common. As texts have a bounded mean
 # number of shingles, at most that number divided by the share can be common.
@@ -47,28 +49,41 @@ def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return texts.distinct_per_owner(*texts.shingles(*words, WORDS))
 
 
+def _set_hashes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mix(hashes), dtype=np.uint64)])
+    return texts.mix(total[ends[1:]] - total[ends[:-1]] + np.diff(ends).astype(np.uint64)).view(np.int64)
+
+
+def _rows_of(table: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """A list column with the rows of a table."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * table.shape[1], pa.int32()), pa.array(table.ravel(), kind))
+
+
 def _bounds(owner: np.ndarray, rows: int) -> np.ndarray:
     return np.searchsorted(owner, np.arange(rows + 1))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: set size, set hash, smallest shingle, group counts; per slice: its common shingles."""
+    """Per text: set size, set hash, smallest shingles, group counts; per slice: its common shingles."""
     for batch in texts.slices(batches, "text"):
         rows = batch.num_rows
         hashes, owner = shingle_sets(batch)
         ends = _bounds(owner, rows)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mix(hashes), dtype=np.uint64)])
         size = np.diff(ends)
-        node = texts.mix(total[ends[1:]] - total[ends[:-1]] + size.astype(np.uint64)).view(np.int64)
-        first = np.append(hashes, np.uint64(0))[ends[:-1]].view(np.int64)
+        node = _set_hashes(hashes, ends)
+        lowest = np.zeros((rows, ORDERS), np.int64)
+        if hashes.size:
+            for i in range(ORDERS):
+                shuffled = texts.mix(hashes + np.uint64(i))
+                lowest[size > 0, i] = np.minimum.reduceat(shuffled, ends[:-1][size > 0]).view(np.int64)
         counts = np.bincount(owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=rows * GROUPS)
-        points = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * GROUPS, pa.int32()), pa.array(counts, pa.int32()))
+        points = _rows_of(counts.reshape(rows, GROUPS), pa.int32())
         shingle, seen = np.unique(hashes, return_counts=True)
         common = shingle[seen >= max(COMMON_SHARE * rows, 4)].view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array([0] + [common.size] * rows, pa.int32()), pa.array(common))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(size, pa.int64()), pa.array(node), pa.array(first), points, lists],
-            ["key", "size", "node", "first", "point", "common"],
+            [batch.column("key"), pa.array(size, pa.int64()), pa.array(node), _rows_of(lowest, pa.int64()), points, lists],
+            ["key", "size", "node", "lowest", "point", "common"],
         )
 
 
@@ -90,10 +105,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "set"])
 
 
-def verified(pairs: DataFrame, samples: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def verified(pairs: DataFrame, entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough.
+
+    ``pairs`` is a stored table; ``entries`` names the document in ``rows`` to read each
+    node's text from. Only texts in a pair are read into sets.
+    """
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = samples.join(wanted, "node").select("node", "text").mapInArrow(_sets, "node bigint, set binary")
+    wanted = _stored(entries.join(wanted, "node").select("key", "node"), "wanted-sets")
+    sets = rows.join(texts.broadcast_if_small(wanted, F.lit(64)), "key").select("node", "text").mapInArrow(_sets, "node bigint, set binary")
+    sets = _stored(sets.dropDuplicates(["node"]), "verified-sets")
     x = sets.select(F.col("node").alias("a"), F.col("set").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(_verify, "a bigint, b bigint")
@@ -177,29 +204,24 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
     """
     spark = docs.sparkSession
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), F.col(text).alias("text"))
-    path = scratch_path(spark, "shingle-sets")
     key = rows.schema["key"].dataType.simpleString()
-    described = f"key {key}, size bigint, node bigint, first bigint, point array<int>, common array<bigint>"
-    rows.mapInArrow(_describe, described).write.parquet(path)
-    sets = spark.read.parquet(path)
+    described = f"key {key}, size bigint, node bigint, lowest array<bigint>, point array<int>, common array<bigint>"
+    sets = _stored(rows.mapInArrow(_describe, described), "shingle-sets")
 
     # One entry per distinct set, and the document its text is read from.
     entries = sets.where("size > 0").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("first").alias("first"), F.first("point").alias("point")
+        F.min("key").alias("key"), F.first("size").alias("size"), F.first("lowest").alias("lowest"), F.first("point").alias("point")
     )
-    path = scratch_path(spark, "distinct-sets")
-    entries.write.parquet(path)
-    entries = spark.read.parquet(path)
-    samples = rows.join(entries.select("key", "node"), "key").select("node", "text")
+    entries = _stored(entries, "distinct-sets")
 
-    # Near copies: compare each set with one of those sharing its smallest shingle.
-    heads = entries.groupBy("first").agg(F.min(F.struct("node", "size", "point")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    # Near copies: compare each set with one of those sharing its smallest shingle in some order.
+    placed = entries.select("node", "size", "point", F.posexplode("lowest").alias("order", "first"))
+    heads = placed.groupBy("order", "first").agg(F.min(F.struct("node", "size", "point")).alias("head"), F.count("*").alias("n")).where("n > 1")
     overlap = F.aggregate(F.zip_with("head.point", "point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     close = overlap * (100 + PERCENT) >= (F.col("head.size") + F.col("size")) * PERCENT
-    stars = entries.join(heads, "first").where((F.col("head.node") != F.col("node")) & close)
-    path = scratch_path(spark, "near-copies")
-    verified(stars.select(F.col("head.node").alias("a"), F.col("node").alias("b")), samples).write.parquet(path)
-    copies = spark.read.parquet(path)
+    stars = placed.join(heads, ["order", "first"]).where((F.col("head.node") != F.col("node")) & close)
+    stars = _stored(stars.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct(), "shared-first-shingle")
+    copies = _stored(verified(stars, entries, rows), "near-copies")
     labels = components(copies)
 
     # All other pairs, through the cells of each set's first shingles.
@@ -210,6 +232,12 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
         common = shared.value
         for batch in texts.slices(batches, "text"):
             hashes, owner = shingle_sets(batch)
+            node = _set_hashes(hashes, _bounds(owner, batch.num_rows))
+            _, first = np.unique(node, return_index=True)
+            # Copies within the slice enter the cells once.
+            single = np.zeros(batch.num_rows, bool)
+            single[first] = True
+            hashes, owner = hashes[single[owner]], owner[single[owner]]
             if common.size:
                 place = np.minimum(np.searchsorted(common, hashes), common.size - 1)
                 order = np.lexsort((hashes, common[place] == hashes, owner))
@@ -218,19 +246,17 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
             size = np.diff(ends)
             taken = size - -(-PERCENT * size // 100) + 1
             kept = np.arange(hashes.size) - ends[owner] < taken[owner]
-            node = np.asarray(batch.column("node"))
             yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]])], ["cell", "node"])
 
-    cells = samples.mapInArrow(first_shingles, "cell bigint, node bigint").repartition("cell")
+    cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint"), "cells")
     busy = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("cell")
     known = entries.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label"), "size", "point")
-    placed = cells.join(busy, "cell").join(known.select("node", "label"), "node")
+    known = _stored(known, "labelled-sets")
+    placed = _stored(cells.join(busy, "cell").distinct().join(known.select("node", "label"), "node"), "busy-cells")
     mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
     members = placed.join(mixed, "cell").join(known.select("node", "size", "point"), "node").select("cell", "node", "label", "size", "point")
     candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint").distinct()
-    path = scratch_path(spark, "candidates")
-    candidates.write.parquet(path)
-    links = copies.union(verified(spark.read.parquet(path), samples))
+    links = _stored(copies.union(verified(_stored(candidates, "candidates"), entries, rows)), "links")
 
     named = sets.select("key", "size", "node").join(components(links), "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))
@@ -247,11 +273,10 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     Rows that repeat id and text stay once.
     """
     groups = similar_groups(docs.select("doc_id", "text")).where("doc_id = component_id or component_id is null")
-    path = scratch_path(docs.sparkSession, "kept-documents")
-    groups.groupBy("doc_id").agg(F.count("*").alias("n")).write.parquet(path)
-    kept = docs.sparkSession.read.parquet(path)
+    kept = _stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept-documents")
 
     def those(ids: DataFrame) -> DataFrame:
+        ids = texts.broadcast_if_small(ids, F.lit(24))
         return docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
 
     return those(kept.where("n = 1")).union(those(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))

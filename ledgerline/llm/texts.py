@@ -16,12 +16,16 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# Most bytes a join side may have to be broadcast.
+BROADCAST_BYTES = 64 << 20
+
 T = TypeVar("T")
 
 # Bytes handled at a time inside a task. Working arrays take about 40 times this much.
@@ -53,6 +57,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2], np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its rows, ``row_bytes`` each, fit the limit; else as it is.
+
+    Joined with texts, a small side then spares their shuffle; a large one is shuffled.
+    The frame is read for the check, so it should be a stored one.
+    """
+    total = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if total <= limit else df
+
+
 def kept_in_worker(name: str, make: Callable[[], T]) -> T:
     """The value ``make`` gave for ``name`` earlier in this worker process, or a new one.
 
