@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.keys import bounded_broadcast
 from ledgerline.functions.shipping import ship_by_value
 from ledgerline.llm import texts
+from ledgerline.session import scratch_path
 
 ship_by_value(__name__)
 
@@ -128,6 +129,10 @@ def site_posteriors(judged: DataFrame, prior: float, host: str, path: Sequence[s
     and ``path_rate``.
     """
     paths = judged.groupBy(F.struct(host, *path).alias("site")).agg(F.sum("likely").alias("sum"), F.count("*").alias("n"))
+    # Stored, as the texts behind it would otherwise be judged again for every use.
+    stored = scratch_path(judged.sparkSession, "site-sums")
+    paths.write.parquet(stored)
+    paths = judged.sparkSession.read.parquet(stored)
     hosts = paths.groupBy(F.struct(F.col(f"site.{host}")).alias("host")).agg(F.sum("sum").alias("host_sum"), F.sum("n").alias("host_n"))
     # Variance between hosts beyond what drawing documents at random would give.
     mean = F.col("host_sum") / F.col("host_n")
@@ -172,7 +177,7 @@ def accepted(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Texts with their quality labels."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    return texts.documents(spark, root, "doc_id", "text").join(labels, "doc_id")
+    return texts.labelled_documents(texts.documents(spark, root, "doc_id", "text"), labels)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

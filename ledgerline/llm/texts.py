@@ -23,6 +23,9 @@ from ledgerline.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# Most labelled rows a classifier is fitted on.
+LABELLED_ROWS = 200_000
+
 # Most bytes a join side may have to be broadcast.
 BROADCAST_BYTES = 64 << 20
 
@@ -57,6 +60,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2], np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """``docs`` joined with ``labels`` on ``doc_id``, for fitting a classifier.
+
+    At most ``most`` labels are used, chosen by a hash of the id, so they always fit a
+    broadcast and the texts are never shuffled.
+    """
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(sample), "doc_id")
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast if its rows, ``row_bytes`` each, fit the limit; else as it is.
 

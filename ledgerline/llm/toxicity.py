@@ -164,5 +164,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = texts.documents(spark, root, "doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs, texts.labelled_documents(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
