@@ -76,7 +76,10 @@ def name_uuid(nonce: str, name: Column) -> Column:
 
 def row_identity(columns: Sequence[str]) -> Column:
     """Text that differs between rows that differ in any column, NULLs included."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]))
+    return F.to_json(
+        F.struct(*[F.col(c) for c in columns]),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
+    )
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

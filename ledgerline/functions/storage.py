@@ -8,7 +8,10 @@ ship_by_value(__name__)
 
 
 def filesystem_for(path: str):
-    """``(filesystem, path)`` for a local path, a ``file:`` URI or any URI pyarrow knows."""
+    """``(filesystem, path)`` for a local path, a ``file:`` URI or any URI pyarrow knows.
+
+    Spark's names for S3 addresses (``s3a``, ``s3n``) are understood too.
+    """
     from pyarrow import fs
 
     if path.startswith("file:"):
@@ -16,6 +19,8 @@ def filesystem_for(path: str):
         while local.startswith("//"):
             local = local[1:]
         return fs.LocalFileSystem(), local
+    if path.startswith(("s3a://", "s3n://")):
+        path = "s3://" + path.split("://", 1)[1]
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path

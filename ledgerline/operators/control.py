@@ -170,13 +170,12 @@ def parse_primary_keys(specs: DataFrame) -> DataFrame:
     )
 
 
-def lineage_closure(specs: DataFrame, gold_schema: str = "gold", max_depth: int = 64) -> DataFrame:
+def lineage_closure(specs: DataFrame, gold_schema: str = "gold") -> DataFrame:
     """For every gold target, each object reachable backwards through active specs.
 
     Breadth-first: each round joins the newest frontier with the edges and keeps only
     pairs not seen before, so the first time an object is reached is its least depth.
-    The loop ends when a round adds nothing (``max_depth`` guards against runaway input;
-    cycles end naturally because seen pairs are dropped).
+    The loop ends when a round adds nothing; cycles end because seen pairs are dropped.
     """
     active = specs.where(
         is_active()
@@ -194,7 +193,7 @@ def lineage_closure(specs: DataFrame, gold_schema: str = "gold", max_depth: int
 
     frontier = roots.select("target_table", F.col("target_table").alias("node"), F.lit(0).alias("depth"))
     seen = frontier.select("target_table", F.col("node").alias("upstream"), "depth")
-    for _ in range(max_depth):
+    while True:
         step = (
             frontier.join(edges, "node")
             .select("target_table", F.col("up").alias("upstream"), (F.col("depth") + 1).alias("depth"))

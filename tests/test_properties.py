@@ -60,14 +60,17 @@ ops = st.sampled_from(["I", "U", "D", "u", "X"])
 change = st.tuples(key, ops, st.integers(0, 5), st.integers(0, 3), st.sampled_from(["x", "y", None]))
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(change, max_size=12))
-def test_feed_history_matches_python(spark, feed):
+# The source log orders changes: a key has one change per (seq_ts, seq_no). Redeliveries
+# repeat whole rows, change_id included.
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(change, max_size=12, unique_by=lambda c: (c[0], c[2], c[3])), st.lists(st.integers(0, 11), max_size=3))
+def test_feed_history_matches_python(spark, feed, redelivered):
     base = dt.datetime(2026, 1, 1)
     data = []
     for i, ((k1, k2), op, t, n, name) in enumerate(feed):
         payload = (None, None, None, None) if op.upper() == "D" else (name, "T", None, "S")
         data.append((i, k1, k2, op, base + dt.timedelta(days=t), n, *payload))
+    data += [data[i] for i in redelivered if i < len(feed)]
     schema = (
         "change_id bigint, acct_id bigint, site_cd string, op string, seq_ts timestamp, seq_no bigint, "
         "acct_name string, tier string, balance decimal(18,2), status string"
