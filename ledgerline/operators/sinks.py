@@ -6,6 +6,7 @@ itself, so the count belongs to this write alone and needs no second scan of the
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,36 +55,35 @@ def write_counted(
     return int(obs.get.get("rows", 0))
 
 
-def spread_by_run(df: DataFrame, run_column: str, files_per_run: int) -> DataFrame:
-    """Shuffle rows so each run id is written by at most ``files_per_run`` tasks.
-
-    For writes that carry many run ids at once: without it every task writes a file for
-    every run it holds. The spread inside a run uses a hash of the row, not a random
-    number, so a recomputed task sends every row to the same place.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_run))
-    return df.repartition(F.col(run_column), salt)
+def partition_folder(values: dict[str, str]) -> str:
+    """The relative folder of one partition, with special characters escaped as Spark does."""
+    escaped = {c: re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", v) for c, v in values.items()}
+    return "/".join(f"{c}={v}" for c, v in escaped.items())
 
 
 def write_append(
-    df: DataFrame, path: str, run_column: str = "bz_run_id", files_per_run: int | None = None
+    df: DataFrame, path: str, run_column: str = "bz_run_id", many_runs: bool = False, batch: dict[str, str] | None = None
 ) -> int:
     """Append stamped rows, partitioned by run id, replacing any earlier rows of the same
     run ids (dynamic partition overwrite). Returns the rows written.
 
     Rerunning a run therefore replaces its batch instead of duplicating it, and a run
-    stopped part-way leaves nothing behind once it is run again. ``files_per_run`` bounds
-    the files per run when one write carries many runs (see ``spread_by_run``).
+    stopped part-way leaves nothing behind once it is run again. A write of a single run
+    names it in ``batch`` (``{"bz_run_id": "r1"}``), so that a rerun without rows empties the
+    batch as well; further entries keep writers apart that share a target within one run.
+    ``many_runs`` gathers each run's rows before the write, so that not every task writes a
+    file for every run; large runs are split over several tasks.
     """
-    if files_per_run:
-        df = spread_by_run(df, run_column, files_per_run)
-    return write_counted(
-        df,
-        path,
-        mode="overwrite",
-        partition_by=[run_column],
-        options={"partitionOverwriteMode": "dynamic"},
-    )
+    parts = list(batch) if batch else [run_column]
+    if batch:
+        df = df.withColumns({c: F.lit(v) for c, v in batch.items()})
+    if many_runs:
+        df = df.hint("rebalance", run_column)
+    options = {"partitionOverwriteMode": "dynamic"}
+    written = write_counted(df, path, mode="overwrite", partition_by=parts, options=options)
+    if batch and written == 0:
+        write_counted(df.limit(0).drop(*parts), f"{path.rstrip('/')}/{partition_folder(batch)}", mode="overwrite")
+    return written
 
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -293,9 +293,9 @@ def write_append(spark: SparkSession, root: str, out: str | None = None, repeat_
     (changes,) = _tables(spark, root, "account_changes")
     out = out or scratch_path(spark, "write_append")
     batches = changes.withColumn("bz_run_id", F.concat(F.lit("b"), F.date_format("ingest_ts", "yyyyMMdd")))
-    sinks.write_append(batches, out, files_per_run=2)
+    sinks.write_append(batches, out, many_runs=True)
     again = batches.where(F.date_format("ingest_ts", "yyyy-MM") == repeat_month)
-    sinks.write_append(again, out, files_per_run=2)
+    sinks.write_append(again, out, many_runs=True)
     schema = batches.schema
     return sinks.read_appended(spark, out, schema).select(*batches.columns)
 

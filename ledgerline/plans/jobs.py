@@ -18,7 +18,7 @@ from ledgerline.functions.keys import ts
 from ledgerline.operators import columns, history, publish, sinks, versions
 from ledgerline.plans.audit_log import AuditLog, RunContext
 from ledgerline.functions.storage import exists
-from ledgerline.session import scratch_path, use_utc
+from ledgerline.session import cut_lineage, scratch_path, use_utc
 from ledgerline.sources.tables import read_table
 
 KEY = list(schemas.ACCOUNT_KEY)
@@ -64,7 +64,7 @@ def bronze_run(
         read_obs = Observation(f"read_{ctx.audit_id.replace('-', '')}")
         observed = batch.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         stamped = columns.stamp_bronze(observed, KEY_LIST, ctx.run_id, text_ts(ctx.at))
-        written = sinks.write_append(stamped, target)
+        written = sinks.write_append(stamped, target, batch={"bz_run_id": ctx.run_id})
         read = int(read_obs.get.get("rows", 0))
         status = log.object(ctx, mtdt_id, source, target_name, "SNAPSHOT", read, written, "success")
     except Exception as exc:
@@ -86,7 +86,8 @@ def bronze_load_job(
     """Load every monthly extract into bronze, one audited run per extract.
 
     Run ids are ``bz_<yyyymmdd>`` and run times the extract day at 02:00 UTC. Running a
-    run again replaces that run's rows and nothing else.
+    run again replaces that run's rows and nothing else. A failed run is logged and then
+    stops the job with an error.
     """
     use_utc(spark)
     snapshot = read_table(spark, root, "account_snapshot")
@@ -96,7 +97,8 @@ def bronze_load_job(
     for day in days or extract_dates(snapshot):
         batch = snapshot.where(F.col("snapshot_date") == F.lit(day))
         ctx = RunContext(1, schemas.BRONZE, f"bz_{day:%Y%m%d}", at_hour(day, 2))
-        bronze_run(spark, batch, target, log, ctx)
+        if bronze_run(spark, batch, target, log, ctx) != "SUCCESS":
+            raise RuntimeError(f"bronze run {ctx.run_id} failed; see the error log under {out}/logs")
     return read_bronze(spark, target, snapshot)
 
 
@@ -189,38 +191,56 @@ def gold_publish_job(
 ) -> DataFrame:
     """Publish the live rows of the silver account history to gold under its control row.
 
-    With ``is_history`` true every live row is published; that needs only each key's live
-    state, which is derived from the extracts in one pass (``live_from_extracts``) unless a
-    stored silver history is given. Otherwise only rows updated since the control row's
-    ``load_date`` are published, keys deleted since then are removed, and the silver
-    history (given, or replayed) supplies the update times. The control row then moves to
-    the publish time and leaves history mode.
+    With ``is_history`` true, or without a published gold table under ``out``, every live row
+    is published; that needs only each key's live state, which is derived from the extracts
+    in one pass (``live_from_extracts``) unless a stored silver history is given. Otherwise
+    the current gold table takes the rows updated since the control row's ``load_date`` and
+    loses the keys deleted since then; the silver history (given, or replayed) supplies the
+    update times. Each publish writes a folder named by its time; moving the control row
+    to that time makes it the current one, so a stopped publish changes nothing and can be
+    repeated. A publish time that is already current returns the stored table.
     """
     use_utc(spark)
     out = out or scratch_path(spark, "gold")
-    control = read_table(spark, root, "gold_control_tbl")
+    control_path = f"{out}/gold_control_tbl"
+    control = spark.read.parquet(control_path) if exists(control_path) else read_table(spark, root, "gold_control_tbl")
+    control = cut_lineage(control)
     load_date, is_history = publish.control_row(control, name)
     snapshot = read_table(spark, root, "account_snapshot")
     payload = [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
-    if is_history and silver_path is None:
-        gold = versions.live_from_extracts(snapshot, KEY, "snapshot_date").select(*KEY, *payload)
+    schema = snapshot.select(*KEY, *payload).schema
+    at = dt.datetime.strptime(publish_at, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC)
+    target = published_folder(out, at)
+    current = None
+    if load_date is not None:
+        # Timestamps are collected in the local zone of the Python process.
+        load_date = load_date.astimezone(UTC)
+        stored = published_folder(out, load_date)
+        if exists(stored):
+            current = spark.read.schema(schema).parquet(stored)
+            if stored == target:
+                return current
+    full = is_history or current is None
+    if full and silver_path is None:
+        gold = versions.live_from_extracts(snapshot, KEY, "snapshot_date")
     else:
-        if silver_path is not None:
-            silver = spark.read.parquet(silver_path)
-        else:
-            silver = silver_load_job(spark, root, f"{out}/silver")
-        since = None if load_date is None else ts(text_ts(load_date.replace(tzinfo=load_date.tzinfo or UTC)))
-        published = publish.rows_to_publish(silver, since, is_history)
-        gold = publish.apply_publish(None, published, publish.keys_deleted_since(silver, KEY, since), KEY)
-        gold = gold.select(*KEY, *payload)
-    written = sinks.write_counted(gold, f"{out}/gd_account", mode="overwrite")
-    sinks.write_counted(publish.advance_control(control, name, publish_at), f"{out}/gold_control_tbl", mode="overwrite")
+        silver = spark.read.parquet(silver_path) if silver_path else silver_load_job(spark, root, f"{out}/silver")
+        since = None if full else ts(text_ts(load_date))
+        published = publish.rows_to_publish(silver, since, full).select(*KEY, *payload)
+        deleted = publish.keys_deleted_since(silver, KEY, since)
+        gold = publish.apply_publish(None if full else current, published, deleted, KEY)
     log = AuditLog(spark, f"{out}/logs")
-    at = dt.datetime.strptime(publish_at, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC)
     ctx = log.start(RunContext(8, schemas.GOLD, "gd_" + at.strftime("%Y%m%d"), at))
+    written = sinks.write_counted(gold.select(*KEY, *payload), target, mode="overwrite")
+    sinks.write_counted(publish.advance_control(control, name, publish_at), control_path, mode="overwrite")
     log.object(ctx, 29, "sv_account", "gd_account", "INCREMENTAL", written, written, "success")
     log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
-    return spark.read.schema(gold.schema).parquet(f"{out}/gd_account")
+    return spark.read.schema(schema).parquet(target)
+
+
+def published_folder(out: str, at: dt.datetime) -> str:
+    """Where the gold account table published at ``at`` is stored."""
+    return f"{out}/gd_account/published_{at:%Y%m%dT%H%M%S}"
 
 
 # ---------------------------------------------------------------------------- CDC

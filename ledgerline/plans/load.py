@@ -71,7 +71,8 @@ def load_object(
 
     Incremental specs keep rows changed at or after the target's watermark (the newest
     successful load in the object log), read as one literal so it is pushed to the
-    source. The watermark column defaults to ``row_update_stp``.
+    source. The watermark column defaults to ``row_update_stp``. Batches are stored per run
+    and spec (``bz_spec``), so specs of one run that share a target add up.
     """
     target = spec["target_table"]
     source = spec.get("source_table")
@@ -89,7 +90,8 @@ def load_object(
         observed = batch.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         keys = hashing.resolve_keys(observed.columns, hashing.parse_key_list(spec.get("primary_key")))
         stamped = columns.stamp_bronze(observed, str(keys), ctx.run_id, ctx.at.strftime("%Y-%m-%d %H:%M:%S"))
-        written = sinks.write_append(stamped, f"{target_root.rstrip('/')}/{target}")
+        batch = {"bz_run_id": ctx.run_id, "bz_spec": str(source if spec.get("id") is None else spec["id"])}
+        written = sinks.write_append(stamped, f"{target_root.rstrip('/')}/{target}", batch=batch)
         read = int(read_obs.get.get("rows", 0))
         return log.object(ctx, spec.get("id"), source, target, load_type, read, written, "success")
     except Exception as exc:

@@ -67,3 +67,16 @@ def test_failed_source_is_logged_and_fails_the_run(spark):
     assert log.close(ctx, "SUCCESS", dt.datetime.now(UTC)) == "FAILED"
     errors = log.read("error_log").collect()
     assert len(errors) == 1 and errors[0].job_run_id == "r9" and errors[0].level == "ERROR"
+
+
+def test_specs_of_one_run_that_share_a_target_add_up(spark):
+    spark.range(3).createOrReplaceTempView("cat__sch__ONE")
+    spark.range(10, 12).createOrReplaceTempView("cat__sch__TWO")
+    out = scratch_path(spark, "load_shared")
+    log = AuditLog(spark, f"{out}/logs")
+    ctx = log.start(RunContext(3, "bronze", "r1", dt.datetime(2026, 2, 1, tzinfo=UTC)))
+    for number, table in ((1, "ONE"), (2, "TWO"), (2, "TWO")):
+        spec = {"id": number, "source_type": "dbx", "source_catalog": "cat", "source_schema": "sch", "source_table": table,
+                "transformation_code": None, "target_table": "bz_both", "primary_key": "['id']", "load_type": "SNAPSHOT"}
+        assert load.load_object(spark, spec, ctx, log, f"{out}/bronze") == "SUCCESS"
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/bronze/bz_both").collect()) == [0, 1, 2, 10, 11]

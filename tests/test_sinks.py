@@ -88,3 +88,16 @@ def test_export_round_trip_other_formats(spark, fmt):
     kept = df.drop("notes")
     back = sinks.read_export(spark, path, kept.schema, fmt, None)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+
+
+def test_repeating_a_run_without_rows_empties_it(spark):
+    path = scratch_path(spark, "append_empty")
+    schema = "k bigint, bz_run_id string"
+    rows = spark.createDataFrame([(1, "r:1"), (2, "r:1")], schema)
+    other = spark.createDataFrame([(3, "r2")], schema)
+    assert sinks.write_append(rows, path, batch={"bz_run_id": "r:1"}) == 2
+    assert sinks.write_append(other, path, batch={"bz_run_id": "r2"}) == 1
+    assert sinks.write_append(rows.where("k > 9"), path, batch={"bz_run_id": "r:1"}) == 0
+    assert [tuple(r) for r in sinks.read_appended(spark, path, rows.schema).collect()] == [(3, "r2")]
+    assert sinks.write_append(rows, path, batch={"bz_run_id": "r:1"}) == 2
+    assert sinks.read_appended(spark, path, rows.schema).count() == 3
