@@ -57,9 +57,11 @@ class PieceEncoder:
         self,
         encode: Callable[[list[str]], Iterable[list[int]]],
         starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = word_starts,
+        remembered: int = REMEMBERED,
     ):
         self.encode = encode
         self.starts = starts
+        self.remembered = remembered
         self.forget()
 
     def forget(self) -> None:
@@ -69,7 +71,7 @@ class PieceEncoder:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, counts)``: all ids in text order, and how many each text has."""
-        if len(self.place) > REMEMBERED:
+        if len(self.place) > self.remembered:
             self.forget()
         start = self.starts(data, offsets)
         end = np.append(start[1:], data.size)

@@ -15,7 +15,6 @@ across their border.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from ledgerline.functions.shipping import ship_by_value
 from ledgerline.llm import texts
@@ -33,6 +31,13 @@ ship_by_value(__name__)
 
 SPACE = "▁"
 
+# What a worker process remembers before it starts afresh. Several share an executor.
+WORDS = 500_000
+NEIGHBOURS = 300_000
+
+# Text bytes encoded at a time.
+SLICE_BYTES = 1_500_000
+
 
 def default_model() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
@@ -58,8 +63,6 @@ class Transducer:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.text.append(b"")
             else:
-                if SPACE in piece.lstrip(SPACE):
-                    raise ValueError(f"piece {piece!r} joins two words; texts could not be cut at spaces")
                 self.weight[piece] = -model.get_score(i)
                 self.output[piece] = [i]
                 self.text.append(piece.replace(SPACE, " ").encode())
@@ -70,6 +73,20 @@ class Transducer:
         for piece in self.weight:
             self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
         self.neighbours: dict[tuple[str, str], bool] = {}
+        # Bytes that stand side by side in some piece, or inside a character.
+        self.joined = np.zeros((256, 256), bool)
+        self.joined[:, 0x80:0xC0] = True
+        for piece in self.weight:
+            for written in (piece, piece.replace(SPACE, " ")):
+                raw = np.frombuffer(written.encode(), np.uint8)
+                self.joined[raw[:-1], raw[1:]] = True
+
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where texts can be cut for encoding: at their start, and between bytes that no piece joins."""
+        start = np.zeros(data.size, bool)
+        start[1:] = ~self.joined[data[:-1], data[1:]]
+        start[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.nonzero(start)[0]
 
     def stand(self, left: str, right: str) -> bool:
         """Whether the merge rules leave ``left`` and ``right`` side by side."""
@@ -86,7 +103,7 @@ class Transducer:
                     break
                 parts[at: at + 2] = [parts[at] + parts[at + 1]]
             known = parts == [left, right] and len(parts[0]) == border
-            if len(self.neighbours) > 2_000_000:
+            if len(self.neighbours) > NEIGHBOURS:
                 self.neighbours.clear()
             self.neighbours[left, right] = known
         return known
@@ -144,7 +161,7 @@ class TextEncoder:
 
     def __init__(self, model_file: str):
         self.machine = Transducer(model_file)
-        self.words = PieceEncoder(self.machine.encode)
+        self.words = PieceEncoder(self.machine.encode, self.machine.starts, WORDS)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         column = pc.fill_null(column, "")
@@ -166,7 +183,7 @@ def encode(docs: DataFrame, *, text: str = "text", model_file: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
-        for batch in texts.slices(batches, ("row", text)):
+        for batch in texts.slices(batches, ("row", text), SLICE_BYTES):
             ids, counts = encoder(texts.column(batch, ("row", text)))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("row"), lists], ["row", "ids"])
@@ -191,19 +208,14 @@ def decode(docs: DataFrame, *, ids: str = "piece_ids", model_file: str | None =
     return found.select(*kept, F.col("decoded").alias(into))
 
 
-@F.udf(LongType(), useArrow=True)
-def _checksum(ids):
-    return zlib.crc32(np.asarray(ids, "<u4").tobytes())
-
-
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Encode every document and decode it again: length and checksum of the ids, and is the text back?"""
+    """Encode every document and decode it again: length and hash of the ids, and is the text back?"""
     docs = texts.documents(spark, root, "doc_id", "text")
     decoded = decode(encode(docs), into="decoded")
     return decoded.select(
         "doc_id",
         F.size("piece_ids").cast("bigint").alias("n_pieces"),
-        _checksum("piece_ids").alias("ids_crc32"),
+        F.xxhash64("piece_ids").alias("ids_hash"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerline.llm import sentencepieces
@@ -34,7 +33,8 @@ def test_document_table(spark, dataset):
     rows = {r.doc_id: r for r in sentencepieces.document_pieces(spark, root).collect()}
     docs = pq.read_table(os.path.join(root, "documents.parquet"), columns=["doc_id", "text"]).to_pylist()
     assert len(rows) == len(docs)
-    for d in docs:
-        ids = library.encode(d["text"] or "")
-        r = rows[d["doc_id"]]
-        assert (r.n_pieces, r.ids_crc32, r.restored) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()), True)
+    ids = [(d["doc_id"], library.encode(d["text"] or "")) for d in docs]
+    expected = spark.createDataFrame(ids, "doc_id bigint, ids array<int>").select("doc_id", F.size("ids"), F.xxhash64("ids"))
+    for doc_id, size, digest in expected.collect():
+        r = rows[doc_id]
+        assert (r.n_pieces, r.ids_hash, r.restored) == (size, digest, True)
