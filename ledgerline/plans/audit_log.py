@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,3 +106,19 @@ class AuditLog:
         row = [(ctx.audit_id, str(ctx.job_id), ctx.layer, ctx.run_id, final, ctx.at, end, ctx.triggered_by, ctx.env)]
         self._append("job_run_stats", self.spark.createDataFrame(row, schemas.JOB_RUN_STATS))
         return final
+
+    @contextmanager
+    def run(self, ctx: RunContext, mtdt_id: int | None, source: str, target: str, load_type: str) -> Iterator[RunContext]:
+        """An audited run that loads one object, closed whatever happens inside.
+
+        An error is logged, marks the object and the run failed, and is raised again.
+        """
+        ctx = self.start(ctx)
+        try:
+            yield ctx
+        except Exception as exc:
+            self.error(ctx, None, f"{type(exc).__name__}: {exc}")
+            self.object(ctx, mtdt_id, source, target, load_type, None, 0, "failed")
+            self.close(ctx, "FAILED", dt.datetime.now(dt.timezone.utc))
+            raise
+        self.close(ctx, "SUCCESS", dt.datetime.now(dt.timezone.utc))

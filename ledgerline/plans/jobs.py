@@ -151,27 +151,27 @@ def silver_load_job(
     current = F.col("sv_curr_vrsn_flg") == "Y"
     for day in extract_dates(snapshot):
         at = at_hour(day, 0)
-        ctx = log.start(RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user))
-        batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-        versions.conflicting_rows(batch, KEY).write.mode("overwrite").parquet(f"{out}/quarantine/{day:%Y%m%d}")
-        merged = versions.apply_snapshot(active, batch, KEY, payload, text_ts(at), user)
-        step_path = f"{out}/sv_account/step_{day:%Y%m%d}"
-        live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
-        observed = merged.observe(
-            live_obs, F.count_if((F.col("sv_delt_flg") == "N") & current).alias("live")
-        )
-        written = sinks.write_counted(observed, step_path, mode="overwrite")
-        merged = spark.read.schema(schema).parquet(step_path)
-        sinks.write_append(
-            merged.where(~current).withColumn("closed_step", F.lit(f"{day:%Y%m%d}")),
-            closed_path,
-            run_column="closed_step",
-        )
-        active = merged.where(current)
-        keys_read = batch.select(*KEY).distinct().count()
-        log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
-                   live_rows=int(live_obs.get.get("live", 0)))
-        log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
+        ctx = RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user)
+        with log.run(ctx, 15, "bz_account", "sv_account", "SNAPSHOT") as ctx:
+            batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+            versions.conflicting_rows(batch, KEY).write.mode("overwrite").parquet(f"{out}/quarantine/{day:%Y%m%d}")
+            merged = versions.apply_snapshot(active, batch, KEY, payload, text_ts(at), user)
+            step_path = f"{out}/sv_account/step_{day:%Y%m%d}"
+            live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
+            observed = merged.observe(
+                live_obs, F.count_if((F.col("sv_delt_flg") == "N") & current).alias("live")
+            )
+            written = sinks.write_counted(observed, step_path, mode="overwrite")
+            merged = spark.read.schema(schema).parquet(step_path)
+            sinks.write_append(
+                merged.where(~current).withColumn("closed_step", F.lit(f"{day:%Y%m%d}")),
+                closed_path,
+                run_column="closed_step",
+            )
+            active = merged.where(current)
+            keys_read = batch.select(*KEY).distinct().count()
+            log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
+                       live_rows=int(live_obs.get.get("live", 0)))
     if not exists(closed_path):
         return active
     closed = spark.read.schema(schema.add("closed_step", T.StringType())).parquet(closed_path).drop("closed_step")
@@ -230,11 +230,11 @@ def gold_publish_job(
         deleted = publish.keys_deleted_since(silver, KEY, since)
         gold = publish.apply_publish(None if full else current, published, deleted, KEY)
     log = AuditLog(spark, f"{out}/logs")
-    ctx = log.start(RunContext(8, schemas.GOLD, "gd_" + at.strftime("%Y%m%d"), at))
-    written = sinks.write_counted(gold.select(*KEY, *payload), target, mode="overwrite")
-    sinks.write_counted(publish.advance_control(control, name, publish_at), control_path, mode="overwrite")
-    log.object(ctx, 29, "sv_account", "gd_account", "INCREMENTAL", written, written, "success")
-    log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
+    ctx = RunContext(8, schemas.GOLD, "gd_" + at.strftime("%Y%m%d"), at)
+    with log.run(ctx, 29, "sv_account", "gd_account", "INCREMENTAL") as ctx:
+        written = sinks.write_counted(gold.select(*KEY, *payload), target, mode="overwrite")
+        sinks.write_counted(publish.advance_control(control, name, publish_at), control_path, mode="overwrite")
+        log.object(ctx, 29, "sv_account", "gd_account", "INCREMENTAL", written, written, "success")
     return spark.read.schema(schema).parquet(target)
 
 
@@ -259,15 +259,15 @@ def cdc_silver_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     use_utc(spark)
     changes = read_table(spark, root, "account_changes")
     out = out or scratch_path(spark, "cdc_silver")
-    versions.rejected_changes(changes).write.mode("overwrite").parquet(f"{out}/quarantine")
     state = versions.current_state(changes, KEY, CHANGE_ORDER, CHANGE_VALUES).select(
         *KEY, *CHANGE_VALUES, F.col("seq_no").alias("last_seq_no")
     )
-    written = sinks.write_counted(state, f"{out}/sv_account_change", mode="overwrite")
     log = AuditLog(spark, f"{out}/logs")
-    ctx = log.start(RunContext(5, schemas.SILVER, "sv_cdc", dt.datetime.now(UTC)))
-    log.object(ctx, 16, "bz_account_change", "sv_account_change", "CDC", written, written, "completed")
-    log.close(ctx, "SUCCESS", dt.datetime.now(UTC))
+    ctx = RunContext(5, schemas.SILVER, "sv_cdc", dt.datetime.now(UTC))
+    with log.run(ctx, 16, "bz_account_change", "sv_account_change", "CDC") as ctx:
+        versions.rejected_changes(changes).write.mode("overwrite").parquet(f"{out}/quarantine")
+        written = sinks.write_counted(state, f"{out}/sv_account_change", mode="overwrite")
+        log.object(ctx, 16, "bz_account_change", "sv_account_change", "CDC", written, written, "completed")
     return spark.read.schema(state.schema).parquet(f"{out}/sv_account_change")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -113,3 +114,19 @@ def test_log_errors(spark, sf01):
     )
     assert all(r.job_name == names.get(r.job_id) for r in rows)
     assert [f.name for f in logs.log_errors(spark, sf01).schema.fields] == [f.name for f in schemas.ERROR_LOG.fields]
+
+
+@pytest.mark.parametrize("job", [jobs.silver_load_job, jobs.gold_publish_job, jobs.cdc_silver_job])
+def test_a_run_that_fails_is_closed_in_the_log(spark, sf01, monkeypatch, job):
+    def stop(df, path, *args, **kwargs):
+        raise OSError("disk full")
+
+    # The jobs write targets through ``sinks``; the logs hold their own reference.
+    monkeypatch.setattr(jobs.sinks, "write_counted", stop)
+    out = scratch_path(spark, "failed_run")
+    with pytest.raises(OSError):
+        job(spark, sf01, out)
+    log = AuditLog(spark, f"{out}/logs")
+    assert sorted(r.status for r in log.read("job_run_stats").collect()) == ["FAILED", "STARTED"]
+    assert [r.status.lower() for r in log.read("object_run_stats").collect()] == ["failed"]
+    assert [r.error_message for r in log.read("error_log").collect()] == ["OSError: disk full"]
