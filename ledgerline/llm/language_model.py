@@ -2,8 +2,12 @@
 
 A small network reads the word before and the word after a place and gives the
 probability of every word class at it. Frequent words are classes of their own, all
-others fall into classes by length and ending, within which words are equally likely. The
-summed log-probabilities of all words (a masked pseudo-likelihood) score a text.
+others fall into classes by length and ending. Within such a class, a word is as likely as
+the corpus shows it beside the classes of its two neighbours. The summed log-probabilities
+of all words (a masked pseudo-likelihood) score a text.
+
+Every word of the corpus is counted, however many there are. These counts stay in a table
+on shared storage and meet the words of the texts in a join by word.
 
 The network learns from every window of the corpus. Windows are counted over all
 documents first; equal ones are trained on once, with their count. Shards of the counts
@@ -12,10 +16,12 @@ train in parallel, and their parameters are averaged after each round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +40,16 @@ ROUNDS = 6
 STEPS = 30
 RATE = 0.05
 
+# What a word is counted beside: the class on its left, the class on its right, or anything.
+ANYWHERE = 2 * CLASSES
+BESIDE = ANYWHERE + 1
+
+# Texts whose words are sent to the join together; places hold their number in 16 bits.
+TEXTS = 1 << 16
+
+# Word sums a task gathers before it adds them up by text.
+SUMS = 2_000_000
+
 
 def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hashes, shapes, offsets)`` of the words of all texts."""
@@ -49,25 +65,34 @@ def _word_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.slices(batches, "text"):
-        hashes, shape, _ = _word_table(*texts.utf8(batch.column("text")))
-        word, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(shape[first]), pa.array(n)], ["word", "shape", "n"])
+        word, n = np.unique(_word_table(*texts.utf8(batch.column("text")))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 class Vocabulary:
-    """Maps word hashes to classes; ``spread`` is each class's log number of different words."""
+    """Maps word hashes to classes, and knows how often the words of a class stand where.
 
-    def __init__(self, frequent: list[int], different: dict[int, int]):
+    ``spread`` is each class's log number of different words, with one for all unseen ones.
+    ``seen`` and ``different`` count the words of each class (rows) and the different ones
+    beside each neighbour class (columns). ``repeats`` names the table of single words.
+    """
+
+    def __init__(self, frequent: list[int]):
         hashes = np.array(frequent, np.int64).view(np.uint64)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.classes = order + SHAPES + 1
         self.spread = np.zeros(CLASSES)
-        for shape, n in different.items():
-            self.spread[shape] = np.log(max(n, 1))
+        self.seen = np.zeros((SHAPES + 1, BESIDE))
+        self.different = np.zeros((SHAPES + 1, BESIDE))
+        self.repeats = ""
 
     def windows(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(context, class, offsets)`` of every word; a context packs the classes left and right."""
+        return self.word_windows(data, offsets)[1:]
+
+    def word_windows(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hash of every word, then what ``windows`` gives."""
         hashes, classes, ranges = _word_table(data, offsets)
         if self.hashes.size and hashes.size:
             at = np.minimum(np.searchsorted(self.hashes, hashes), self.hashes.size - 1)
@@ -77,18 +102,114 @@ class Vocabulary:
         filled = np.nonzero(np.diff(ranges) > 0)[0]
         left[ranges[filled]] = 0
         right[ranges[filled + 1] - 1] = 0
-        return left * CLASSES + right, classes, ranges
+        return hashes, left * CLASSES + right, classes, ranges
+
+    def log_share(self, shape: np.ndarray, context: np.ndarray, repeats: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The log-probability of words within their classes, given both neighbour classes.
+
+        ``repeats`` tells how often each word was seen beside the given classes after the
+        first time. A first sighting only shows that new words occur there, so it adds to the
+        share that is dealt by the word's probability anywhere (absolute discounting by one).
+        Thus a text of the corpus gains nothing from having been counted itself.
+        """
+
+        def share(beside: np.ndarray, below: np.ndarray) -> np.ndarray:
+            seen = self.seen[shape, beside]
+            return np.where(seen > 0, (repeats(beside) + self.different[shape, beside] * below) / np.maximum(seen, 1), below)
+
+        anywhere = share(np.full_like(context, ANYWHERE), np.exp(-self.spread[shape]))
+        return np.log((share(context // CLASSES, anywhere) + share(CLASSES + context % CLASSES, anywhere)) / 2)
+
+
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Runs of ``values`` between ``edges`` as a binary column."""
+    offsets = (edges * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), edges.size - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """``(values, row)`` of a binary column made by ``_binary``; NULL has no values."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
+    return data.view(kind), np.repeat(np.arange(len(column)), np.diff(offsets) // np.dtype(kind).itemsize)
+
+
+def _rare_words(hashes: np.ndarray, context: np.ndarray, classes: np.ndarray, ranges: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """``(word, shape, places)`` of the different rare words; a place packs text number and context."""
+    rare = np.nonzero(classes <= SHAPES)[0]
+    order = rare[np.argsort(hashes[rare])]
+    word = hashes[order]
+    first = np.nonzero(np.concatenate([np.ones(min(word.size, 1), bool), word[1:] != word[:-1]]))[0]
+    owner = np.repeat(np.arange(ranges.size - 1), np.diff(ranges))
+    places = (owner[order] * CLASSES**2 + context[order]).astype(np.uint32)
+    return pa.array(word[first].view(np.int64)), pa.array(classes[order[first]]), _binary(places, np.append(first, word.size))
+
+
+def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From places sorted by word: the repeats of each word, and at last the sums of each class."""
+    seen, different = np.zeros((2, (SHAPES + 1) * BESIDE), np.int64)
+    names = ["word", "repeats", "place", "seen", "different"]
+
+    def closed(word: np.ndarray, shape: np.ndarray, key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        nonlocal seen, different
+        place = shape[key // BESIDE] * BESIDE + key % BESIDE
+        seen += np.bincount(place, n, seen.size).astype(np.int64)
+        different += np.bincount(place, minlength=seen.size)
+        key, n = key[n > 1], n[n > 1]
+        owner, first = np.unique(key // BESIDE, return_index=True)
+        packed = _binary((n - 1) * 1024 + key % BESIDE, np.append(first, key.size))
+        empty = pa.nulls(owner.size, pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(word[owner]), packed, empty, empty, empty], names)
+
+    # The last word of a batch stays open, since the next batch may go on with it.
+    word, shape, key, n = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        places, row = _unpacked(batch.column("places"), np.uint32)
+        words = np.concatenate([word, np.asarray(batch.column("word"))])
+        shapes = np.concatenate([shape, np.asarray(batch.column("shape"))])
+        fresh = np.concatenate([[True], words[1:] != words[:-1]])
+        owner = (np.cumsum(fresh) - 1)[word.size:][row] * BESIDE
+        context = places.astype(np.int64) % CLASSES**2
+        keys = np.concatenate([key, owner + context // CLASSES, owner + CLASSES + context % CLASSES, owner + ANYWHERE])
+        weights = np.concatenate([n, np.ones(3 * owner.size, np.int64)])
+        key, at = np.unique(keys, return_inverse=True)
+        n = np.bincount(at, weights).astype(np.int64)
+        words, shapes = words[fresh], shapes[fresh]
+        last = np.searchsorted(key, (words.size - 1) * BESIDE)
+        yield closed(words, shapes, key[:last], n[:last])
+        word, shape, key, n = words[-1:], shapes[-1:], key[last:] % BESIDE, n[last:]
+    yield closed(word, shape, key, n)
+    place = np.nonzero(seen)[0]
+    yield pa.RecordBatch.from_arrays(
+        [pa.nulls(place.size, pa.int64()), pa.nulls(place.size, pa.binary()), pa.array(place), pa.array(seen[place]), pa.array(different[place])], names
+    )
 
 
 def learn_vocabulary(docs: DataFrame, *, text: str = "text") -> Vocabulary:
-    """The most frequent words of the corpus and the number of different words of every shape."""
+    """The most frequent words of the corpus, and how often every other word stands beside which classes."""
     rows = docs.select(F.col(text).alias("text"))
-    path = scratch_path(docs.sparkSession, "word-counts")
-    rows.mapInArrow(_count_words, "word bigint, shape bigint, n bigint").groupBy("word", "shape").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
+    counts = rows.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES - SHAPES - 1).collect()]
-    different = {r["shape"]: r["count"] for r in counts.groupBy("shape").count().collect()}
-    return Vocabulary(frequent, different)
+    vocabulary = Vocabulary(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text"):
+            found = _rare_words(*shared.value.word_windows(*texts.utf8(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays(list(found), ["word", "shape", "places"])
+
+    repeats = scratch_path(docs.sparkSession, "word-repeats")
+    placed = rows.mapInArrow(places, "word bigint, shape bigint, places binary").repartition("word").sortWithinPartitions("word")
+    placed.mapInArrow(_count_repeats, "word bigint, repeats binary, place bigint, seen bigint, different bigint").write.parquet(repeats)
+    sums = docs.sparkSession.read.parquet(repeats).where("word is null").groupBy("place").agg(F.sum("seen").alias("seen"), F.sum("different").alias("different"))
+    for r in sums.collect():
+        vocabulary.seen.flat[r.place], vocabulary.different.flat[r.place] = r.seen, r.different
+    vocabulary.spread[: SHAPES + 1] = np.log(vocabulary.different[:, ANYWHERE] + 1)
+    vocabulary.repeats = repeats
+    return vocabulary
 
 
 class Network:
@@ -181,18 +302,71 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text"
     return network
 
 
+def _add_word_shares(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by word, repeats before places: what its rare words add to each text's sum.
+
+    Rows of texts pass through.
+    """
+    names = ["at", "id", "n_words", "log_likelihood"]
+    open_word, open_repeats = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting, size, kind = [], 0, pa.null()
+
+    def added() -> pa.RecordBatch:
+        text, row = np.unique(np.concatenate([w[0] for w in waiting]), return_inverse=True)
+        sums = np.bincount(row, np.concatenate([w[1] for w in waiting]))
+        return pa.RecordBatch.from_arrays([pa.array(text), pa.nulls(text.size, kind), pa.nulls(text.size, pa.int64()), pa.array(sums)], names)
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        kind = batch.column("id").type
+        whole = batch.filter(pc.is_valid(batch.column("n_words")))
+        if whole.num_rows:
+            yield whole.select(names)
+        words = np.concatenate([open_word, np.asarray(batch.column("word"))])
+        owner = np.cumsum(np.concatenate([[True], words[1:] != words[:-1]])) - 1
+        own = owner[open_word.size:] * BESIDE
+        packed, row = _unpacked(batch.column("repeats"), np.int64)
+        known = np.concatenate([open_repeats % 1024, own[row] + packed % 1024])
+        packed = np.concatenate([open_repeats, packed])
+        open_word, open_repeats = words[-1:], packed[known >= owner[-1] * BESIDE]
+        places, row = _unpacked(batch.column("places"), np.uint32)
+        if places.size:
+            word, places = own[row], places.astype(np.int64)
+
+            def repeats(beside: np.ndarray, word=word, known=np.append(known, -1), n=np.append(packed // 1024, 0)) -> np.ndarray:
+                at = np.searchsorted(known[:-1], word + beside)
+                return np.where(known[at] == word + beside, n[at], 0)
+
+            shape = np.asarray(batch.column("shape").fill_null(0))[row]
+            text = np.asarray(batch.column("at").fill_null(0))[row] + places // CLASSES**2
+            waiting.append((text, vocabulary.log_share(shape, places % CLASSES**2, repeats)))
+            size += text.size
+        if size >= SUMS:
+            yield added()
+            waiting, size = [], 0
+    if waiting:
+        yield added()
+
+
 def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: Network, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: the id, ``n_words`` and ``log_likelihood``, the summed log-probability.
 
     NULL and empty texts have no words and 0 as their sum; repeated rows score alike.
+    The network's part is summed where the texts are read. Only the rare words with their
+    places move to the table of word counts, and their sums back to the row they came from,
+    known by its position in its partition.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((vocabulary, network))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network = shared.value
-        for batch in texts.slices(batches, "text"):
-            context, word, ranges = vocabulary.windows(*texts.utf8(batch.column("text")))
+        names = ["word", "shape", "places", "at", "id", "n_words", "log_likelihood"]
+        at = TaskContext.get().partitionId() << 40
+        for batch in (b.slice(i, TEXTS) for b in texts.slices(batches, "text") for i in range(0, b.num_rows, TEXTS)):
+            hashes, context, word, ranges = vocabulary.word_windows(*texts.utf8(batch.column("text")))
             contexts, row = np.unique(context, return_inverse=True)
             logs = np.zeros(context.size)
             order = np.argsort(row, kind="stable")
@@ -200,12 +374,27 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, network: Network, *, id
             for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                 part = order[a:b]
                 logs[part] = network.log_probabilities(contexts[i * 4096: (i + 1) * 4096])[row[part] - i * 4096, word[part]]
-            total = np.concatenate([[0], np.cumsum(logs - vocabulary.spread[word])])
+            total = np.concatenate([[0], np.cumsum(logs)])
             sums = total[ranges[1:]] - total[ranges[:-1]]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(ranges), pa.int64()), pa.array(sums)], ["id", "n_words", "log_likelihood"])
+            own = at + np.arange(batch.num_rows)
+            none = [pa.nulls(own.size, t) for t in (pa.int64(), pa.binary())]
+            spread = pa.array(texts.mix(own.astype(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([spread, *none, pa.array(own), batch.column("id"), pa.array(np.diff(ranges), pa.int64()), pa.array(sums)], names)
+            found = _rare_words(hashes, context, word, ranges)
+            n = len(found[0])
+            empty = [pa.nulls(n, t) for t in (batch.column("id").type, pa.int64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([*found, pa.array(np.full(n, at)), *empty], names)
+            at += batch.num_rows
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, n_words bigint, log_likelihood double").withColumnRenamed("id", id_column)
+    scored = f"at bigint, id {kind}, n_words bigint, log_likelihood double"
+    known = spark.read.parquet(vocabulary.repeats).where("word is not null").select("word", "repeats")
+    placed = rows.mapInArrow(score, f"word bigint, shape bigint, places binary, {scored}")
+    sorted_words = placed.unionByName(known, allowMissingColumns=True).repartition("word").sortWithinPartitions("word", "at")
+    sums = sorted_words.mapInArrow(lambda batches: _add_word_shares(shared.value[0], batches), scored)
+    return sums.groupBy("at").agg(
+        F.first("id", ignorenulls=True).alias(id_column), F.sum("n_words").alias("n_words"), F.sum("log_likelihood").alias("log_likelihood")
+    ).drop("at")
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

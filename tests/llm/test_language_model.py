@@ -60,6 +60,48 @@ def test_odd_rows_and_plain_sum(spark, model):
     assert rows[3].log_likelihood == pytest.approx(plain, rel=1e-4)
 
 
+def test_rare_words_count_by_what_the_corpus_shows(spark):
+    # Made-up words of one length and ending; 300 others keep them out of the frequent ones.
+    common = " ".join(f"w{i}" for i in range(300))
+    corpus = [(i, common) for i in range(20)] + [(20 + i, "w1 zebra w2") for i in range(9)] + [(30 + i, "w3 otter w4") for i in range(9)] + [(40, "w1 gecko w2")]
+    docs = spark.createDataFrame(corpus, "doc_id bigint, text string")
+    vocabulary = lm.learn_vocabulary(docs)
+    network = lm.learn_network(docs, vocabulary)
+    asked = ["w1 zebra w2", "w1 otter w2", "w1 gecko w2", "w1 moose w2", "w3 otter w4", "w3 zebra w4"]
+    scores = lm.score_texts(spark.createDataFrame(list(enumerate(asked)), docs.schema), vocabulary, network).collect()
+    zebra, otter, gecko, moose, otter_at_home, zebra_away = (r.log_likelihood for r in sorted(scores))
+    assert zebra > otter + 0.5 > gecko + 0.5 and otter_at_home > zebra_away + 0.5
+    assert gecko == pytest.approx(moose)
+
+
+def test_word_shares_against_a_plain_count(spark, model):
+    vocabulary, network = model
+    learned = [r.text for r in texts.documents(spark, data_dir("sf0.01"), "doc_id", "text").where("doc_id % 5 != 0").collect()]
+    held = texts.documents(spark, data_dir("sf0.01"), "doc_id", "text").where("doc_id % 5 = 0")
+    hashes, context, word, _ = vocabulary.word_windows(*texts.utf8(pa.array(learned)))
+    count = {}
+    for h, c, w in zip(hashes.tolist(), context.tolist(), word.tolist()):
+        if w <= lm.SHAPES:
+            for beside in (("left", c // lm.CLASSES), ("right", c % lm.CLASSES), "any"):
+                words = count.setdefault((w, beside), {})
+                words[h] = words.get(h, 0) + 1
+    total = {k: sum(v.values()) for k, v in count.items()}
+
+    def share(h, w, beside, below):
+        words = count.get((w, beside))
+        return below if not words else (max(words.get(h, 0) - 1, 0) + len(words) * below) / total[w, beside]
+
+    rows = {r.doc_id: r for r in lm.score_texts(held, vocabulary, network).collect()}
+    for r in held.collect()[:100]:
+        hashes, context, word, _ = vocabulary.word_windows(*texts.utf8(pa.array([r.text], pa.string())))
+        plain = network.log_probabilities(context)[np.arange(word.size), word].sum(dtype=float)
+        for h, c, w in zip(hashes.tolist(), context.tolist(), word.tolist()):
+            if w <= lm.SHAPES:
+                anywhere = share(h, w, "any", 1 / (len(count.get((w, "any"), ())) + 1))
+                plain += np.log((share(h, w, ("left", c // lm.CLASSES), anywhere) + share(h, w, ("right", c % lm.CLASSES), anywhere)) / 2)
+        assert rows[r.doc_id].n_words == word.size and rows[r.doc_id].log_likelihood == pytest.approx(plain, rel=1e-4, abs=1e-6)
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     vocabulary = lm.learn_vocabulary(docs)
