@@ -23,12 +23,22 @@ from ledgerline.session import scratch_path
 
 ship_by_value(__name__)
 
+# A private key reaches from its BEGIN line through its END line. Where that line is missing,
+# it reaches through the encryption fields and base64 runs that follow, which may be quoted,
+# indented or joined by written-out line breaks. The last run may be short.
+_KEY_END = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END\x20[A-Z ]{0,40}PRIVATE KEY-----"
+_KEY_GAP = r"""(?:[\s"'+,;>|#*]|-(?!-)|\\+[nr])"""
+_KEY_RUNS = (
+    rf"(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_KEY_GAP}*+[A-Za-z0-9+/]{{16,}}+=*+)++(?:(?<!=){_KEY_GAP}++[A-Za-z0-9+/]++=*+)?)?"
+)
+
 # Secret kinds: name, pattern, flags, and how long the named group (0: all) must be.
 RULES = (
     ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I, 2, 12),
     ("access", r"AKIA[A-Z0-9]+", re.A, 0, 18),
     ("hex", r"[0-9a-f]{16,}", re.A, 0, 16),
-    ("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", re.A, 0, 1),
+    ("private_key", rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{_KEY_END}|{_KEY_RUNS})", re.A, 0, 1),
 )
 RULES_VERSION = hashlib.sha256(repr(RULES).encode()).hexdigest()[:16]
 
