@@ -10,7 +10,6 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import TypeVar
 
 import numpy as np
@@ -115,8 +114,16 @@ def slices(
             first = last
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse; the last size asked for is kept."""
+    known = kept_in_worker("powers", dict)
+    if size not in known:
+        known.clear()
+        known[size] = _new_powers(size)
+    return known[size]
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0x9E3779B97F4A7C15
     inverse = pow(base, -1, 1 << 64)
     up = np.full(size, base, np.uint64)
