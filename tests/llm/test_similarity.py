@@ -13,15 +13,15 @@ import pyarrow.parquet as pq
 from ledgerline.llm import components, similarity
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    if len(words) < 5:
+    if len(words) < size:
         return {tuple(words)} if words else set()
-    return {tuple(words[i: i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i: i + size]) for i in range(len(words) - size + 1)}
 
 
-def brute(docs):
-    sets = [shingles(t) for _, t in docs]
+def brute(docs, size=5):
+    sets = [shingles(t, size) for _, t in docs]
     holders = defaultdict(list)
     for i, s in enumerate(sets):
         for x in s:
@@ -61,9 +61,9 @@ def test_document_table(spark, dataset):
     assert got == brute([(d["doc_id"], d["text"]) for d in docs])
 
 
-def test_edited_copies_near_the_limit(spark):
-    # Invented texts: copies with some words replaced, and a passage many texts share.
-    rng = random.Random(5)
+def edited_copies(seed):
+    """Invented texts: copies with some words replaced, and a passage many texts share."""
+    rng = random.Random(seed)
     word = lambda: f"w{rng.randrange(500)}"
     passage = " ".join(word() for _ in range(60))
     docs = []
@@ -75,6 +75,11 @@ def test_edited_copies_near_the_limit(spark):
                 copy[rng.randrange(len(copy))] = word()
             docs.append((rng.randrange(10_000), " ".join(copy) + (" " + passage if group % 3 == 0 else "")))
     docs += [(1, None), (2, ""), (2, ""), (3, "one"), (4, "ONE"), (None, "one"), (5, "one two three four"), (6, " \n"), (None, "alone here")]
+    return docs
+
+
+def test_edited_copies_near_the_limit(spark):
+    docs = edited_copies(5)
     assert result(spark, docs) == brute(docs)
 
 
