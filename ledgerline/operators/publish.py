@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.functions.keys import KEY, ts, with_key
 from ledgerline.operators.columns import current_rows, strip_for_gold
 
@@ -50,9 +51,12 @@ def apply_publish(gold: DataFrame | None, published: DataFrame, deleted: DataFra
 
 
 def advance_control(control: DataFrame, name: str, at: Column | str) -> DataFrame:
-    """The control table with row ``name`` set to ``load_date = at`` and not history."""
+    """The control table with row ``name`` (added if missing) set to ``load_date = at`` and not history."""
     when = ts(at) if isinstance(at, str) else at
     hit = F.col("table_name") == name
+    if control.where(hit).isEmpty():
+        never = control.sparkSession.createDataFrame([(name, None, True)], schemas.GOLD_CONTROL)
+        control = control.select(*schemas.GOLD_CONTROL.fieldNames()).unionByName(never)
     return control.select(
         "table_name",
         F.when(hit, when).otherwise(F.col("load_date")).alias("load_date"),

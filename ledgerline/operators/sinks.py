@@ -6,6 +6,7 @@ itself, so the count belongs to this write alone and needs no second scan of the
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.hashing import parse_key_list
+from ledgerline.functions.storage import exists, list_dirs
 
 # Text options under which delimited exports read back exactly: fields quoted where
 # needed with doubled quotes, padding kept, NULL as an empty unquoted field and empty
@@ -108,6 +110,26 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table: str, root: str) ->
     return n
 
 
+def write_version(df: DataFrame, table: str) -> int:
+    """Write ``df`` as a new version of the table stored under the folder ``table``.
+
+    Readers (``current_version``) move to it once it is complete, so a write that stops
+    leaves the table as it was. Returns the rows written.
+    """
+    name = f"v_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    return write_counted(df, f"{table.rstrip('/')}/{name}", mode="errorifexists")
+
+
+def current_version(table: str) -> str | None:
+    """The folder of the newest complete version of a table, or None if it has none.
+
+    Complete versions carry the ``_SUCCESS`` file that Spark leaves when a write ends.
+    """
+    base = table.rstrip("/")
+    complete = [d for d in list_dirs(base) if d.startswith("v_") and exists(f"{base}/{d}/_SUCCESS")]
+    return f"{base}/{max(complete)}" if complete else None
+
+
 def excluded_columns(df: DataFrame, exclusions: str | None) -> list[str]:
     """Columns of ``df`` named in list text of exclusions; absent names are ignored."""
     names = {n.lower() for n in parse_key_list(exclusions)}

@@ -46,9 +46,13 @@ def single_rows(batch: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -
     return key_state(batch, keys, by).where("single").select("row.*")
 
 
-def conflicting_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of keys that hold two or more distinct rows: the quarantine of a merge."""
-    bad = key_state(batch, keys).where(~F.col("single")).select(KEY)
+def conflicting_rows(batch: DataFrame, keys: Sequence[str], state: DataFrame | None = None) -> DataFrame:
+    """Rows of keys that hold two or more distinct rows: the quarantine of a merge.
+
+    ``state`` takes the batch's ``key_state`` where that is already known.
+    """
+    state = key_state(batch, keys) if state is None else state
+    bad = state.where(~F.col("single")).select(KEY)
     return with_key(batch, keys).join(bad, KEY, "left_semi").drop(KEY)
 
 
@@ -60,6 +64,7 @@ def apply_snapshot(
     at: Column | str,
     user: str = "loader",
     detect_deletes: bool = True,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """Merge one extract into a type 2 history and return every version afterwards.
 
@@ -75,7 +80,7 @@ def apply_snapshot(
     history = history.select(*version_cols)
     closed = history.where(F.col("sv_curr_vrsn_flg") != "Y")
     active = history.where(F.col("sv_curr_vrsn_flg") == "Y").withColumn("_in", F.lit(True))
-    state = key_state(batch, keys).select(
+    state = (key_state(batch, keys) if state is None else state).select(
         KEY, *keys, "single", *[F.col(f"row.{c}").alias(c) for c in payload]
     ).withColumn("_in", F.lit(True))
 
@@ -234,17 +239,32 @@ def current_state(
     )
 
 
-def latest_row_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The newest row of every key whose newest ``version`` holds exactly one distinct row.
+def newest_state(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Per key its newest ``version`` (NULL being oldest), whether that holds one distinct row, and the row.
 
     Two partial aggregates: per key and version (is the row single?), then per key (the
-    newest version). Keys whose newest version conflicts are left out.
+    newest version). Returns ``_key``, ``newest``, ``single`` and ``row``.
     """
     per_version = key_state(df, keys, by=[version])
-    newest = per_version.groupBy(KEY).agg(
-        F.max(F.struct(F.col(version), F.col("single"), F.col("row"))).alias("n")
-    )
-    return newest.where("n.single").select("n.row.*")
+    newest = per_version.groupBy(KEY).agg(F.max(F.struct(F.col(version).alias("newest"), "single", "row")).alias("n"))
+    return newest.select(KEY, "n.*")
+
+
+def latest_row_per_key(df: DataFrame, keys: Sequence[str], version: str, state: DataFrame | None = None) -> DataFrame:
+    """The newest row of every key whose newest ``version`` holds exactly one distinct row.
+
+    Keys whose newest version conflicts are left out (see ``conflicting_newest``).
+    ``state`` takes the ``newest_state`` of ``df`` where that is already known.
+    """
+    state = newest_state(df, keys, version) if state is None else state
+    return state.where("single").select("row.*")
+
+
+def conflicting_newest(df: DataFrame, keys: Sequence[str], version: str, state: DataFrame | None = None) -> DataFrame:
+    """The newest rows of every key whose newest ``version`` holds two or more distinct rows."""
+    state = newest_state(df, keys, version) if state is None else state
+    bad = state.where(~F.col("single")).select(F.struct(KEY, "newest").alias("_at"))
+    return with_key(df, keys).withColumn("_at", F.struct(KEY, F.col(version).alias("newest"))).join(bad, "_at", "left_semi").drop("_at", KEY)
 
 
 def live_from_extracts(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -37,6 +37,21 @@ class RunContext:
         )
 
 
+@dataclass(frozen=True)
+class ObjectLoad:
+    """The outcome of one object load, as the caller reports it."""
+
+    mtdt_id: int | None
+    source: str
+    target: str
+    load_type: str
+    read: int | None
+    written: int | None
+    status: str
+    layer: str | None = None
+    live_rows: int | None = None
+
+
 class AuditLog:
     """Append-only job, object and error logs stored as Parquet folders under ``root``."""
 
@@ -50,7 +65,7 @@ class AuditLog:
         return f"{self.root}/{name}"
 
     def _append(self, name: str, df: DataFrame) -> None:
-        write_counted(df, self.path(name), mode="append")
+        write_counted(df.coalesce(1), self.path(name), mode="append")
 
     def read(self, name: str) -> DataFrame:
         schema = {
@@ -64,10 +79,20 @@ class AuditLog:
 
     def start(self, ctx: RunContext) -> RunContext:
         """Append the run's ``STARTED`` row and return the context with its audit id."""
-        ctx = ctx.with_audit()
-        row = [(ctx.audit_id, str(ctx.job_id), ctx.layer, ctx.run_id, "STARTED", ctx.at, None, ctx.triggered_by, ctx.env)]
-        self._append("job_run_stats", self.spark.createDataFrame(row, schemas.JOB_RUN_STATS))
-        return ctx
+        return self.start_all([ctx])[0]
+
+    def start_all(self, runs: Sequence[RunContext]) -> list[RunContext]:
+        """Append the ``STARTED`` rows of several runs in one write; returns their contexts with audit ids."""
+        runs = [ctx.with_audit() for ctx in runs]
+        self._append_runs([(ctx, "STARTED", None) for ctx in runs])
+        return runs
+
+    def _append_runs(self, states: Sequence[tuple[RunContext, str, dt.datetime | None]]) -> None:
+        rows = [
+            (ctx.audit_id, str(ctx.job_id), ctx.layer, ctx.run_id, status, ctx.at, end, ctx.triggered_by, ctx.env)
+            for ctx, status, end in states
+        ]
+        self._append("job_run_stats", self.spark.createDataFrame(rows, schemas.JOB_RUN_STATS))
 
     def object(
         self,
@@ -82,17 +107,25 @@ class AuditLog:
         live_rows: int | None = None,
     ) -> str:
         """Append one object-log row, deciding the stored status; returns that status."""
-        row = [(ctx.audit_id, ctx.job_id, mtdt_id, ctx.layer, ctx.run_id, source, target, load_type, read, written, ctx.at, status)]
-        calls = self.spark.createDataFrame(row, schemas.OBJECT_RUN_STATS)
-        live = F.lit(live_rows).cast("bigint") if live_rows is not None else None
-        decided = audit.object_audit(calls, live)
-        # The stored status is observed on the append itself: one job per object row.
-        obs = Observation(f"status_{uuid.uuid4().hex}")
-        decided = decided.observe(obs, F.max("status").alias("status"))
-        write_counted(decided, self.path("object_run_stats"), mode="append")
-        stored = obs.get.get("status")
-        if (stored or "").lower() == "failed":
-            self._failed.add(ctx.audit_id)
+        load = ObjectLoad(mtdt_id, source, target, load_type, read, written, status, live_rows=live_rows)
+        return self.objects([(ctx, load)])[0]
+
+    def objects(self, loads: Sequence[tuple[RunContext, ObjectLoad]]) -> list[str]:
+        """Append the object-log rows of several loads in one write; returns their stored statuses.
+
+        A load may name its own layer (a run may pass several); silver loads are judged by
+        ``live_rows``, the live rows of their target.
+        """
+        rows = [
+            (ctx.audit_id, ctx.job_id, x.mtdt_id, x.layer or ctx.layer, ctx.run_id, x.source, x.target, x.load_type, x.read,
+             x.written, ctx.at, x.status, x.live_rows)
+            for ctx, x in loads
+        ]
+        calls = self.spark.createDataFrame(rows, schemas.ddl_schema(schemas.OBJECT_RUN_STATS_DDL + ", live_rows BIGINT"))
+        decided = audit.object_audit(calls, F.coalesce("live_rows", "records_written"))
+        stored = [r.status for r in decided.select("status").collect()]
+        self._append("object_run_stats", decided)
+        self._failed.update(ctx.audit_id for (ctx, _), status in zip(loads, stored) if (status or "").lower() == "failed")
         return stored
 
     def error(self, ctx: RunContext, job_name: str | None, message: str, level: str = "ERROR") -> None:
@@ -102,9 +135,12 @@ class AuditLog:
 
     def close(self, ctx: RunContext, status: str, end: dt.datetime) -> str:
         """Append the run's closing row: ``FAILED`` if any of its objects failed."""
-        final = "FAILED" if ctx.audit_id in self._failed else status
-        row = [(ctx.audit_id, str(ctx.job_id), ctx.layer, ctx.run_id, final, ctx.at, end, ctx.triggered_by, ctx.env)]
-        self._append("job_run_stats", self.spark.createDataFrame(row, schemas.JOB_RUN_STATS))
+        return self.close_all([ctx], status, end)[0]
+
+    def close_all(self, runs: Sequence[RunContext], status: str, end: dt.datetime) -> list[str]:
+        """Append the closing rows of several runs in one write; returns their final statuses."""
+        final = ["FAILED" if ctx.audit_id in self._failed else status for ctx in runs]
+        self._append_runs([(ctx, state, end) for ctx, state in zip(runs, final)])
         return final
 
     @contextmanager

@@ -126,6 +126,42 @@ def empty_history(spark: SparkSession, rows: DataFrame, keys: list[str], payload
     return spark.createDataFrame([], schema)
 
 
+def payload_of(snapshot: DataFrame) -> list[str]:
+    """Columns of the account source that are neither key nor extract date."""
+    return [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
+
+
+def merge_extract(
+    spark: SparkSession, snapshot: DataFrame, day: dt.date, active: DataFrame, log: AuditLog, out: str, user: str = "loader"
+) -> DataFrame:
+    """Merge the extract of ``day`` into the silver account table in one audited run.
+
+    ``active`` holds the current versions before it. The extract is reduced to one state per
+    key once; quarantine, merge and reconciliation all use that. The merged versions are
+    written as a new version of the live table, which readers see once it is complete, and
+    those closed by this extract are kept in a table partitioned by extract, so merging an
+    extract again replaces them. Returns current and just closed versions.
+    """
+    at = at_hour(day, 0)
+    ctx = RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user)
+    with log.run(ctx, 15, "bz_account", "sv_account", "SNAPSHOT") as ctx:
+        batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+        state = cut_lineage(versions.key_state(batch, KEY))
+        keys_read, conflicts = state.agg(F.count(F.lit(1)), F.count_if(~F.col("single"))).first()
+        rejected = versions.conflicting_rows(batch, KEY, state) if conflicts else batch.limit(0)
+        sinks.write_append(rejected, f"{out}/quarantine", batch={"extract": f"{day:%Y%m%d}"})
+        merged = versions.apply_snapshot(active, batch, KEY, payload_of(snapshot), text_ts(at), user, state=state)
+        current = F.col("sv_curr_vrsn_flg") == "Y"
+        live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
+        observed = merged.observe(live_obs, F.count_if((F.col("sv_delt_flg") == "N") & current).alias("live"))
+        written = sinks.write_version(observed, f"{out}/sv_account/live")
+        merged = spark.read.schema(active.schema).parquet(sinks.current_version(f"{out}/sv_account/live"))
+        sinks.write_append(merged.where(~current), f"{out}/sv_account/closed", batch={"closed_by": f"{day:%Y%m%d}"})
+        log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
+                   live_rows=int(live_obs.get.get("live", 0)))
+    return merged
+
+
 def silver_load_job(
     spark: SparkSession, root: str, out: str | None = None, user: str = "loader"
 ) -> DataFrame:
@@ -133,49 +169,23 @@ def silver_load_job(
 
     Each extract is one merge (new and changed keys open versions, replaced ones close,
     live keys missing from the extract are soft-deleted). Conflicting keys of an extract
-    are quarantined and left untouched. Only current versions take part in a merge:
-    each step writes the merged current versions as a new folder and appends the
-    versions it closed to a closed-version table partitioned by step, so a step costs
-    the size of the live table and its changes, not of the whole history, and a replayed
-    step replaces its own partition. Each extract is audited with the live rows of the
-    target against the distinct keys read. Returns every version.
+    are quarantined and left untouched. Only current versions take part in a merge, so it
+    costs the size of the live table and its changes, not of the whole history. Each extract
+    is audited with the live rows of the target against the distinct keys read. Returns
+    every version.
     """
     use_utc(spark)
     snapshot = read_table(spark, root, "account_snapshot")
     out = out or scratch_path(spark, "silver")
     log = AuditLog(spark, f"{out}/logs")
-    payload = [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
-    active = empty_history(spark, snapshot, KEY, payload)
+    active = empty_history(spark, snapshot, KEY, payload_of(snapshot))
     schema = active.schema
-    closed_path = f"{out}/sv_account/closed"
-    current = F.col("sv_curr_vrsn_flg") == "Y"
     for day in extract_dates(snapshot):
-        at = at_hour(day, 0)
-        ctx = RunContext(5, schemas.SILVER, f"sv_{day:%Y%m%d}", at, user)
-        with log.run(ctx, 15, "bz_account", "sv_account", "SNAPSHOT") as ctx:
-            batch = snapshot.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
-            versions.conflicting_rows(batch, KEY).write.mode("overwrite").parquet(f"{out}/quarantine/{day:%Y%m%d}")
-            merged = versions.apply_snapshot(active, batch, KEY, payload, text_ts(at), user)
-            step_path = f"{out}/sv_account/step_{day:%Y%m%d}"
-            live_obs = Observation(f"live_{day:%Y%m%d}_{ctx.audit_id[:8]}")
-            observed = merged.observe(
-                live_obs, F.count_if((F.col("sv_delt_flg") == "N") & current).alias("live")
-            )
-            written = sinks.write_counted(observed, step_path, mode="overwrite")
-            merged = spark.read.schema(schema).parquet(step_path)
-            sinks.write_append(
-                merged.where(~current).withColumn("closed_step", F.lit(f"{day:%Y%m%d}")),
-                closed_path,
-                run_column="closed_step",
-            )
-            active = merged.where(current)
-            keys_read = batch.select(*KEY).distinct().count()
-            log.object(ctx, 15, "bz_account", "sv_account", "SNAPSHOT", keys_read, written, "success",
-                       live_rows=int(live_obs.get.get("live", 0)))
+        active = merge_extract(spark, snapshot, day, active, log, out, user).where(F.col("sv_curr_vrsn_flg") == "Y")
+    closed_path = f"{out}/sv_account/closed"
     if not exists(closed_path):
         return active
-    closed = spark.read.schema(schema.add("closed_step", T.StringType())).parquet(closed_path).drop("closed_step")
-    return closed.unionByName(active)
+    return spark.read.schema(schema).parquet(closed_path).select(*schema.fieldNames()).unionByName(active)
 
 
 # ---------------------------------------------------------------------------- gold
@@ -203,11 +213,11 @@ def gold_publish_job(
     use_utc(spark)
     out = out or scratch_path(spark, "gold")
     control_path = f"{out}/gold_control_tbl"
-    control = spark.read.parquet(control_path) if exists(control_path) else read_table(spark, root, "gold_control_tbl")
-    control = cut_lineage(control)
+    stored_control = sinks.current_version(control_path)
+    control = spark.read.parquet(stored_control) if stored_control else read_table(spark, root, "gold_control_tbl")
     load_date, is_history = publish.control_row(control, name)
     snapshot = read_table(spark, root, "account_snapshot")
-    payload = [c for c in snapshot.columns if c not in KEY and c != "snapshot_date"]
+    payload = payload_of(snapshot)
     schema = snapshot.select(*KEY, *payload).schema
     at = dt.datetime.strptime(publish_at, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC)
     target = published_folder(out, at)
@@ -232,9 +242,11 @@ def gold_publish_job(
     log = AuditLog(spark, f"{out}/logs")
     ctx = RunContext(8, schemas.GOLD, "gd_" + at.strftime("%Y%m%d"), at)
     with log.run(ctx, 29, "sv_account", "gd_account", "INCREMENTAL") as ctx:
-        written = sinks.write_counted(gold.select(*KEY, *payload), target, mode="overwrite")
-        sinks.write_counted(publish.advance_control(control, name, publish_at), control_path, mode="overwrite")
-        log.object(ctx, 29, "sv_account", "gd_account", "INCREMENTAL", written, written, "success")
+        read_obs = Observation(f"gold_{ctx.audit_id.replace('-', '')}")
+        gold = gold.select(*KEY, *payload).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+        written = sinks.write_counted(gold, target, mode="overwrite")
+        sinks.write_version(publish.advance_control(control, name, publish_at), control_path)
+        log.object(ctx, 29, "sv_account", "gd_account", "INCREMENTAL", int(read_obs.get.get("rows", 0)), written, "success")
     return spark.read.schema(schema).parquet(target)
 
 

@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import itertools
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.shipping import ship_by_value
+from ledgerline.sources import landed
+
+ship_by_value(__name__)
+
 # Reader options that keep microsecond timestamps in text formats.
 MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -93,14 +105,60 @@ def scan_csv_multiline(spark: SparkSession, path: str, schema: T.StructType | st
     return reader.csv(path)
 
 
+def scan_delimited(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """A delimited file, or a folder of them, with a header; all columns are text.
+
+    Types are not inferred: they would take a second pass and could change with the
+    contents from one load to the next.
+    """
+    return spark.read.options(
+        header="true", sep=delimiter or ",", multiLine="true", quote='"', escape='"',
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+    ).csv(path)
+
+
+def _archive_records(sep: str, headers: bool):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for data in pdf["content"]:
+                with zipfile.ZipFile(io.BytesIO(bytes(data))) as archive:
+                    for info in archive.infolist():
+                        if not info.filename.endswith(".csv"):
+                            continue
+                        with archive.open(info) as content:
+                            records = landed.csv_records(content, sep)
+                            records = itertools.islice(records, 1) if headers else itertools.islice(records, 1, None)
+                            while part := list(itertools.islice(records, landed.PART_RECORDS)):
+                                yield pd.DataFrame({"fields": part})
+
+    return run
+
+
+def scan_zipped_delimited(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
+    """Every ``.csv`` member of an archive, or of a folder of archives; all columns are text.
+
+    Members must share one header, otherwise this raises ``ValueError``. Empty fields are
+    NULL; missing fields at a record's end are NULL too and surplus ones are dropped. An
+    unreadable archive fails the read.
+    """
+    archives = spark.read.format("binaryFile").load(path).select("content")
+    headers = archives.mapInPandas(_archive_records(delimiter or ",", True), "fields array<string>").distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise ValueError(f"{'different headers' if headers else 'no CSV member'} in the archives under {path}")
+    records = archives.mapInPandas(_archive_records(delimiter or ",", False), "fields array<string>")
+    return records.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(headers[0].fields)])
+
+
 __all__ = [
     "MICROS_TIMESTAMP",
     "is_empty_sql",
     "read_table",
     "relation_name",
     "scan_csv_multiline",
+    "scan_delimited",
     "scan_files",
     "scan_spec_source",
     "scan_sql",
     "scan_table",
+    "scan_zipped_delimited",
 ]
