@@ -208,3 +208,52 @@ def lineage_closure(specs: DataFrame, gold_schema: str = "gold") -> DataFrame:
     return seen.where(F.col("depth") > 0).select(
         "target_table", "upstream", F.col("depth").cast("int").alias("depth")
     )
+
+
+def reachable(edges: DataFrame) -> DataFrame:
+    """Every pair ``(a, b)`` where ``b`` can be reached from ``a`` along edges ``(a, b)``.
+
+    Each round joins the known pairs with themselves, so paths double in length and a chain
+    of n links takes about log2(n) rounds. Cycles end when a round adds no pair.
+    """
+    from ledgerline.session import cut_lineage
+
+    pairs = cut_lineage(edges.select("a", "b").distinct())
+    known = 0
+    while (n := pairs.count()) > known:
+        known = n
+        longer = pairs.select("a", F.col("b").alias("via")).join(pairs.select(F.col("a").alias("via"), "b"), "via").select("a", "b")
+        pairs = cut_lineage(pairs.union(longer).distinct())
+    return pairs
+
+
+def rerun_plan(specs: DataFrame, object_log: DataFrame) -> DataFrame:
+    """Per day with failed loads, every target to rerun and the targets it must wait for.
+
+    A target failed on a day when its last load of that day failed (one failure among equally
+    late loads is enough). It is rerun with everything that depends on it through active
+    specs. What depends on what is worked out once for all days.
+    """
+    links = bounded_broadcast(
+        specs.where(is_active() & F.col("source_table").isNotNull() & F.col("target_table").isNotNull())
+        .select(F.col("source_table").alias("a"), F.col("target_table").alias("b"))
+        .distinct()
+    )
+    last = F.max(F.struct("load_timestamp", (F.lower("status") == "failed").alias("failed")))
+    failed = (
+        object_log.groupBy(F.to_date("load_timestamp").alias("load_date"), F.col("target_object").alias("a"))
+        .agg(last.alias("last"))
+        .where("last.failed")
+        .join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+    )
+    dependents = failed.join(bounded_broadcast(reachable(links)), "a").select("load_date", F.col("b").alias("target_table"), F.lit(False).alias("failed"))
+    plan = failed.select("load_date", F.col("a").alias("target_table"), F.lit(True).alias("failed")).union(dependents)
+    plan = plan.groupBy("load_date", "target_table").agg(F.max("failed").alias("failed"))
+    waits = (
+        plan.select("load_date", F.col("target_table").alias("a")).join(links, "a").where("a != b")
+        .groupBy("load_date", F.col("b").alias("target_table"))
+        .agg(F.sort_array(F.collect_set("a")).alias("run_after"))
+    )
+    return plan.join(waits, ["load_date", "target_table"], "left").select(
+        "load_date", "target_table", "failed", F.coalesce("run_after", F.array().cast("array<string>")).alias("run_after")
+    )

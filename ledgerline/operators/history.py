@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import ordered
 from ledgerline.functions.keys import KEY, bounded_broadcast, null_safe_join, row_struct, ts, with_key
-from ledgerline.operators.versions import DELETE_OP, accepted_changes
+from ledgerline.operators.versions import DELETE_OP, accepted_changes, key_state
 
 
 def history_from_changes(
@@ -210,3 +210,46 @@ def missed_by_watermark(
     ).select(
         F.col("compared").alias(version), *keys, update_col, "watermark"
     )
+
+
+def compare_states(extract: DataFrame, state: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Every key on which a full extract and an independently kept ``state`` disagree.
+
+    ``difference`` is ``conflict`` (the extract holds different values for the key),
+    ``extract_only``, ``feed_only`` or ``values``; for the last, ``differing_columns`` names
+    the columns. NULL equals NULL in keys and values; repeated extract rows count once.
+    """
+    left = key_state(extract.select(*keys, *values), keys).select(*keys, "single", "row")
+    right = state.select(*keys, F.struct(*values).alias("now"))
+    both = null_safe_join(left, right, keys, "full_outer", prefix="s_")
+    in_extract, in_state = F.col("single").isNotNull(), F.col("s_now").isNotNull()
+    names = F.array_compact(F.array(*[F.when(~F.col(f"row.{v}").eqNullSafe(F.col(f"s_now.{v}")), F.lit(v)) for v in values]))
+    difference = (
+        F.when(in_extract & ~F.col("single"), "conflict")
+        .when(~in_state, "extract_only")
+        .when(~in_extract, "feed_only")
+        .when(F.size(names) > 0, "values")
+    )
+    found = both.select(*[F.col(f"{KEY}.{k}").alias(k) for k in keys], difference.alias("difference"), names.alias("_names"))
+    return found.where("difference is not null").select(
+        *keys, "difference", F.when(F.col("difference") == "values", F.col("_names")).alias("differing_columns")
+    )
+
+
+def quarantined_rows(extracts: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Per extract, the different rows of every conflicting key, how often each occurs, and whether the key was live.
+
+    Replaying extracts leaves a conflicting key as it was, so ``live_before`` looks at the
+    key's latest earlier extract without a conflict, where a missing key counts as not live.
+    A key's consecutive extracts form runs: before the first of a run the key was missing, so
+    it was live just when an earlier extract of the same run held it without a conflict.
+    """
+    numbered = extracts.select(version).distinct().select(version, F.row_number().over(Window.orderBy(version)).alias("_i"))
+    state = key_state(extracts, keys, by=[version]).select(KEY, version, "single").join(bounded_broadcast(numbered), version)
+    in_order = Window.partitionBy(KEY).orderBy("_i")
+    runs = state.withColumn("_run", F.col("_i") - F.row_number().over(in_order))
+    earlier = Window.partitionBy(KEY, "_run").orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("live_before", F.coalesce(F.max("single").over(earlier), F.lit(False)))
+    bad = runs.where(~F.col("single")).select(F.struct(KEY, version).alias("_at"), "live_before")
+    rows = with_key(extracts, keys).withColumn("_at", F.struct(KEY, version)).join(bad, "_at")
+    return rows.groupBy(*extracts.columns, "live_before").agg(F.count(F.lit(1)).alias("copies")).select(*extracts.columns, "copies", "live_before")

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions import ordered
 from ledgerline.functions.keys import ts
 
 SUCCESS = "SUCCESS"
@@ -76,3 +77,42 @@ def incremental_filter(df: DataFrame, column: str, watermark: Column) -> DataFra
     database for JDBC sources).
     """
     return df.where(F.col(column) >= watermark)
+
+
+def watermarks_at(specs: DataFrame, object_log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The watermark that every target of the specs had at the start of each of ``days``.
+
+    Successful loads are first reduced to the newest before each day; a day's watermark is
+    the newest of those up to it.
+    """
+    every = F.array(*[F.lit(d) for d in sorted(days)])
+    next_day = F.get(F.filter(every, lambda d: d.cast("timestamp") > F.col("load_timestamp")), F.lit(0))
+    newest = (
+        successful_loads(object_log)
+        .groupBy("job_id", "target_object", next_day.alias("day"))
+        .agg(F.max("load_timestamp").alias("newest"))
+    )
+    targets = specs.where("job_id is not null and target_table is not null").select("job_id", F.col("target_table").alias("target_object"))
+    grid = targets.distinct().select("*", F.explode(every).alias("day"))
+    so_far = Window.partitionBy("job_id", "target_object").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    watermark = F.coalesce(F.max("newest").over(so_far), ts(schemas.NEVER_LOADED))
+    return grid.join(newest, ["job_id", "target_object", "day"], "left").select("job_id", "target_object", "day", watermark.alias("watermark"))
+
+
+def watermark_gaps(watermarks: DataFrame, extracts: DataFrame, day: str, changed: str) -> DataFrame:
+    """For every watermark, how many rows of its day's extract changed after, at and before it.
+
+    Extracts are reduced to rows per change time. Watermarks are put among these times and
+    read their counts off the running totals, so no target meets an extract's rows.
+    """
+    times = extracts.groupBy(F.col(day).alias("day"), F.col(changed).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    marks = watermarks.select("day", F.col("watermark").alias("at"), F.lit(0).cast("bigint").alias("n")).distinct()
+    merged = times.union(marks).groupBy("day", "at").agg(F.sum("n").alias("n"))
+    merged = ordered.running(merged, ["day"], F.to_date("at"), [F.col("at")], F.col("n"), "sum", "before")
+    total = times.groupBy("day").agg(F.sum("n").alias("total"))
+    counts = merged.withColumnRenamed("at", "watermark").join(total, "day")
+    before = F.coalesce("before", F.lit(0)).cast("bigint")
+    return watermarks.join(counts, ["day", "watermark"]).select(
+        F.col("job_id").cast("int").alias("job_id"), "target_object", F.col("day").alias(day), "watermark",
+        (F.col("total") - before - F.col("n")).alias("changed_after"), F.col("n").alias("changed_at"), before.alias("changed_before"),
+    )

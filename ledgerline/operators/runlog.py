@@ -130,9 +130,7 @@ def run_object_totals(object_log: DataFrame) -> DataFrame:
 
 def job_object_coverage(run_log: DataFrame, object_log: DataFrame, specs: DataFrame) -> DataFrame:
     """For every run, the active spec ids of its job that it loaded, missed, or added."""
-    order = F.monotonically_increasing_id()
-    runs = run_log.select("audit_id", text.int_text(F.col("job_id")).alias("job_id"), order.alias("_o"))
-    runs = runs.groupBy("audit_id").agg(F.min_by("job_id", "_o").alias("job_id"))
+    runs = run_log.groupBy("audit_id").agg(F.max(text.int_text(F.col("job_id"))).alias("job_id"))
     expected_ids = (
         specs.where(is_active() & F.col("id").isNotNull())
         .select(F.col("job_id").alias("_job"), F.col("id").alias("mtdt_id"))
@@ -372,3 +370,25 @@ def approx_distinct(
         "row_count",
         F.coalesce(F.col("_exact"), F.col("_approx"), F.lit(0)).cast("bigint").alias("approx_accounts"),
     )
+
+
+def failed_run_report(run_log: DataFrame, object_log: DataFrame, errors: DataFrame) -> DataFrame:
+    """For every failed run, its failed objects, and how many errors the error log holds and the first.
+
+    A run failed when any of its run or object rows did. An error names either the run's
+    audit id or its run id; both are listed as names of the run and joined as one column.
+    """
+    is_failed = _lower_is("status", "failed")
+    runs = run_log.groupBy("audit_id").agg(
+        F.min("start_ts").alias("started_at"), F.max(is_failed).alias("_failed"), F.collect_set("run_id").alias("_run_ids")
+    )
+    objects = object_log.where(is_failed).groupBy("audit_id").agg(F.sort_array(F.collect_set("target_object")).alias("failed_objects"))
+    failed = runs.join(objects, "audit_id", "left").where(F.col("_failed") | F.col("failed_objects").isNotNull())
+    names = failed.select("audit_id", F.explode(F.array_union("_run_ids", F.array("audit_id"))).alias("job_run_id"))
+    found = names.join(errors.dropDuplicates(["error_id"]), "job_run_id").groupBy("audit_id").agg(
+        F.count(F.lit(1)).alias("errors"), F.min(F.struct("error_timestamp", "error_id", "error_message")).alias("_first")
+    )
+    return failed.join(found, "audit_id", "left").select(
+        "audit_id", "started_at", F.coalesce("failed_objects", F.array().cast("array<string>")).alias("failed_objects"),
+        F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"), F.col("_first.error_message").alias("first_error"),
+    )

@@ -17,7 +17,7 @@ from ledgerline.functions.hashing import composite_hash, parse_key_list
 from ledgerline.functions.keys import ts
 from ledgerline.operators import columns, history, quality, runlog, sinks, versions
 from ledgerline.operators.incremental import as_literal, incremental_filter, watermark_of
-from ledgerline.session import scratch_path, use_utc
+from ledgerline.session import cut_lineage, scratch_path, use_utc
 from ledgerline.sources.tables import read_table
 
 KEY = list(schemas.ACCOUNT_KEY)
@@ -100,10 +100,16 @@ def watermark_missed_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.missed_by_watermark(snapshot, KEY, "snapshot_date", "row_update_stp")
 
 
-def latest_row_per_key(spark: SparkSession, root: str) -> DataFrame:
-    """The newest single row of every key across extracts."""
+def latest_row_per_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The newest single row of every key across extracts.
+
+    Newest rows of keys that have several different ones are put in quarantine under ``out``.
+    """
     (snapshot,) = _tables(spark, root, "account_snapshot")
-    return versions.latest_row_per_key(snapshot, KEY, "snapshot_date").select(*snapshot.columns)
+    out = out or scratch_path(spark, "latest_rows")
+    state = cut_lineage(versions.newest_state(snapshot, KEY, "snapshot_date"))
+    sinks.write_counted(versions.conflicting_newest(snapshot, KEY, "snapshot_date", state), f"{out}/quarantine", mode="overwrite")
+    return versions.latest_row_per_key(snapshot, KEY, "snapshot_date", state).select(*snapshot.columns)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -225,11 +231,18 @@ def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
     return runlog.approx_distinct(snapshot, "snapshot_date", "acct_id")
 
 
-def scd1_upsert(spark: SparkSession, root: str, target_day: str = "2026-05-31", batch_day: str = "2026-06-30") -> DataFrame:
-    """The distinct rows of one extract upserted with the next, type 1."""
+def scd1_upsert(
+    spark: SparkSession, root: str, target_day: str = "2026-05-31", batch_day: str = "2026-06-30", out: str | None = None
+) -> DataFrame:
+    """The distinct rows of one extract upserted with the next, type 1.
+
+    Batch rows of rejected keys are put in quarantine under ``out``.
+    """
     (snapshot,) = _tables(spark, root, "account_snapshot")
     target = extract(snapshot, target_day).dropDuplicates()
     batch = extract(snapshot, batch_day)
+    out = out or scratch_path(spark, "upsert")
+    sinks.write_counted(versions.conflicting_rows(batch, KEY), f"{out}/quarantine", mode="overwrite")
     return versions.scd1_upsert(target, batch, KEY)
 
 
@@ -320,3 +333,19 @@ def extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     (snapshot,) = _tables(spark, root, "account_snapshot")
     return versions.conflicting_rows(snapshot, KEY + ["snapshot_date"])
+
+
+def account_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where does the latest full extract disagree with what the change feed implies for that day?"""
+    snapshot, changes = _tables(spark, root, "account_snapshot", "account_changes")
+    (day,) = snapshot.agg(F.max("snapshot_date")).first()
+    values = ["acct_name", "tier", "balance", "status"]
+    earlier = changes.where(F.col("seq_ts") < F.lit(day).cast("timestamp"))
+    state = versions.current_state(earlier, KEY, ["seq_ts", "seq_no", "change_id"], values)
+    return history.compare_states(snapshot.where(F.col("snapshot_date") == F.lit(day)), state, KEY, values)
+
+
+def silver_quarantine_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which rows does the silver replay put in quarantine at every extract, and was the key live?"""
+    (snapshot,) = _tables(spark, root, "account_snapshot")
+    return history.quarantined_rows(snapshot, KEY, "snapshot_date")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.storage import exists
 from ledgerline.operators import audit
-from ledgerline.operators.sinks import write_counted
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ class AuditLog:
         return f"{self.root}/{name}"
 
     def _append(self, name: str, df: DataFrame) -> None:
-        write_counted(df.coalesce(1), self.path(name), mode="append")
+        df.coalesce(1).write.mode("append").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         schema = {

@@ -120,7 +120,8 @@ def merge_silver(spark: SparkSession, spec: dict, ctx: RunContext, lake: str) ->
     load_type = (spec.get("load_type") or "SNAPSHOT").upper()
     batch = spark.read.parquet(f"{lake}/bronze/{source}/{sinks.partition_folder(bronze_batch(spec, ctx))}")
     batch = columns.strip_for_silver(batch)
-    keys = hashing.resolve_keys(batch.columns, hashing.parse_key_list(spec.get("primary_key")))
+    named = {k.lower() for k in hashing.parse_key_list(spec.get("primary_key"))}
+    keys = [c for c in batch.columns if c.lower() in named]
     if not keys:
         raise ValueError(f"spec {spec.get('id')} names no key column to merge {target} by")
     payload = [c for c in batch.columns if c not in keys]

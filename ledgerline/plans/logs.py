@@ -146,3 +146,8 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
         counted = quality.row_counts(df, name)
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def failed_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which objects failed in every failed run, and what does the error log say?"""
+    return runlog.failed_run_report(*_tables(spark, root, "job_run_stats", "object_run_stats", "error_log"))

@@ -1,5 +1,5 @@
 -- Per run: expected active spec ids of its job, those loaded, missing and extra.
-WITH r AS (SELECT audit_id, first(CAST(trim(job_id) AS INTEGER)) AS job_id FROM job_run_stats GROUP BY 1),
+WITH r AS (SELECT audit_id, max(CAST(trim(job_id) AS INTEGER)) AS job_id FROM job_run_stats GROUP BY 1),
 e AS (SELECT DISTINCT job_id, id FROM table_mtdt WHERE active_flag AND id IS NOT NULL),
 ec AS (SELECT job_id, count(*) AS n FROM e GROUP BY 1),
 o AS (SELECT DISTINCT audit_id, mtdt_id FROM object_run_stats WHERE mtdt_id IS NOT NULL),

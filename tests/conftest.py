@@ -14,7 +14,7 @@ from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "table_mtdt", "job_mtdt", "gold_control_tbl", "object_run_stats", "job_run_stats", "error_log",
-    "landing_files", "account_snapshot", "account_changes", "orders",
+    "landing_files", "account_snapshot", "account_changes", "orders", "customer", "lineitem", "supplier", "part",
 )
 
 

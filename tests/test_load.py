@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import zipfile
 
 import pytest
 
+from ledgerline import schemas
+from ledgerline.operators.sinks import current_version
 from ledgerline.plans import load
 from ledgerline.plans.audit_log import AuditLog, RunContext
 from ledgerline.session import scratch_path
@@ -80,3 +83,49 @@ def test_specs_of_one_run_that_share_a_target_add_up(spark):
                 "transformation_code": None, "target_table": "bz_both", "primary_key": "['id']", "load_type": "SNAPSHOT"}
         assert load.load_object(spark, spec, ctx, log, f"{out}/bronze") == "SUCCESS"
     assert sorted(r.id for r in spark.read.parquet(f"{out}/bronze/bz_both").collect()) == [0, 1, 2, 10, 11]
+
+
+def test_relational_specs_name_their_schema_and_ignore_the_word_null():
+    assert load.jdbc_source({"source_schema": "crm", "source_table": "T", "transformation_code": " NULL "}) == "crm.T"
+    assert load.jdbc_source({"source_schema": None, "source_table": "T"}) == "T"
+    assert load.jdbc_source({"source_schema": "crm", "source_table": "T", "transformation_code": "SELECT 1"}) == "SELECT 1"
+
+
+def layer_spec(number, **values):
+    base = dict.fromkeys(schemas.TABLE_MTDT.fieldNames())
+    base |= {"id": number, "source_type": "file", "source_file_path": "in/", "load_type": "SNAPSHOT", "job_id": 3, "active_flag": True, "src_delimiter": "|"}
+    return tuple((base | values).values())
+
+
+def test_delimited_files_pass_all_layers_and_failures_stay_apart(spark, tmp_path):
+    # Invented files: quoted delimiters and line breaks, a key with two different rows, an archive with two members.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "site.csv").write_text('id|name\n1|"a|b"\n2|"c\nd ""e"""\n')
+    with zipfile.ZipFile(tmp_path / "in" / "rep.csv.zip", "w") as archive:
+        archive.writestr("x.csv", "id|name\r\n1|\r\n2|b\r\n")
+        archive.writestr("y.csv", "id|name\r\n2|c\r\n3|d\r\n")
+    specs = spark.createDataFrame(
+        [
+            layer_spec(1, source_table="site", source_file_type="csv", target_table="bz_site", primary_key="['id']"),
+            layer_spec(2, source_table="rep", source_file_type="csv.zip", target_table="bz_rep", primary_key="['ID']"),
+            layer_spec(3, source_table="gone", source_file_type="csv", target_table="bz_gone", primary_key="['id']"),
+            layer_spec(4, source_table="site", source_file_type="csv", target_table=" ", primary_key="['id']"),
+        ],
+        schemas.TABLE_MTDT,
+    )
+    jobs_table = spark.createDataFrame([("", 3, "j")], schemas.JOB_MTDT)
+    out = scratch_path(spark, "layers-test")
+    log = AuditLog(spark, f"{out}/logs")
+    for _ in range(2):
+        rows = load.run_layers(spark, specs, jobs_table, 3, "r1", dt.datetime(2026, 1, 1, tzinfo=UTC), log, f"{out}/lake", str(tmp_path))
+        got = {r.target_object: (r.layer, r.records_read, r.records_written, r.status) for r in rows.collect()}
+        assert got == {
+            "bz_site": ("bronze", 2, 2, "SUCCESS"), "sv_site": ("silver", 2, 2, "SUCCESS"), "gd_site": ("gold", 2, 2, "SUCCESS"),
+            # Key 2 conflicts, so silver holds fewer live rows than were read.
+            "bz_rep": ("bronze", 4, 4, "SUCCESS"), "sv_rep": ("silver", 4, 2, "FAILED"), "gd_rep": ("gold", 2, 2, "SUCCESS"),
+            "bz_gone": ("bronze", None, 0, "failed"),
+        }
+    gold = lambda name: sorted(tuple(r) for r in spark.read.parquet(current_version(f"{out}/lake/gold/{name}")).collect())
+    assert gold("gd_site") == [("1", "a|b"), ("2", 'c\nd "e"')]
+    assert sorted(r.name for r in spark.read.parquet(f"{out}/lake/quarantine/sv_rep").collect()) == ["b", "c"]
+    assert spark.read.parquet(f"{out}/logs/error_log").where("error_message LIKE 'spec 4 is invalid%no_target'").count() == 2
