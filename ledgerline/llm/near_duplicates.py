@@ -40,6 +40,8 @@ NEIGHBOURS = 32
 # average; they differ in more than LOOSE with a chance below one in a million.
 LOOSE = 39
 STRICT = 20
+# Pairs of two groups that are confirmed for each stretch of an order: those with the most similar sketches.
+CLOSEST = 8
 # Most rows of one order that a task holds at a time.
 HELD_ROWS = 500_000
 
@@ -181,8 +183,14 @@ def _one_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(order.node[possible]), pa.array(found, mask=found == none)], ["node", "partner"])
 
 
-def _between_groups(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
-    """Possible pairs from different groups: all of them, or the closest pair of every two groups."""
+def _between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``CLOSEST`` possible pairs of every two groups; two texts without a group are one such pair."""
+
+    def closest(found: list[np.ndarray]) -> np.ndarray:
+        table = np.unique(np.concatenate(found), axis=0)
+        opens = np.append(True, (table[1:, :2] != table[:-1, :2]).any(1))[: len(table)]
+        return table[np.arange(len(table)) - np.nonzero(opens)[0][np.cumsum(opens) - 1] < CLOSEST]
+
     for order in _orders(batches):
         found = [np.zeros((0, 5), np.int64)]
         for pairs in (order.neighbours(), order.strangers()):
@@ -192,11 +200,10 @@ def _between_groups(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[
                 swap = order.group[a] > order.group[b]
                 a, b = np.where(swap, b, a), np.where(swap, a, b)
                 found.append(np.stack([order.group[a], order.group[b], bits, order.node[a], order.node[b]], axis=1))
-        table = np.concatenate(found)
-        table = table[np.lexsort(table.T[::-1])]
-        same = (table[1:, [0, 1, 3, 4]] == table[:-1, [0, 1, 3, 4]]) if every else (table[1:, :2] == table[:-1, :2])
-        table = table[np.append(True, ~same.all(1))[: len(table)]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in table.T], ["g", "h", "bits", "a", "b"])
+                if sum(map(len, found)) > HELD_ROWS:
+                    found = [closest(found)]
+        table = closest(found)
+        yield pa.RecordBatch.from_arrays([pa.array(table[:, 3]), pa.array(table[:, 4])], ["a", "b"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +242,9 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     ``component_id``, the smallest id reachable by links, itself included, and ``kept``,
     true for the row whose own id that is. No pair below the limit is linked. A pair at or
     above it is missed only if no tree brings the two near each other, which a pair exactly
-    at the limit escapes in all but a few of 100,000 cases among ordinary texts.
+    at the limit does in a few of 100,000 cases among ordinary texts. Between two large
+    groups only the most similar pairs are tried, so a single link at the limit among
+    thousands of pairs just below it can be missed too.
 
     Texts with fewer than four words are one shingle; NULL and empty texts have none and
     link with nothing. Rows repeating id and text get the same result each. A NULL id never
@@ -255,15 +264,9 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     links = confirmed(stored(pairs.distinct(), "likely-pairs"), entries, rows)
 
     open_entries = stored(entries.drop("key").join(near.select("node"), "node"), "open-sets")
-    for every in (False, True):
-        groups = components(links)
-        grouped = open_entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-        pairs = forest(stored(grouped, "grouped-sets")).mapInArrow(
-            lambda batches, every=every: _between_groups(batches, every), "g bigint, h bigint, bits bigint, a bigint, b bigint"
-        )
-        if not every:
-            pairs = pairs.groupBy("g", "h").agg(F.min(F.struct("bits", "a", "b")).alias("p")).select("p.a", "p.b")
-        links = links.union(confirmed(stored(pairs.select("a", "b").distinct(), "possible-pairs"), entries, rows))
+    grouped = open_entries.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    pairs = forest(stored(grouped, "grouped-sets")).mapInArrow(_between_groups, "a bigint, b bigint")
+    links = links.union(confirmed(stored(pairs.distinct(), "possible-pairs"), entries, rows))
 
     named = sets.select("key", "size", "node").join(components(links), "node", "left")
     named = named.select("key", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("group"))
