@@ -12,8 +12,9 @@ from ledgerline.llm import texts
 
 ship_by_value(__name__)
 
-# Words a worker process remembers before it starts afresh.
+# Words and ids a worker process remembers before it starts afresh: at most about 50 MB.
 REMEMBERED = 1_500_000
+REMEMBERED_IDS = 5_000_000
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -46,12 +47,18 @@ def letter_run_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     letter = np.zeros(256, bool)
     letter[0x41:0x5B] = letter[0x61:0x7B] = True
-    ends = np.nonzero(letter[data[:-1]] & ~letter[data[1:]] & (data[1:] < 0x80) & (data[1:] != 0x7C))[0] + 1
-    return np.union1d(word_starts(data, offsets), ends)
+    start = np.zeros(data.size, bool)
+    start[1:] = letter[data[:-1]] & ~letter[data[1:]] & (data[1:] < 0x80) & (data[1:] != 0x7C)
+    start[word_starts(data, offsets)] = True
+    return np.nonzero(start)[0]
 
 
 class PieceEncoder:
-    """Turns runs of texts into ids through ``encode``, which maps words to their ids."""
+    """Turns runs of texts into ids through ``encode``, which maps words to their ids.
+
+    Words seen before are looked up in sorted arrays: 20 bytes a word and 4 an id. Beyond
+    ``remembered`` words or ``REMEMBERED_IDS`` ids the encoder starts afresh.
+    """
 
     def __init__(
         self,
@@ -65,32 +72,48 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids = array("I")
-        self.ends = array("q", [0])
+        self.known = np.zeros(0, np.uint64)
+        self.begin = np.zeros(0, np.int64)
+        self.size = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def knows(self, hashes: np.ndarray) -> np.ndarray:
+        if self.known.size == 0:
+            return np.zeros(hashes.size, bool)
+        return self.known[np.minimum(np.searchsorted(self.known, hashes), self.known.size - 1)] == hashes
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words, given with their sorted hashes."""
+        ids, sizes = array("I"), array("i")
+        for word in self.encode(words):
+            ids.extend(word)
+            sizes.append(len(word))
+        size = np.array(sizes, np.int32)
+        begin = self.ids.size + np.cumsum(size, dtype=np.int64) - size
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begin = np.insert(self.begin, at, begin)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, counts)``: all ids in text order, and how many each text has."""
-        if len(self.place) > self.remembered:
+        if self.known.size > self.remembered or self.ids.size > REMEMBERED_IDS:
             self.forget()
         start = self.starts(data, offsets)
+        if start.size == 0:
+            return np.zeros(0, np.uint32), np.zeros(offsets.size - 1, np.int64)
         end = np.append(start[1:], data.size)
         hashes, example, word = np.unique(
             texts.range_hash(texts.prefix_sums(data), start, end), return_index=True, return_inverse=True
         )
-        names = hashes.tolist()
-        place = [self.place.get(h, -1) for h in names]
-        new = [i for i, p in enumerate(place) if p < 0]
-        raw = data.tobytes()
-        spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
-        for i, ids in zip(new, self.encode([raw[a:b].decode() for a, b in spans])):
-            place[i] = self.place[names[i]] = len(self.ends) - 1
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
-        ends = np.array(self.ends, np.int64)
-        which = np.array(place, np.int64)[word]
-        begin, size = ends[which], ends[which + 1] - ends[which]
-        total = np.concatenate([[0], np.cumsum(size)])
+        new = np.nonzero(~self.knows(hashes))[0]
+        if new.size:
+            raw = data.tobytes()
+            spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
+            self.learn(hashes[new], [raw[a:b].decode() for a, b in spans])
+        place = np.searchsorted(self.known, hashes)[word]
+        begin, size = self.begin[place], self.size[place]
+        total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
         source = np.arange(total[-1]) + np.repeat(begin - total[:-1], size)
-        counts = np.diff(total[np.searchsorted(start, offsets)])
-        return np.array(self.ids, np.uint32)[source], counts
+        return self.ids[source], np.diff(total[np.searchsorted(start, offsets)])
