@@ -8,7 +8,10 @@ be similar enough; those pairs are then verified on the full sets.
 One tree over everything would prune little, as texts of equal length have nearly equal
 counts. Trees are therefore built per cell: with shingles in one fixed order, rare ones
 first, two similar sets share one among their first few, so each text enters the cells of
-those only and no similar pair is missed.
+those only and no similar pair is missed. How rare a shingle is comes from a table of
+hashed counts over all texts. Its size is fixed; shingles that share a count only make the
+order less sharp. Texts that share a long passage, but are not similar, then mostly meet in
+no cell, as their own shingles come first.
 
 Groups of near copies would repeat the same pairs in cell after cell. They are joined up
 front: texts with the same smallest shingle, in any of a few orders, are compared with one
@@ -38,9 +41,9 @@ GROUPS = 64
 # Orders of all shingles whose smallest one brings near copies together.
 ORDERS = 6
 LEAF = 16
-# A shingle in this share of a slice's texts is common. As texts have a bounded mean
-# number of shingles, at most that number divided by the share can be common.
-COMMON_SHARE = 0.005
+# Hashed counts of shingles over all texts, summed and sent in parts.
+COUNTS = 1 << 20
+COUNT_PARTS = 16
 
 
 def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def _bounds(owner: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: set size, set hash, smallest shingles, group counts; per slice: its common shingles."""
+    """Per text: set size, set hash, smallest shingles and group counts."""
     for batch in texts.slices(batches, "text"):
         rows = batch.num_rows
         hashes, owner = shingle_sets(batch)
@@ -78,15 +81,47 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lowest[size > 0, i] = np.minimum.reduceat(shuffled, ends[:-1][size > 0]).view(np.int64)
         counts = np.bincount(owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=rows * GROUPS)
         points = _rows_of(counts.reshape(rows, GROUPS), pa.int32())
-        shingle, seen = np.unique(hashes, return_counts=True)
-        common = shingle[seen >= max(COMMON_SHARE * rows, 4)].view(np.int64)
-        lists = pa.ListArray.from_arrays(pa.array([0] + [common.size] * rows, pa.int32()), pa.array(common))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), pa.array(size, pa.int64()), pa.array(node), _rows_of(lowest, pa.int64()), points, lists],
-            ["key", "size", "node", "lowest", "point", "common"],
+            [batch.column("key"), pa.array(size, pa.int64()), pa.array(node), _rows_of(lowest, pa.int64()), points],
+            ["key", "size", "node", "lowest", "point"],
         )
 
 
+def _count_rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    held = [c.astype(np.int64).tobytes() for c in counts.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(held, pa.binary())], ["part", "counts"])
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the shingles of each hash value occur in this task's texts."""
+    counts = np.zeros(COUNTS, np.int64)
+    for batch in texts.slices(batches, "text"):
+        words = texts.words(*texts.utf8(batch.column("text")), texts.spaced_word_bytes())
+        hashes, _ = texts.shingles(*words, WORDS)
+        counts += np.bincount((hashes % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS)
+    if counts.any():
+        yield _count_rows(dict(enumerate(counts.reshape(COUNT_PARTS, -1))))
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per part, whatever number of tasks sent counts for it."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+            total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+    if total:
+        yield _count_rows(total)
+
+
+def shingle_counts(rows: DataFrame) -> np.ndarray:
+    """``COUNTS`` hashed counts of all shingles in the column ``text``."""
+    parts = rows.select("text").mapInArrow(_count_shingles, "part int, counts binary").repartition(COUNT_PARTS, "part")
+    counts = np.zeros((COUNT_PARTS, COUNTS // COUNT_PARTS), np.int64)
+    for part, held in parts.mapInArrow(_add_counts, "part int, counts binary").collect():
+        counts[part] = np.frombuffer(held, np.int64)
+    return counts.ravel()
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -155,12 +190,20 @@ class CountTree:
         return self.order[at]
 
 
-def _cell_pairs(nodes: np.ndarray, labels: np.ndarray, sizes: np.ndarray, points: np.ndarray) -> set[tuple[int, int]]:
+def _cell_pairs(
+    nodes: np.ndarray, labels: np.ndarray, sizes: np.ndarray, left: np.ndarray, points: np.ndarray
+) -> set[tuple[int, int]]:
+    """Pairs of a cell that can be similar, judged by group counts and by what is ``left``.
+
+    Of two sets whose first common shingle is this cell's, all common ones lie from here on.
+    A pair that meets in earlier cells too was judged there, so none is lost.
+    """
     tree = CountTree(points, sizes)
     found = set()
     for i in range(len(nodes)):
         near = tree.partners(points[i], int(sizes[i]))
         near = near[(labels[near] != labels[i]) & (nodes[near] > nodes[i])]
+        near = near[np.minimum(left[near], left[i]) >= enough(sizes[i], sizes[near])]
         found.update((int(nodes[i]), int(n)) for n in nodes[near])
     return found
 
@@ -168,12 +211,12 @@ def _cell_pairs(nodes: np.ndarray, labels: np.ndarray, sizes: np.ndarray, points
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of every cell; rows arrive sorted by cell, and a cell may span batches."""
     def pairs(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        cell, node, label, size, point = (np.concatenate(c) for c in zip(*parts))
+        cell, node, label, size, left, point = (np.concatenate(c) for c in zip(*parts))
         starts = np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0].tolist() + [cell.size]
         found: set[tuple[int, int]] = set()
         for a, b in zip(starts[:-1], starts[1:]):
             if b - a > 1:
-                found |= _cell_pairs(node[a:b], label[a:b], size[a:b], point[a:b])
+                found |= _cell_pairs(node[a:b], label[a:b], size[a:b], left[a:b], point[a:b])
         table = np.array(sorted(found), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
 
@@ -181,7 +224,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        columns = [np.asarray(batch.column(c)) for c in ("cell", "node", "label", "size")]
+        columns = [np.asarray(batch.column(c)) for c in ("cell", "node", "label", "size", "left")]
         columns.append(np.asarray(batch.column("point").flatten()).reshape(-1, GROUPS))
         cut = int(np.searchsorted(columns[0], columns[0][-1]))
         if cut or (held and held[-1][0][-1] != columns[0][0]):
@@ -205,7 +248,7 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     key = rows.schema["key"].dataType.simpleString()
-    described = f"key {key}, size bigint, node bigint, lowest array<bigint>, point array<int>, common array<bigint>"
+    described = f"key {key}, size bigint, node bigint, lowest array<bigint>, point array<int>"
     sets = _stored(rows.mapInArrow(_describe, described), "shingle-sets")
 
     # One entry per distinct set, and the document its text is read from.
@@ -225,11 +268,10 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
     labels = components(copies)
 
     # All other pairs, through the cells of each set's first shingles.
-    common = np.sort(np.array([r[0] for r in sets.select(F.explode("common")).distinct().collect()], np.int64).view(np.uint64))
-    shared = spark.sparkContext.broadcast(common)
+    shared = spark.sparkContext.broadcast(shingle_counts(rows))
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        counts = shared.value
         for batch in texts.slices(batches, "text"):
             hashes, owner = shingle_sets(batch)
             node = _set_hashes(hashes, _bounds(owner, batch.num_rows))
@@ -238,23 +280,25 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
             single = np.zeros(batch.num_rows, bool)
             single[first] = True
             hashes, owner = hashes[single[owner]], owner[single[owner]]
-            if common.size:
-                place = np.minimum(np.searchsorted(common, hashes), common.size - 1)
-                order = np.lexsort((hashes, common[place] == hashes, owner))
-                hashes, owner = hashes[order], owner[order]
+            order = np.lexsort((hashes, counts[(hashes % np.uint64(COUNTS)).astype(np.int64)], owner))
+            hashes, owner = hashes[order], owner[order]
             ends = _bounds(owner, batch.num_rows)
             size = np.diff(ends)
             taken = size - -(-PERCENT * size // 100) + 1
-            kept = np.arange(hashes.size) - ends[owner] < taken[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]])], ["cell", "node"])
-
-    cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint"), "cells")
+            place = np.arange(hashes.size) - ends[owner]
+            kept = place < taken[owner]
+            left = (size[owner] - place)[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]]), pa.array(left)], ["cell", "node", "left"]
+            )
+
+    cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint, left bigint"), "cells")
     busy = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("cell")
     known = entries.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label"), "size", "point")
     known = _stored(known, "labelled-sets")
     placed = _stored(cells.join(busy, "cell").distinct().join(known.select("node", "label"), "node"), "busy-cells")
     mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
-    members = placed.join(mixed, "cell").join(known.select("node", "size", "point"), "node").select("cell", "node", "label", "size", "point")
+    members = placed.join(mixed, "cell").join(known.select("node", "size", "point"), "node").select("cell", "node", "label", "size", "left", "point")
     candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint").distinct()
     links = _stored(copies.union(verified(_stored(candidates, "candidates"), entries, rows)), "links")
 
