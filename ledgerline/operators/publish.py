@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.keys import KEY, ts, with_key
+from ledgerline.operators import sinks
 from ledgerline.operators.columns import current_rows, strip_for_gold
+from ledgerline.operators.incremental import as_literal
 
 
 def control_row(control: DataFrame, name: str) -> tuple[dt.datetime | None, bool]:
@@ -62,3 +64,21 @@ def advance_control(control: DataFrame, name: str, at: Column | str) -> DataFram
         F.when(hit, when).otherwise(F.col("load_date")).alias("load_date"),
         F.when(hit, F.lit(False)).otherwise(F.col("is_history")).alias("is_history"),
     )
+
+
+def publish_changes(silver: DataFrame, control: DataFrame, name: str, keys: Sequence[str], at: str, out: str) -> DataFrame:
+    """Publish the silver changes since the last load of gold table ``name``; returns the rows published.
+
+    The table is kept in versions under ``out/name`` and the control table under
+    ``out/gold_control_tbl``. Published keys are replaced and keys deleted in silver are
+    removed; only then does the control row move to ``at``, so a stopped publish can be repeated.
+    """
+    load_date, is_history = control_row(control, name)
+    # Timestamps are collected in the local zone of the Python process.
+    since = None if is_history or load_date is None else as_literal(load_date.astimezone(dt.timezone.utc))
+    published = rows_to_publish(silver, since, is_history)
+    stored = None if is_history else sinks.current_version(f"{out}/{name}")
+    gold = silver.sparkSession.read.parquet(stored) if stored else None
+    sinks.write_version(apply_publish(gold, published, keys_deleted_since(silver, keys, since), keys), f"{out}/{name}")
+    sinks.write_version(advance_control(control, name, at), f"{out}/gold_control_tbl")
+    return published

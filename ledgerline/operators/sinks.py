@@ -93,6 +93,12 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def rows_per_run(spark: SparkSession, path: str, schema, run_column: str = "bz_run_id") -> DataFrame:
+    """``rows_written`` of every run in a run-partitioned target, without reading its data columns."""
+    stored = read_appended(spark, path, schema)
+    return stored.groupBy(run_column).agg(F.count(F.lit(1)).alias("rows_written"))
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, table: str, root: str) -> int:
     """Replace catalog table ``table`` with a full extract; readers never see half of it.
 

@@ -302,15 +302,23 @@ def count_written(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def write_append(spark: SparkSession, root: str, out: str | None = None, repeat_month: str = "2026-05") -> DataFrame:
-    """The change feed appended in daily batches, one month's batches appended twice."""
+    """The change feed appended in daily batches, one month's batches appended twice.
+
+    ``out`` holds the target and, under ``written``, the rows written per batch by each append.
+    """
     (changes,) = _tables(spark, root, "account_changes")
     out = out or scratch_path(spark, "write_append")
     batches = changes.withColumn("bz_run_id", F.concat(F.lit("b"), F.date_format("ingest_ts", "yyyyMMdd")))
-    sinks.write_append(batches, out, many_runs=True)
+    target, schema = f"{out}/target", batches.schema
+    sinks.write_append(batches, target, many_runs=True)
+    counts = sinks.rows_per_run(spark, target, schema).withColumn("append", F.lit(1))
+    sinks.write_counted(counts, f"{out}/written")
     again = batches.where(F.date_format("ingest_ts", "yyyy-MM") == repeat_month)
-    sinks.write_append(again, out, many_runs=True)
-    schema = batches.schema
-    return sinks.read_appended(spark, out, schema).select(*batches.columns)
+    sinks.write_append(again, target, many_runs=True)
+    repeated = F.col("bz_run_id").startswith("b" + repeat_month.replace("-", ""))
+    counts = sinks.rows_per_run(spark, target, schema).where(repeated).withColumn("append", F.lit(2))
+    sinks.write_counted(counts, f"{out}/written")
+    return sinks.read_appended(spark, target, schema).select(*batches.columns)
 
 
 def write_snapshot(

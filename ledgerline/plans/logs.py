@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.keys import ts
-from ledgerline.operators import audit, quality, runlog
+from ledgerline.operators import audit, quality, runlog, sinks
 from ledgerline.operators.columns import conform_to_schema as conform
-from ledgerline.session import use_utc
+from ledgerline.session import scratch_path, use_utc
 from ledgerline.sources.tables import read_table
 
 
@@ -28,10 +28,15 @@ def reconcile_bronze(spark: SparkSession, root: str) -> DataFrame:
     return audit.reconcile_bronze(log)
 
 
-def object_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Object-log rows decided from each logged load outcome taken as a call."""
+def object_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Object-log rows decided from each logged load outcome taken as a call.
+
+    The rows are appended to the object log under ``out`` in one write; returns that log.
+    """
     (log,) = _tables(spark, root, "object_run_stats")
-    return audit.object_audit(log)
+    path = f"{out or scratch_path(spark, 'object_audit')}/object_run_stats"
+    sinks.write_counted(audit.object_audit(log), path)
+    return spark.read.schema(schemas.OBJECT_RUN_STATS).parquet(path)
 
 
 def job_audit_start(spark: SparkSession, root: str) -> DataFrame:

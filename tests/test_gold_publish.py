@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import publish, sinks
 from ledgerline.plans import jobs
 from ledgerline.session import scratch_path
 
@@ -29,3 +30,22 @@ def test_second_publish_updates_the_existing_table(spark, sf01):
         assert second.count() == first.count() - 1
         assert second.where(key == gone).count() == 0
         assert [r.acct_name for r in second.where(key == changed).collect()] == ["renamed"]
+
+
+def test_changes_since_the_last_load_reach_table_and_control_row(spark):
+    schema = "k bigint, v string, sv_update_stp timestamp, sv_delt_flg string, sv_curr_vrsn_flg string"
+    day = "timestamp'2026-06-{} 00:00:00'".format
+    out = scratch_path(spark, "publish_changes")
+    sinks.write_version(spark.createDataFrame([(1, "old"), (2, "old"), (3, "kept"), (None, "old")], "k bigint, v string"), f"{out}/GD_T")
+    silver = spark.sql(f"""
+        SELECT * FROM VALUES (1L, 'new', {day(10)}, 'N', 'Y'), (1L, 'old', {day(10)}, 'N', 'N'), (2L, 'old', {day(10)}, 'Y', 'Y'),
+        (3L, 'early', {day('01')}, 'N', 'Y'), (NULL, 'new', {day('05')}, 'N', 'Y') AS t(k, v, sv_update_stp, sv_delt_flg, sv_curr_vrsn_flg)
+    """).to(spark.createDataFrame([], schema).schema)
+    control = spark.sql(f"SELECT 'GD_T' AS table_name, {day('05')} AS load_date, false AS is_history")
+    for _ in range(2):
+        published = publish.publish_changes(silver, control, "GD_T", ["k"], "2026-07-01 00:00:00", out)
+        assert {tuple(r) for r in published.collect()} == {(1, "new"), (None, "new")}
+        gold = spark.read.parquet(sinks.current_version(f"{out}/GD_T"))
+        assert sorted(map(tuple, gold.collect()), key=str) == [(1, "new"), (3, "kept"), (None, "new")]
+        (row,) = spark.read.parquet(sinks.current_version(f"{out}/gold_control_tbl")).selectExpr("string(load_date)", "is_history").collect()
+        assert tuple(row) == ("2026-07-01 00:00:00", False)

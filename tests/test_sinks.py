@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sinks
+from ledgerline.plans import accounts
 from ledgerline.session import scratch_path
 
 
@@ -101,3 +102,12 @@ def test_repeating_a_run_without_rows_empties_it(spark):
     assert [tuple(r) for r in sinks.read_appended(spark, path, rows.schema).collect()] == [(3, "r2")]
     assert sinks.write_append(rows, path, batch={"bz_run_id": "r:1"}) == 2
     assert sinks.read_appended(spark, path, rows.schema).count() == 3
+
+
+def test_batches_of_the_change_feed_are_counted_per_append(spark, sf01):
+    out = scratch_path(spark, "feed_batches")
+    stored = accounts.write_append(spark, sf01, out)
+    counts = {(r["append"], r.bz_run_id): r.rows_written for r in spark.read.parquet(f"{out}/written").collect()}
+    want = {r.bz_run_id: r["count"] for r in stored.groupBy("bz_run_id").count().collect()}
+    assert {run: n for (append, run), n in counts.items() if append == 1} == want
+    assert {run: n for (append, run), n in counts.items() if append == 2} == {r: n for r, n in want.items() if r.startswith("b202605")}
