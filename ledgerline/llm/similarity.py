@@ -44,6 +44,8 @@ LEAF = 16
 # Hashed counts of shingles over all texts, summed and sent in parts.
 COUNTS = 1 << 20
 COUNT_PARTS = 16
+# Text bytes hashed at a time; the working arrays then stay in the processor's cache.
+SLICE_BYTES = 500_000
 
 
 def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def _bounds(owner: np.ndarray, rows: int) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: set size, set hash, smallest shingles and group counts."""
-    for batch in texts.slices(batches, "text"):
+    for batch in texts.slices(batches, "text", SLICE_BYTES):
         rows = batch.num_rows
         hashes, owner = shingle_sets(batch)
         ends = _bounds(owner, rows)
@@ -95,7 +97,7 @@ def _count_rows(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the shingles of each hash value occur in this task's texts."""
     counts = np.zeros(COUNTS, np.int64)
-    for batch in texts.slices(batches, "text"):
+    for batch in texts.slices(batches, "text", SLICE_BYTES):
         words = texts.words(*texts.utf8(batch.column("text")), texts.spaced_word_bytes())
         hashes, _ = texts.shingles(*words, WORDS)
         counts += np.bincount((hashes % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS)
@@ -122,6 +124,11 @@ def shingle_counts(rows: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
+def rarity(counts: np.ndarray) -> np.ndarray:
+    """Counts on a scale of 16 bits that keeps their order; near equal large counts share a value."""
+    return (1000 * np.log2(counts + 1.0)).astype(np.uint16)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -133,7 +140,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in texts.slices(batches, "text"):
+    for batch in texts.slices(batches, "text", SLICE_BYTES):
         hashes, owner = shingle_sets(batch)
         ends = _bounds(owner, batch.num_rows)
         sets = pa.array([hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
@@ -190,34 +197,55 @@ class CountTree:
         return self.order[at]
 
 
-def _cell_pairs(
-    nodes: np.ndarray, labels: np.ndarray, sizes: np.ndarray, left: np.ndarray, points: np.ndarray
-) -> set[tuple[int, int]]:
-    """Pairs of a cell that can be similar, judged by group counts and by what is ``left``.
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _possible(x: np.ndarray, y: np.ndarray, cells: Cells) -> np.ndarray:
+    """Node pairs among the entries ``x`` and ``y`` that can be similar, as rows (smaller, larger).
+
+    Judged by group counts and by what is left of each set. Of two sets whose first common
+    shingle is this cell's, all common ones lie from here on. A pair that meets in earlier
+    cells too was judged there, so none is lost.
+    """
+    node, label, size, left, point = cells
+    for allowed in (
+        lambda: label[x] != label[y],
+        lambda: np.minimum(left[x], left[y]) >= enough(size[x], size[y]),
+        lambda: np.minimum(point[x], point[y]).sum(1) >= enough(size[x], size[y]),
+    ):
+        keep = allowed()
+        x, y = x[keep], y[keep]
+    return np.sort(np.stack([node[x], node[y]], 1), 1)
+
+
+def _cell_pairs(starts: np.ndarray, cells: Cells) -> np.ndarray:
+    """Pairs that can be similar in the cells between ``starts``.
 
-    Of two sets whose first common shingle is this cell's, all common ones lie from here on.
-    A pair that meets in earlier cells too was judged there, so none is lost.
+    Cells that fit one leaf need no tree; all those of one length are compared at once.
     """
-    tree = CountTree(points, sizes)
-    found = set()
-    for i in range(len(nodes)):
-        near = tree.partners(points[i], int(sizes[i]))
-        near = near[(labels[near] != labels[i]) & (nodes[near] > nodes[i])]
-        near = near[np.minimum(left[near], left[i]) >= enough(sizes[i], sizes[near])]
-        found.update((int(nodes[i]), int(n)) for n in nodes[near])
-    return found
+    length = np.diff(starts)
+    found = [np.zeros((0, 2), np.int64)]
+    for n in np.unique(length[(length > 1) & (length <= LEAF)]).tolist():
+        x, y = np.triu_indices(n, 1)
+        first = starts[:-1][length == n][:, None]
+        found.append(_possible((first + x).ravel(), (first + y).ravel(), cells))
+    for i in np.nonzero(length > LEAF)[0].tolist():
+        a, b = int(starts[i]), int(starts[i + 1])
+        size, point = cells[2][a:b], cells[4][a:b]
+        tree = CountTree(point, size)
+        for j in range(b - a):
+            near = tree.partners(point[j], int(size[j]))
+            near = near[near > j]
+            found.append(_possible(np.full(near.size, a + j), a + near, cells))
+    return np.concatenate(found)
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of every cell; rows arrive sorted by cell, and a cell may span batches."""
     def pairs(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        cell, node, label, size, left, point = (np.concatenate(c) for c in zip(*parts))
-        starts = np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0].tolist() + [cell.size]
-        found: set[tuple[int, int]] = set()
-        for a, b in zip(starts[:-1], starts[1:]):
-            if b - a > 1:
-                found |= _cell_pairs(node[a:b], label[a:b], size[a:b], left[a:b], point[a:b])
-        table = np.array(sorted(found), np.int64).reshape(-1, 2)
+        cell, *cells = (np.concatenate(c) for c in zip(*parts))
+        starts = np.append(np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0], cell.size)
+        table = _cell_pairs(starts, tuple(cells))
         return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
 
     held: list[tuple[np.ndarray, ...]] = []
@@ -236,15 +264,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(held)
 
 
-def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups of texts connected by links of at least ``PERCENT`` percent similarity.
-
-    Returns one row per input row: the id, ``n_shingles`` (size of its set) and
-    ``component_id``, the smallest id reachable by links, itself included. Texts with
-    fewer than five words are one shingle; NULL and empty texts have none and link with
-    nothing. Rows repeating id and text get the same result each. A NULL id never names a
-    component unless all its members have none.
-    """
+def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Key, set size and group of every row; texts without words are in no group (NULL)."""
     spark = docs.sparkSession
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     key = rows.schema["key"].dataType.simpleString()
@@ -268,11 +289,11 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
     labels = components(copies)
 
     # All other pairs, through the cells of each set's first shingles.
-    shared = spark.sparkContext.broadcast(shingle_counts(rows))
+    shared = spark.sparkContext.broadcast(rarity(shingle_counts(rows)))
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        for batch in texts.slices(batches, "text"):
+        rare = shared.value
+        for batch in texts.slices(batches, "text", SLICE_BYTES):
             hashes, owner = shingle_sets(batch)
             node = _set_hashes(hashes, _bounds(owner, batch.num_rows))
             _, first = np.unique(node, return_index=True)
@@ -280,14 +301,14 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
             single = np.zeros(batch.num_rows, bool)
             single[first] = True
             hashes, owner = hashes[single[owner]], owner[single[owner]]
-            order = np.lexsort((hashes, counts[(hashes % np.uint64(COUNTS)).astype(np.int64)], owner))
-            hashes, owner = hashes[order], owner[order]
             ends = _bounds(owner, batch.num_rows)
             size = np.diff(ends)
             taken = size - -(-PERCENT * size // 100) + 1
-            place = np.arange(hashes.size) - ends[owner]
-            kept = place < taken[owner]
-            left = (size[owner] - place)[kept]
+            # Hashes of a text are in order, so a stable sort leaves equally rare ones in it.
+            rank = rare[(hashes % np.uint64(COUNTS)).astype(np.int64)]
+            spans = [(a, b, n) for a, b, n in zip(ends[:-1].tolist(), ends[1:].tolist(), taken.tolist()) if b > a]
+            kept = np.concatenate([np.zeros(0, np.int64), *(a + np.argsort(rank[a:b], kind="stable")[:n] for a, b, n in spans)])
+            left = np.concatenate([np.zeros(0, np.int64), *(b - a - np.arange(n) for a, b, n in spans)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]]), pa.array(left)], ["cell", "node", "left"]
             )
@@ -304,7 +325,19 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
 
     named = sets.select("key", "size", "node").join(components(links), "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))
-    named = named.select("key", "size", group.alias("group"))
+    return named.select("key", "size", group.alias("group"))
+
+
+def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Groups of texts connected by links of at least ``PERCENT`` percent similarity.
+
+    Returns one row per input row: the id, ``n_shingles`` (size of its set) and
+    ``component_id``, the smallest id reachable by links, itself included. Texts with
+    fewer than five words are one shingle; NULL and empty texts have none and link with
+    nothing. Rows repeating id and text get the same result each. A NULL id never names a
+    component unless all its members have none.
+    """
+    named = _grouped(docs, id_column, text)
     smallest = named.where("size > 0").groupBy("group").agg(F.min("key.id").alias("least"))
     return named.join(smallest, "group", "left").select(
         F.col("key.id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("least", "key.id").alias("component_id")
@@ -314,14 +347,19 @@ def similar_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of similar texts: the one with the smallest id.
 
-    Rows that repeat id and text stay once.
+    A NULL id comes after all others; among texts sharing the smallest id one is chosen by
+    digest. Texts without words are in no group and stay. Rows that repeat id and text stay
+    once.
     """
-    groups = similar_groups(docs.select("doc_id", "text")).where("doc_id = component_id or component_id is null")
-    kept = _stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept-documents")
-
-    def those(ids: DataFrame) -> DataFrame:
-        ids = texts.broadcast_if_small(ids, F.lit(24))
-        return docs.join(ids, docs.doc_id.eqNullSafe(ids.doc_id), "left_semi")
+    rows = _grouped(docs, "doc_id", "text").groupBy("key", "group").agg(F.count("*").alias("n"))
+    rows = rows.select("group", F.struct(F.col("key.id").isNull().alias("unnamed"), "key", "n").alias("row"))
+    grouped = rows.where("group is not null").groupBy("group").agg(F.min("row").alias("row"))
+    kept = _stored(grouped.select("row.*").union(rows.where("group is null").select("row.*")), "kept-documents")
+    key = ordering.document_key("doc_id", "text")
+
+    def those(keys: DataFrame) -> DataFrame:
+        keys = texts.broadcast_if_small(keys.select("key"), F.lit(32))
+        return docs.join(keys, keys.key.eqNullSafe(key), "left_semi")
 
     return those(kept.where("n = 1")).union(those(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))
 

@@ -224,9 +224,11 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np
 
 
 def distinct_per_owner(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct ``(owner, hash)`` pairs as ``(hashes, owner)``."""
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    """Each owner's distinct hashes in rising order, as ``(hashes, owner)``; owners must be in order."""
+    hashes = hashes.copy()
+    borders = np.append(np.nonzero(np.append(True, owner[1:] != owner[:-1]))[0], owner.size).tolist() if owner.size else []
+    for a, b in zip(borders[:-1], borders[1:]):
+        hashes[a:b].sort()
     fresh = np.ones(hashes.size, bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[fresh], owner[fresh]

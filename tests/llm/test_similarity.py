@@ -87,6 +87,35 @@ def test_empty_table(spark):
     assert result(spark, []) == []
 
 
+def test_one_text_of_each_group_stays(spark):
+    base = [f"w{i}" for i in range(40)]
+    copy, other = " ".join(base), " ".join(base[:-1] + ["x"])
+    docs = [(7, copy), (7, other), (7, copy), (None, copy), (None, "alone here"), (None, "Alone  here"), (8, ""), (9, None), (9, None), (3, "on its own")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("doc_id", "text", "doc_id as key", "1 as n")
+    kept = [(r.doc_id, r.text) for r in similarity.one_per_group(frame).collect()]
+    assert len([t for i, t in kept if i == 7 and t in (copy, other)]) == 1
+    assert len([t for i, t in kept if i is None]) == 1
+    assert sorted((i, t or "") for i, t in kept if i not in (7, None)) == [(3, "on its own"), (8, ""), (9, "")]
+
+
+def test_large_and_small_cells_find_the_same_pairs():
+    rng = np.random.default_rng(4)
+    size, label = 150, np.arange(150) % 40
+    points = rng.integers(3, 6, (size, similarity.GROUPS))
+    sizes = points.sum(1)
+    cells = (rng.permutation(size).astype(np.int64), label, sizes, sizes - rng.integers(0, 30, size), points)
+    starts = np.array([0, 2, 4, 5, 8, 24, 100, 150])
+    wanted = set()
+    for a, b in zip(starts[:-1], starts[1:]):
+        for i in range(a, b):
+            for j in range(i + 1, b):
+                least = similarity.enough(sizes[i], sizes[j])
+                if label[i] != label[j] and min(cells[3][i], cells[3][j]) >= least <= np.minimum(points[i], points[j]).sum():
+                    wanted.add((min(cells[0][i], cells[0][j]), max(cells[0][i], cells[0][j])))
+    got = similarity._cell_pairs(starts, cells)
+    assert len(got) == len(wanted) > 50 and {tuple(p) for p in got.tolist()} == wanted
+
+
 def test_tree_never_misses_a_partner():
     rng = np.random.default_rng(3)
     points = rng.integers(0, 6, (400, similarity.GROUPS))
