@@ -279,12 +279,18 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     entries = _stored(entries, "distinct-sets")
 
     # Near copies: compare each set with one of those sharing its smallest shingle in some order.
-    placed = entries.select("node", "size", "point", F.posexplode("lowest").alias("order", "first"))
-    heads = placed.groupBy("order", "first").agg(F.min(F.struct("node", "size", "point")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    overlap = F.aggregate(F.zip_with("head.point", "point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    close = overlap * (100 + PERCENT) >= (F.col("head.size") + F.col("size")) * PERCENT
-    stars = placed.join(heads, ["order", "first"]).where((F.col("head.node") != F.col("node")) & close)
-    stars = _stored(stars.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct(), "shared-first-shingle")
+    # That one is the set whose smallest shingles are shared most, as it has the fewest edits.
+    first = ["order", "first"]
+    placed = entries.select("node", F.posexplode("lowest").alias(*first))
+    shared = placed.join(placed.groupBy(first).agg(F.count("*").alias("n")).where("n > 1"), first)
+    shared = _stored(shared, "shared-first-shingles")
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    heads = shared.join(weight, "node").groupBy(first).agg(F.max(F.struct("weight", "node")).alias("head"))
+    stars = shared.join(heads, first).select(F.col("head.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    x, y = (entries.select(F.col("node").alias(n), F.struct("size", "point").alias(f"of_{n}")) for n in "ab")
+    overlap = F.aggregate(F.zip_with("of_a.point", "of_b.point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    close = overlap * (100 + PERCENT) >= (F.col("of_a.size") + F.col("of_b.size")) * PERCENT
+    stars = _stored(stars.join(x, "a").join(y, "b").where(close).select("a", "b"), "stars")
     copies = _stored(verified(stars, entries, rows), "near-copies")
     labels = components(copies)
 
