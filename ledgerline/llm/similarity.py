@@ -153,21 +153,33 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def verified(pairs: DataFrame, entries: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough.
+def full_sets(pairs: DataFrame, entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The whole shingle set of every node in the stored table ``pairs`` (columns ``a``, ``b``).
 
-    ``pairs`` is a stored table; ``entries`` names the document in ``rows`` to read each
-    node's text from. Only texts in a pair are read into sets.
+    ``entries`` names the document in ``rows`` to read each node's text from. Only texts in
+    a pair are read into sets.
     """
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = _stored(entries.join(wanted, "node").select("key", "node"), "wanted-sets")
     sets = rows.join(texts.broadcast_if_small(wanted, F.lit(64)), "key").select("node", "text").mapInArrow(_sets, "node bigint, set binary")
-    sets = _stored(sets.dropDuplicates(["node"]), "verified-sets")
+    return _stored(sets.dropDuplicates(["node"]), "full-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose full shingle sets are similar enough."""
     x = sets.select(F.col("node").alias("a"), F.col("set").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
     return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(_verify, "a bigint, b bigint")
 
 
+def between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different groups, with the groups as ``low`` and ``high``."""
+    for n in "ab":
+        pairs = pairs.join(labels.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")), n, "left")
+    groups = F.coalesce("of_a", "a"), F.coalesce("of_b", "b")
+    return pairs.select("a", "b", "spare", F.least(*groups).alias("low"), F.greatest(*groups).alias("high")).where("low < high")
+
+
 def enough(a, b):
     """The least overlap that makes sets of sizes ``a`` and ``b`` similar."""
     return -(-PERCENT * (a + b) // (100 + PERCENT))
@@ -201,7 +213,7 @@ Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _possible(x: np.ndarray, y: np.ndarray, cells: Cells) -> np.ndarray:
-    """Node pairs among the entries ``x`` and ``y`` that can be similar, as rows (smaller, larger).
+    """Pairs among the entries ``x`` and ``y`` that can be similar: smaller node, larger node, spare overlap.
 
     Judged by group counts and by what is left of each set. Of two sets whose first common
     shingle is this cell's, all common ones lie from here on. A pair that meets in earlier
@@ -211,11 +223,11 @@ def _possible(x: np.ndarray, y: np.ndarray, cells: Cells) -> np.ndarray:
     for allowed in (
         lambda: label[x] != label[y],
         lambda: np.minimum(left[x], left[y]) >= enough(size[x], size[y]),
-        lambda: np.minimum(point[x], point[y]).sum(1) >= enough(size[x], size[y]),
     ):
         keep = allowed()
         x, y = x[keep], y[keep]
-    return np.sort(np.stack([node[x], node[y]], 1), 1)
+    spare = np.minimum(point[x], point[y]).sum(1) - enough(size[x], size[y])
+    return np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y]), spare], 1)[spare >= 0]
 
 
 def _cell_pairs(starts: np.ndarray, cells: Cells) -> np.ndarray:
@@ -224,7 +236,7 @@ def _cell_pairs(starts: np.ndarray, cells: Cells) -> np.ndarray:
     Cells that fit one leaf need no tree; all those of one length are compared at once.
     """
     length = np.diff(starts)
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 3), np.int64)]
     for n in np.unique(length[(length > 1) & (length <= LEAF)]).tolist():
         x, y = np.triu_indices(n, 1)
         first = starts[:-1][length == n][:, None]
@@ -246,7 +258,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, *cells = (np.concatenate(c) for c in zip(*parts))
         starts = np.append(np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0], cell.size)
         table = _cell_pairs(starts, tuple(cells))
-        return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T.copy()], ["a", "b", "spare"])
 
     held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
@@ -291,7 +303,7 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     overlap = F.aggregate(F.zip_with("of_a.point", "of_b.point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
     close = overlap * (100 + PERCENT) >= (F.col("of_a.size") + F.col("of_b.size")) * PERCENT
     stars = _stored(stars.join(x, "a").join(y, "b").where(close).select("a", "b"), "stars")
-    copies = _stored(verified(stars, entries, rows), "near-copies")
+    copies = _stored(verified(stars, full_sets(stars, entries, rows)), "near-copies")
     labels = components(copies)
 
     # All other pairs, through the cells of each set's first shingles.
@@ -326,8 +338,16 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     placed = _stored(cells.join(busy, "cell").distinct().join(known.select("node", "label"), "node"), "busy-cells")
     mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
     members = placed.join(mixed, "cell").join(known.select("node", "size", "point"), "node").select("cell", "node", "label", "size", "left", "point")
-    candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint").distinct()
-    links = _stored(copies.union(verified(_stored(candidates, "candidates"), entries, rows)), "links")
+    candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint, spare bigint")
+    candidates = _stored(candidates.distinct(), "candidates")
+
+    # One link joins two groups, so their likeliest pair goes first. All pairs that are then
+    # still between different groups are verified too.
+    full = full_sets(candidates, entries, rows)
+    likeliest = between_groups(candidates, labels).groupBy("low", "high").agg(F.max(F.struct("spare", "a", "b")).alias("pair"))
+    joined = _stored(copies.union(verified(likeliest.select("pair.a", "pair.b"), full)), "joined-groups")
+    others = _stored(between_groups(candidates, components(joined)).select("a", "b"), "other-pairs")
+    links = _stored(joined.union(verified(others, full)), "links")
 
     named = sets.select("key", "size", "node").join(components(links), "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))

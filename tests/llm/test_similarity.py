@@ -113,7 +113,7 @@ def test_large_and_small_cells_find_the_same_pairs():
                 if label[i] != label[j] and min(cells[3][i], cells[3][j]) >= least <= np.minimum(points[i], points[j]).sum():
                     wanted.add((min(cells[0][i], cells[0][j]), max(cells[0][i], cells[0][j])))
     got = similarity._cell_pairs(starts, cells)
-    assert len(got) == len(wanted) > 50 and {tuple(p) for p in got.tolist()} == wanted
+    assert len(got) == len(wanted) > 50 and {tuple(p[:2]) for p in got.tolist()} == wanted
 
 
 def test_tree_never_misses_a_partner():
