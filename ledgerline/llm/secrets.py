@@ -92,12 +92,13 @@ def update_ledger(versions: DataFrame, ledger: str, *, path: str, text: str) ->
 def scan_versions(versions: DataFrame, ledger: str, *, path: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets in every version: ``versions`` without its text, plus ``secrets`` (a list of spans).
 
+    A column of ``versions`` that is already named ``secrets`` is replaced.
     One row per input row; repeated rows each keep theirs. NULL and empty texts have an
     empty list. ``ledger`` is a folder on shared storage, created when missing. Blobs
     without findings are left out of the last join, so it moves only keys and findings.
     """
     found = update_ledger(versions, ledger, path=path, text=text).where(F.size("spans") > 0)
-    rows = versions.select(F.struct(*[c for c in versions.columns if c != text]).alias("row"), blob_id(text).alias("blob"))
+    rows = versions.select(F.struct(*[c for c in versions.columns if c not in (text, "secrets")]).alias("row"), blob_id(text).alias("blob"))
     return rows.join(found.select("blob", "spans"), "blob", "left").select(
         "row.*", F.coalesce("spans", F.array().cast(SPANS)).alias("secrets")
     )

@@ -36,8 +36,6 @@ EXCEPTIONS = ("clown fish", "clown car", "trash can", "trash bin", "pond scum",
 # A lexicon word occurs in this many toxic documents or more, and at least this log odds.
 LEAST_DOCUMENTS = 4
 LEAST_WEIGHT = 2.0
-# The lexicon keeps the strongest words up to this number, so it always fits in a task.
-LEXICON_WORDS = 50_000
 # Labelled documents the score curve is fitted on, at most.
 CURVE_ROWS = 50_000
 
@@ -68,7 +66,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(labelled: DataFrame, *, text: str = "text", label: str = "toxic") -> dict[str, float]:
-    """Weights of the words that mark toxic documents; equal texts count once per label."""
+    """Weights of the words that mark toxic documents; repeated rows count each time."""
     rows = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic"))
     totals = rows.agg(F.sum(F.col("toxic").cast("int")), F.count("*")).first()
     n_toxic = totals[0] or 0
@@ -78,7 +76,7 @@ def learn_lexicon(labelled: DataFrame, *, text: str = "text", label: str = "toxi
     )
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("other") + 0.5) / (n_other + 1))
     strong = counts.where(F.col("toxic") >= LEAST_DOCUMENTS).select("word", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
-    return {r.word: r.weight for r in strong.orderBy(F.desc("weight"), "word").limit(LEXICON_WORDS).collect()}
+    return {r.word: r.weight for r in strong.collect()}
 
 
 def _automaton(lexicon: dict[str, float], exceptions: Sequence[str]):
@@ -108,7 +106,7 @@ def _features(text: str, folding: Folding, automaton) -> tuple[float, float, flo
 
 
 def weigh(docs: DataFrame, lexicon: dict[str, float], *, text: str = "text", exceptions: Sequence[str] = EXCEPTIONS) -> DataFrame:
-    """``docs`` without its text, plus ``evidence``: the features ``Curve`` turns into a score."""
+    """Per row of ``docs``: ``row``, its columns but the text, and ``evidence``, what a score is made of."""
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, tuple(exceptions)))
     rows = docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("row"), F.col(text).alias("text"))
 
@@ -119,7 +117,7 @@ def weigh(docs: DataFrame, lexicon: dict[str, float], *, text: str = "text", exc
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(pa.float64()))], ["row", "evidence"])
 
     row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(find, f"row {row_type}, evidence array<double>").select("row.*", "evidence")
+    return rows.mapInArrow(find, f"row {row_type}, evidence array<double>")
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> list[float]:
@@ -145,6 +143,8 @@ def score_toxicity(
 ) -> DataFrame:
     """``docs`` without its text, plus ``score`` between 0 and 1 (higher: more likely toxic).
 
+    A column of ``docs`` that is already named ``score`` is replaced.
+
     ``labelled`` holds texts with a 0/1 ``label``; rows without a label are left out. One
     third of it, by a checksum of the id, fits the score curve, the rest the lexicon. NULL
     and empty texts have no words and get the score of a text without findings; repeated
@@ -153,10 +153,11 @@ def score_toxicity(
     labelled = labelled.where(F.col(label).isNotNull())
     for_curve = F.pmod(F.crc32(F.concat(F.lit("curve"), F.coalesce(F.col(id_column).cast("string"), F.lit("")))), F.lit(3)) == 0
     lexicon = learn_lexicon(labelled.where(~for_curve), text=text, label=label)
-    rows = weigh(labelled.where(for_curve).select(text, label), lexicon, text=text).limit(CURVE_ROWS).collect()
-    beta = fit_curve(np.array([r.evidence for r in rows]).reshape(len(rows), 3), np.array([float(r[label] == 1) for r in rows]))
-    weighed = weigh(docs, lexicon, text=text)
-    return weighed.withColumn("score", curve_score(F.col("evidence"), beta)).drop("evidence")
+    curve = weigh(labelled.where(for_curve).select(F.col(id_column).alias("id"), F.col(label).alias("label"), F.col(text).alias("text")), lexicon)
+    rows = curve.orderBy(F.xxhash64("row.id"), "row.id", "row.label", "evidence").limit(CURVE_ROWS).collect()
+    beta = fit_curve(np.array([r.evidence for r in rows]).reshape(len(rows), 3), np.array([float(r.row.label == 1) for r in rows]))
+    weighed = weigh(docs.drop("score"), lexicon, text=text)
+    return weighed.select("row.*", curve_score(F.col("evidence"), beta).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

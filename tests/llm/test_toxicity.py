@@ -53,6 +53,9 @@ def test_odd_rows(spark):
     )
     rows = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labelled).collect()}
     assert len(rows) == 4 and rows[3] > 0.5 > rows[1] and rows[1] == rows[2] == rows[None]
+    clashing = toxicity.score_toxicity(docs.selectExpr("*", "'own' as evidence", "7 as score", "1 as row"), labelled)
+    assert clashing.columns == ["doc_id", "evidence", "row", "score"]
+    assert {(r.doc_id, r.evidence, r.score) for r in clashing.collect()} == {(i, "own", s) for i, s in rows.items()}
     empty = toxicity.score_toxicity(docs, labelled.limit(0)).collect()
     assert len(empty) == 5 and {r.score for r in empty} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), labelled).collect() == []
