@@ -64,3 +64,13 @@ def test_suffix_array_sorts_suffixes():
     order, _ = suffixes.suffix_array(symbols, 500)
     listed = symbols.tolist()
     assert order.tolist() == sorted(range(500), key=lambda i: listed[i:])
+
+
+def test_passage_in_many_surroundings(spark, monkeypatch):
+    # One passage in ever different random surroundings makes cells that are too large for one array.
+    monkeypatch.setattr(repeats, "CELL_PIECES", 3)
+    rng = random.Random(5)
+    make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passages = [make(n) for n in (398, 401, 430, 700)]
+    docs = [(i, make(rng.randrange(300, 500)) + passages[i % 4][: rng.randrange(390, 700)] + make(rng.randrange(500))) for i in range(60)]
+    assert result(spark, docs) == brute(docs)
