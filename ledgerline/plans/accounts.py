@@ -193,8 +193,9 @@ def history_late_arrivals(rows: DataFrame, hot=ordered.FIND_HOT) -> DataFrame:
     pairs = probes.join(cands, cond).where(
         (F.col("o_seq") > F.struct(probes["seq_ts"], probes["seq_no"])) & (F.col("o_ingest") < probes["ingest_ts"])
     )
-    counts = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    return late.join(counts, "change_id").select(
+    # Every late change has a pair, so its own columns are kept in the groups and need no second join.
+    counts = pairs.groupBy("change_id", *KEY, "seq_ts", "ingest_ts").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    return counts.select(
         "change_id",
         *KEY,
         "seq_ts",
