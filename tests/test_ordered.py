@@ -96,3 +96,8 @@ def test_reports_do_not_depend_on_the_split(spark, sf01, plan):
         spark.conf.unset(ordered.HOT_ROWS_SETTING)
     plain = sorted(map(tuple, plan(spark, sf01).collect()), key=repr)
     assert split == plain
+
+
+def test_late_arrivals_are_joined_once(spark, sf01):
+    plan = accounts.cdc_late_arrivals(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
