@@ -51,6 +51,43 @@ def test_large_group_and_a_text_linked_with_one_member(spark, monkeypatch):
     assert result(spark, docs) == expected(docs)
 
 
+def test_few_pairs_of_a_loosely_alike_family_are_read_in_full(spark, monkeypatch):
+    # Invented texts: all share one passage but differ in a third of their shingles, except for two close copies.
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    docs = []
+    for i in range(120):
+        copy = list(base)
+        for place in rng.sample(range(0, 300, 5), 14):
+            copy[place] = f"x{i}"
+        docs.append((i, " ".join(copy)))
+    docs.append((500, docs[40][1] + " end"))
+    compared = []
+    confirmed = near_duplicates.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    assert result(spark, docs) == expected(docs)
+    assert sum(compared) < 3 * len(docs)
+
+
+def test_bitmaps_never_rule_out_a_link():
+    rng = np.random.default_rng(2)
+    order = near_duplicates.Order.__new__(near_duplicates.Order)
+    for n in (1, 4, 50, 3000):
+        # Exactly at the limit: 8 shared shingles for one on each side.
+        shared, own = (np.unique(rng.integers(0, 2**63, k).astype(np.uint64)) for k in (8 * n, 2 * n))
+        sets = np.concatenate([shared, own[:n], shared, own[n:]])
+        ends = np.array([0, 9 * n, 18 * n])
+        order.size = np.diff(ends)
+        order.marks = near_duplicates.marks(sets, ends).view(np.uint64)
+        order.sketch = np.zeros((2, 5), np.uint32)
+        assert order.possible(np.array([0]), np.array([1]))[0].size == 1
+
+
 def test_empty_table(spark):
     assert result(spark, []) == []
 
