@@ -25,6 +25,8 @@ ship_by_value(__name__)
 
 # Benchmark characters sent to tasks at a time.
 BLOCK_CHARS = 8_000_000
+# Text bytes searched at a time; the working arrays take up to a hundred times as much.
+SLICE_BYTES = 1_000_000
 
 
 class Passages:
@@ -103,6 +105,29 @@ def _split(hits: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(hits, kind))
 
 
+def _add_matches(batches: Iterator[pa.RecordBatch], passages: Passages, text: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the matches of one block added to those found earlier."""
+    word_byte = texts.alphanumeric_word_bytes()
+    for batch in texts.slices(batches, ("row", text), SLICE_BYTES):
+        hashes, ranges = texts.words(*texts.utf8(texts.column(batch, ("row", text))), word_byte)
+        hit, who, what = passages.find(hashes, ranges)
+        rows = batch.num_rows
+        owner = np.repeat(np.arange(rows), np.diff(ranges))
+        earlier = batch.column("hit_words")
+        if len(earlier.flatten()):
+            counts = np.asarray(earlier.value_lengths())
+            hit[np.asarray(earlier.flatten()) + ranges[np.repeat(np.arange(rows), counts)]] = True
+        place = np.nonzero(hit)[0]
+        names: list[set[str]] = [set(x) for x in batch.column("items").to_pylist()]
+        for d, i in zip(who.tolist(), what.tolist()):
+            names[d].add(passages.names[i])
+        columns = {c: batch.column(c) for c in batch.schema.names}
+        columns["n_words"] = pa.array(np.diff(ranges), pa.int64())
+        columns["hit_words"] = _split(place - ranges[owner[place]], np.bincount(owner[place], minlength=rows), pa.int32())
+        columns["items"] = pa.array([sorted(x) for x in names], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 10
 ) -> DataFrame:
@@ -128,25 +153,7 @@ def benchmark_matches(
         shared = sc.broadcast(passages)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            word_byte = texts.alphanumeric_word_bytes()
-            for batch in texts.slices(batches, ("row", text)):
-                hashes, ranges = texts.words(*texts.utf8(texts.column(batch, ("row", text))), word_byte)
-                hit, who, what = shared.value.find(hashes, ranges)
-                rows = batch.num_rows
-                owner = np.repeat(np.arange(rows), np.diff(ranges))
-                earlier = batch.column("hit_words")
-                if len(earlier.flatten()):
-                    counts = np.asarray(earlier.value_lengths())
-                    hit[np.asarray(earlier.flatten()) + ranges[np.repeat(np.arange(rows), counts)]] = True
-                place = np.nonzero(hit)[0]
-                names: list[set[str]] = [set(x) for x in batch.column("items").to_pylist()]
-                for d, i in zip(who.tolist(), what.tolist()):
-                    names[d].add(shared.value.names[i])
-                columns = {c: batch.column(c) for c in batch.schema.names}
-                columns["n_words"] = pa.array(np.diff(ranges), pa.int64())
-                columns["hit_words"] = _split(place - ranges[owner[place]], np.bincount(owner[place], minlength=rows), pa.int32())
-                columns["items"] = pa.array([sorted(x) for x in names], pa.list_(pa.string()))
-                yield pa.RecordBatch.from_pydict(columns)
+            return _add_matches(batches, shared.value, text)
 
         state = state.mapInArrow(search, state.schema)
     return state

@@ -31,6 +31,8 @@ ship_by_value(__name__)
 BINS = 20
 # Documents scoring below this are rejected.
 ACCEPTED = 0.3
+# Text bytes measured at a time; the working arrays take up to a hundred times as much.
+SLICE_BYTES = 1_000_000
 
 
 def _distinct_share(data: np.ndarray, offsets: np.ndarray, parts: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ def with_bins(docs: DataFrame, text: str) -> DataFrame:
     rows = docs.select(F.struct(*docs.columns).alias("row"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches, ("row", text)):
+        for batch in texts.slices(batches, ("row", text), SLICE_BYTES):
             bins = feature_bins(*texts.utf8(texts.column(batch, ("row", text))))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bins) + 1) * bins.shape[1], pa.int32()), pa.array(bins.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("row"), lists], ["row", "bins"])

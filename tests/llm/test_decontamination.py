@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerline.llm import decontamination
@@ -93,3 +95,22 @@ def test_document_table(spark, dataset):
     docs = pq.read_table(os.path.join(root, "documents.parquet"), columns=["doc_id", "text"]).to_pylist()
     items = pq.read_table(os.path.join(root, "benchmark.parquet")).to_pylist()
     assert got == brute([(d["doc_id"], d["text"]) for d in docs], [(i["item_id"], i["text"]) for i in items])
+
+
+def test_memory_does_not_grow_with_the_texts_received_at_a_time():
+    # Invented texts: 6 MB of benchmark words in one batch.
+    item = " ".join(f"word{i % 700}" for i in range(2000))
+    passages = decontamination.Passages([("a", item)], 10)
+    rows = [{"doc_id": i, "text": " ".join(f"word{(i * j) % 700}" for j in range(1500))} for i in range(500)]
+    batch = pa.RecordBatch.from_pydict({
+        "row": pa.array(rows), "n_words": pa.array([0] * 500), "hit_words": pa.array([[]] * 500, pa.list_(pa.int32())),
+        "items": pa.array([[]] * 500, pa.list_(pa.string())),
+    })
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in decontamination._add_matches(iter([batch]), passages, "text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 500
+    assert peak < 120_000_000
