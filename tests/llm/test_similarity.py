@@ -127,6 +127,18 @@ def test_tree_never_misses_a_partner():
         assert sorted(tree.partners(points[i], int(sizes[i]))) == wanted.tolist()
 
 
+def test_components_take_few_jobs_and_go_on_from_earlier_ones(spark):
+    chains = spark.createDataFrame([(i, i + 1) for i in range(60) if i % 20], "a bigint, b bigint")
+    spark.sparkContext.setJobGroup("components", "components")
+    groups = components.components(chains)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 30
+    joined = components.joined_components(groups, spark.createDataFrame([(20, 45), (100, 101)], "a bigint, b bigint"))
+    got = {r.node: r.component for r in joined.collect()}
+    assert got == {**{i: 1 for i in range(1, 21)}, **{i: 21 for i in range(21, 41)}, **{i: 1 for i in range(41, 61)}, 100: 100, 101: 100}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 200)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
