@@ -3,12 +3,15 @@
 A text stands for its set of distinct word shingles. Shingles are hashed into groups, and
 the counts per group are the text's point. The overlap of two sets is at most the sum of
 the smaller count of every group, so an R-tree over the points finds the texts that can
-be similar enough; those pairs are then verified on the full sets.
+be similar enough; those pairs are then verified on the full sets. The more groups there
+are, the fewer different shingles are taken for common ones, and texts that are much alike
+but not similar enough are told apart without reading them.
 
 One tree over everything would prune little, as texts of equal length have nearly equal
 counts. Trees are therefore built per cell: with shingles in one fixed order, rare ones
 first, two similar sets share one among their first few, so each text enters the cells of
-those only and no similar pair is missed. How rare a shingle is comes from a table of
+those only and no similar pair is missed. Two texts that share several of those are paired
+where they meet first. How rare a shingle is comes from a table of
 hashed counts over all texts. Its size is fixed; shingles that share a count only make the
 order less sharp. Texts that share a long passage, but are not similar, then mostly meet in
 no cell, as their own shingles come first.
@@ -26,10 +29,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.functions.shipping import ship_by_value
 from ledgerline.llm import ordering, texts
-from ledgerline.llm.components import components
+from ledgerline.llm.components import components, joined_components
 from ledgerline.session import scratch_path
 
 ship_by_value(__name__)
@@ -37,10 +41,14 @@ ship_by_value(__name__)
 WORDS = 5
 # Similarity from which two texts are linked, in percent of the union.
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
+# Highest count of a group; what a large set has beyond it is counted as one more group.
+MOST = 127
 # Orders of all shingles whose smallest one brings near copies together.
 ORDERS = 6
 LEAF = 16
+# A text carries the names of its first cells that it shares with another group, which tell where two texts meet first.
+FIRST = 6
 # Hashed counts of shingles over all texts, summed and sent in parts.
 COUNTS = 1 << 20
 COUNT_PARTS = 16
@@ -82,7 +90,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shuffled = texts.mix(hashes + np.uint64(i))
                 lowest[size > 0, i] = np.minimum.reduceat(shuffled, ends[:-1][size > 0]).view(np.int64)
         counts = np.bincount(owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=rows * GROUPS)
-        points = _rows_of(counts.reshape(rows, GROUPS), pa.int32())
+        points = _rows_of(np.minimum(counts, MOST).astype(np.int8).reshape(rows, GROUPS), pa.int8())
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), pa.array(size, pa.int64()), pa.array(node), _rows_of(lowest, pa.int64()), points],
             ["key", "size", "node", "lowest", "point"],
@@ -185,25 +193,36 @@ def enough(a, b):
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
+def beyond(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles of each set its group counts leave out."""
+    return sizes - points.sum(1, dtype=np.int64)
+
+
+def most_shared(points: tuple[np.ndarray, np.ndarray], rest: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The largest overlap that the group counts of two sets, and what they leave out, allow."""
+    return np.minimum(*points).sum(1, dtype=np.int64) + np.minimum(*rest)
+
+
 class CountTree:
     """R-tree over group counts, packed in order of set size with ``LEAF`` entries per box."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.lexsort((points[:, 0], sizes))
-        self.levels = [(points[self.order], sizes[self.order])]
-        while len(self.levels[-1][1]) > LEAF:
-            tops, least = self.levels[-1]
+        self.levels = [(points[self.order], beyond(points, sizes)[self.order], sizes[self.order])]
+        while len(self.levels[-1][2]) > LEAF:
+            tops, rest, least = self.levels[-1]
             starts = np.arange(0, len(least), LEAF)
-            self.levels.append((np.maximum.reduceat(tops, starts), np.minimum.reduceat(least, starts)))
+            self.levels.append((np.maximum.reduceat(tops, starts), np.maximum.reduceat(rest, starts), np.minimum.reduceat(least, starts)))
 
     def partners(self, point: np.ndarray, size: int) -> np.ndarray:
         """Entries whose summed smaller counts allow enough overlap with ``point``."""
-        at = np.arange(len(self.levels[-1][1]))
+        own = beyond(point[None], size)
+        at = np.arange(len(self.levels[-1][2]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            tops, least = self.levels[depth]
-            at = at[np.minimum(tops[at], point).sum(1) >= enough(size, least[at])]
+            tops, rest, least = self.levels[depth]
+            at = at[most_shared((tops[at], point), (rest[at], own)) >= enough(size, least[at])]
             if depth:
-                below = len(self.levels[depth - 1][1])
+                below = len(self.levels[depth - 1][2])
                 at = (at[:, None] * LEAF + np.arange(LEAF)).ravel()
                 at = at[at < below]
         return self.order[at]
@@ -212,7 +231,16 @@ class CountTree:
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _possible(x: np.ndarray, y: np.ndarray, cells: Cells) -> np.ndarray:
+def meet_first(cell: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which pairs may share no shingle before this ``cell``, by the first ``FIRST`` cells of each (0: none).
+
+    Where they have some of those in common, the first of these is where the texts meet first.
+    """
+    common = (x[:, :, None] == y[:, None, :]).any(2) & (x != 0)
+    return ~common.any(1) | (x[np.arange(len(x)), common.argmax(1)] == cell)
+
+
+def _possible(x: np.ndarray, y: np.ndarray, cells: Cells, rest: np.ndarray, meeting: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
     """Pairs among the entries ``x`` and ``y`` that can be similar: smaller node, larger node, spare overlap.
 
     Judged by group counts and by what is left of each set. Of two sets whose first common
@@ -223,24 +251,28 @@ def _possible(x: np.ndarray, y: np.ndarray, cells: Cells) -> np.ndarray:
     for allowed in (
         lambda: label[x] != label[y],
         lambda: np.minimum(left[x], left[y]) >= enough(size[x], size[y]),
+        lambda: slice(None) if meeting is None else meet_first(meeting[0][x], meeting[1][x], meeting[1][y]),
     ):
         keep = allowed()
         x, y = x[keep], y[keep]
-    spare = np.minimum(point[x], point[y]).sum(1) - enough(size[x], size[y])
+    spare = most_shared((point[x], point[y]), (rest[x], rest[y])) - enough(size[x], size[y])
     return np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y]), spare], 1)[spare >= 0]
 
 
-def _cell_pairs(starts: np.ndarray, cells: Cells) -> np.ndarray:
+def _cell_pairs(starts: np.ndarray, cells: Cells, meeting: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Pairs that can be similar in the cells between ``starts``.
 
+    With ``meeting``, the cell and the first cells of every entry, pairs that meet in an
+    earlier cell are left to that one.
     Cells that fit one leaf need no tree; all those of one length are compared at once.
     """
     length = np.diff(starts)
+    rest = beyond(cells[4], cells[2])
     found = [np.zeros((0, 3), np.int64)]
     for n in np.unique(length[(length > 1) & (length <= LEAF)]).tolist():
         x, y = np.triu_indices(n, 1)
         first = starts[:-1][length == n][:, None]
-        found.append(_possible((first + x).ravel(), (first + y).ravel(), cells))
+        found.append(_possible((first + x).ravel(), (first + y).ravel(), cells, rest, meeting))
     for i in np.nonzero(length > LEAF)[0].tolist():
         a, b = int(starts[i]), int(starts[i + 1])
         size, point = cells[2][a:b], cells[4][a:b]
@@ -248,16 +280,29 @@ def _cell_pairs(starts: np.ndarray, cells: Cells) -> np.ndarray:
         for j in range(b - a):
             near = tree.partners(point[j], int(size[j]))
             near = near[near > j]
-            found.append(_possible(np.full(near.size, a + j), a + near, cells))
+            found.append(_possible(np.full(near.size, a + j), a + near, cells, rest, meeting))
     return np.concatenate(found)
 
 
+def _points(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten()).reshape(-1, GROUPS)
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose group counts allow enough overlap."""
+    for batch in batches:
+        x, y = (np.asarray(batch.column(f"size_{n}")) for n in "ab")
+        points = [_points(batch.column(f"point_{n}")) for n in "ab"]
+        keep = most_shared(points, (beyond(points[0], x), beyond(points[1], y))) >= enough(x, y)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of every cell; rows arrive sorted by cell, and a cell may span batches."""
     def pairs(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        cell, *cells = (np.concatenate(c) for c in zip(*parts))
+        cell, first, *cells = (np.concatenate(c) for c in zip(*parts))
         starts = np.append(np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0], cell.size)
-        table = _cell_pairs(starts, tuple(cells))
+        table = _cell_pairs(starts, tuple(cells), (cell, first))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T.copy()], ["a", "b", "spare"])
 
     held: list[tuple[np.ndarray, ...]] = []
@@ -265,7 +310,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows == 0:
             continue
         columns = [np.asarray(batch.column(c)) for c in ("cell", "node", "label", "size", "left")]
-        columns.append(np.asarray(batch.column("point").flatten()).reshape(-1, GROUPS))
+        columns.insert(1, np.asarray(batch.column("first").flatten()).reshape(-1, FIRST))
+        columns.append(_points(batch.column("point")))
         cut = int(np.searchsorted(columns[0], columns[0][-1]))
         if cut or (held and held[-1][0][-1] != columns[0][0]):
             held.append(tuple(c[:cut] for c in columns))
@@ -281,7 +327,7 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(ordering.document_key(id_column, text).alias("key"), F.col(text).alias("text"))
     key = rows.schema["key"].dataType.simpleString()
-    described = f"key {key}, size bigint, node bigint, lowest array<bigint>, point array<int>"
+    described = f"key {key}, size bigint, node bigint, lowest array<bigint>, point array<tinyint>"
     sets = _stored(rows.mapInArrow(_describe, described), "shingle-sets")
 
     # One entry per distinct set, and the document its text is read from.
@@ -299,10 +345,8 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     heads = shared.join(weight, "node").groupBy(first).agg(F.max(F.struct("weight", "node")).alias("head"))
     stars = shared.join(heads, first).select(F.col("head.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    x, y = (entries.select(F.col("node").alias(n), F.struct("size", "point").alias(f"of_{n}")) for n in "ab")
-    overlap = F.aggregate(F.zip_with("of_a.point", "of_b.point", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    close = overlap * (100 + PERCENT) >= (F.col("of_a.size") + F.col("of_b.size")) * PERCENT
-    stars = _stored(stars.join(x, "a").join(y, "b").where(close).select("a", "b"), "stars")
+    x, y = (entries.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("point").alias(f"point_{n}")) for n in "ab")
+    stars = _stored(stars.join(x, "a").join(y, "b").mapInArrow(_close, "a bigint, b bigint"), "stars")
     copies = _stored(verified(stars, full_sets(stars, entries, rows)), "near-copies")
     labels = components(copies)
 
@@ -326,18 +370,22 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
             rank = rare[(hashes % np.uint64(COUNTS)).astype(np.int64)]
             spans = [(a, b, n) for a, b, n in zip(ends[:-1].tolist(), ends[1:].tolist(), taken.tolist()) if b > a]
             kept = np.concatenate([np.zeros(0, np.int64), *(a + np.argsort(rank[a:b], kind="stable")[:n] for a, b, n in spans)])
-            left = np.concatenate([np.zeros(0, np.int64), *(b - a - np.arange(n) for a, b, n in spans)])
+            place = np.concatenate([np.zeros(0, np.int64), *(np.arange(n) for _, _, n in spans)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]]), pa.array(left)], ["cell", "node", "left"]
+                [pa.array(hashes[kept].view(np.int64)), pa.array(node[owner[kept]]), pa.array(place)], ["cell", "node", "place"]
             )
 
-    cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint, left bigint"), "cells")
+    cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint, place bigint"), "cells")
     busy = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("cell")
-    known = entries.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label"), "size", "point")
-    known = _stored(known, "labelled-sets")
-    placed = _stored(cells.join(busy, "cell").distinct().join(known.select("node", "label"), "node"), "busy-cells")
+    known = _stored(entries.select("node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label")), "labels")
+    placed = _stored(cells.join(busy, "cell").distinct().join(known, "node"), "busy-cells")
     mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
-    members = placed.join(mixed, "cell").join(known.select("node", "size", "point"), "node").select("cell", "node", "label", "size", "left", "point")
+    of_node = Window.partitionBy("node")
+    members = placed.join(mixed, "cell").withColumn("nth", F.row_number().over(of_node.orderBy("place")))
+    # Texts in fewer cells have zeros in place of the rest.
+    first = [F.coalesce(F.max(F.when(F.col("nth") == i + 1, F.col("cell"))).over(of_node), F.lit(0)) for i in range(FIRST)]
+    members = members.withColumn("first", F.array(*first)).join(entries.select("node", "size", "point"), "node")
+    members = members.select("cell", "node", "label", "size", (F.col("size") - F.col("place")).alias("left"), "point", "first")
     candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint, spare bigint")
     candidates = _stored(candidates.distinct(), "candidates")
 
@@ -345,11 +393,11 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     # still between different groups are verified too.
     full = full_sets(candidates, entries, rows)
     likeliest = between_groups(candidates, labels).groupBy("low", "high").agg(F.max(F.struct("spare", "a", "b")).alias("pair"))
-    joined = _stored(copies.union(verified(likeliest.select("pair.a", "pair.b"), full)), "joined-groups")
-    others = _stored(between_groups(candidates, components(joined)).select("a", "b"), "other-pairs")
-    links = _stored(joined.union(verified(others, full)), "links")
+    labels = joined_components(labels, _stored(verified(likeliest.select("pair.a", "pair.b"), full), "joined-groups"))
+    others = _stored(between_groups(candidates, labels).select("a", "b"), "other-pairs")
+    labels = joined_components(labels, _stored(verified(others, full), "links"))
 
-    named = sets.select("key", "size", "node").join(components(links), "node", "left")
+    named = sets.select("key", "size", "node").join(labels, "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))
     return named.select("key", "size", group.alias("group"))
 

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerline.llm import components, similarity
@@ -127,6 +128,44 @@ def test_tree_never_misses_a_partner():
         assert sorted(tree.partners(points[i], int(sizes[i]))) == wanted.tolist()
 
 
+def described(docs):
+    batch = pa.RecordBatch.from_pydict({"key": list(range(len(docs))), "text": docs})
+    found = pa.Table.from_batches(list(similarity._describe(iter([batch]))))
+    return np.array(found["point"].to_pylist()), found["size"].to_numpy()
+
+
+def test_counts_tell_much_alike_texts_from_similar_ones():
+    # Invented texts: copies of one text with six words replaced in each, so that two of them share two thirds of their shingles.
+    rng = random.Random(6)
+    docs = []
+    for i in range(40):
+        copy = [f"w{j}" for j in range(300)]
+        for place in rng.sample(range(5, 295, 6), 6):
+            copy[place] = f"x{i}"
+        docs.append(" ".join(copy))
+    points, sizes = described(docs)
+    tree = similarity.CountTree(points, sizes)
+    assert sum(len(tree.partners(points[i], int(sizes[i]))) - 1 for i in range(40)) < 40
+
+
+def test_counts_of_very_long_texts_never_rule_out_a_link():
+    # Invented texts: more shingles in a group than its count can hold.
+    words = [f"w{j}" for j in range(60_000)]
+    points, sizes = described([" ".join(words), " ".join(words[:-6000] + [f"x{j}" for j in range(6000)])])
+    assert 1 in similarity.CountTree(points, sizes).partners(points[0], int(sizes[0]))
+
+
+def test_texts_that_share_many_cells_are_paired_once():
+    cells, nodes = np.repeat([11, 12, 13, 14], 2), [1, 2] * 4
+    columns = {
+        "cell": pa.array(cells), "node": pa.array(nodes), "label": pa.array(nodes), "size": pa.array([20] * 8), "left": pa.array([20] * 8),
+        "point": pa.array([[1] * 20 + [0] * (similarity.GROUPS - 20)] * 8, pa.list_(pa.int8())),
+        "first": pa.array([([7] if n == 1 else []) + [13, 11, 14, 12] + [0] * (similarity.FIRST - 4 - (n == 1)) for n in nodes], pa.list_(pa.int64())),
+    }
+    found = pa.Table.from_batches(list(similarity._search(iter([pa.RecordBatch.from_pydict(columns)]))))
+    assert found.select(["a", "b"]).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_components_take_few_jobs_and_go_on_from_earlier_ones(spark):
     chains = spark.createDataFrame([(i, i + 1) for i in range(60) if i % 20], "a bigint, b bigint")
     spark.sparkContext.setJobGroup("components", "components")
