@@ -19,11 +19,16 @@ no cell, as their own shingles come first.
 Groups of near copies would repeat the same pairs in cell after cell. They are joined up
 front: texts with the same smallest shingle, in any of a few orders, are compared with one
 of them, and later only pairs between different groups are looked at.
+
+The pairs of a large cell are never written down. A cell first names one pair for each text
+that has any. Once these are verified, the texts still apart meet in their cells again, now
+with their full sets. There all their pairs are tried, and only links between texts that are
+not connected yet leave the cell, fewer than it has texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -137,13 +142,16 @@ def rarity(counts: np.ndarray) -> np.ndarray:
     return (1000 * np.log2(counts + 1.0)).astype(np.uint16)
 
 
+def similar(x: pa.Scalar, y: pa.Scalar) -> bool:
+    """Whether two full shingle sets, as ``_sets`` packs them, are similar enough."""
+    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+    shared = np.intersect1d(x, y, assume_unique=True).size
+    return 100 * shared >= PERCENT * (x.size + y.size - shared)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            shared = np.intersect1d(x, y, assume_unique=True).size
-            keep.append(100 * shared >= PERCENT * (x.size + y.size - shared))
+        keep = [similar(x, y) for x, y in zip(batch.column("x"), batch.column("y"))]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -180,14 +188,6 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(_verify, "a bigint, b bigint")
 
 
-def between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose nodes are in different groups, with the groups as ``low`` and ``high``."""
-    for n in "ab":
-        pairs = pairs.join(labels.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")), n, "left")
-    groups = F.coalesce("of_a", "a"), F.coalesce("of_b", "b")
-    return pairs.select("a", "b", "spare", F.least(*groups).alias("low"), F.greatest(*groups).alias("high")).where("low < high")
-
-
 def enough(a, b):
     """The least overlap that makes sets of sizes ``a`` and ``b`` similar."""
     return -(-PERCENT * (a + b) // (100 + PERCENT))
@@ -229,6 +229,8 @@ class CountTree:
 
 
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Tells which of some pairs, given as two entries and their spare overlap each, are kept.
+Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def meet_first(cell: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -240,7 +242,42 @@ def meet_first(cell: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return ~common.any(1) | (x[np.arange(len(x)), common.argmax(1)] == cell)
 
 
-def _possible(x: np.ndarray, y: np.ndarray, cells: Cells, rest: np.ndarray, meeting: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+def one_pair_each(entries: int) -> Choice:
+    """Keeps a pair for every entry that has any, its likeliest where first met; fewer pairs than entries."""
+    named = np.zeros(entries, bool)
+
+    def choose(x: np.ndarray, y: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        kept = []
+        order = np.argsort(-spare, kind="stable")
+        for side in (x, y):
+            fresh = order[~named[side[order]]]
+            fresh = fresh[np.unique(side[fresh], return_index=True)[1]]
+            named[x[fresh]] = named[y[fresh]] = True
+            kept.append(fresh)
+        return np.concatenate(kept)
+
+    return choose
+
+
+def new_links(label: np.ndarray, sets: pa.ChunkedArray) -> Choice:
+    """Keeps the pairs with similar ``sets`` that connect entries not connected before."""
+    group = label.copy()
+
+    def choose(x: np.ndarray, y: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        kept = []
+        apart = np.nonzero(group[x] != group[y])[0]
+        for i in apart[np.argsort(-spare[apart], kind="stable")].tolist():
+            if group[x[i]] != group[y[i]] and similar(sets[int(x[i])], sets[int(y[i])]):
+                group[group == group[y[i]]] = group[x[i]]
+                kept.append(i)
+        return np.array(kept, np.int64)
+
+    return choose
+
+
+def _possible(
+    x: np.ndarray, y: np.ndarray, cells: Cells, rest: np.ndarray, meeting: tuple[np.ndarray, np.ndarray] | None, choose: Choice | None
+) -> np.ndarray:
     """Pairs among the entries ``x`` and ``y`` that can be similar: smaller node, larger node, spare overlap.
 
     Judged by group counts and by what is left of each set. Of two sets whose first common
@@ -256,11 +293,17 @@ def _possible(x: np.ndarray, y: np.ndarray, cells: Cells, rest: np.ndarray, meet
         keep = allowed()
         x, y = x[keep], y[keep]
     spare = most_shared((point[x], point[y]), (rest[x], rest[y])) - enough(size[x], size[y])
-    return np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y]), spare], 1)[spare >= 0]
+    keep = np.nonzero(spare >= 0)[0]
+    if choose:
+        keep = keep[choose(x[keep], y[keep], spare[keep])]
+    x, y = x[keep], y[keep]
+    return np.stack([np.minimum(node[x], node[y]), np.maximum(node[x], node[y]), spare[keep]], 1)
 
 
-def _cell_pairs(starts: np.ndarray, cells: Cells, meeting: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-    """Pairs that can be similar in the cells between ``starts``.
+def _cell_pairs(
+    starts: np.ndarray, cells: Cells, meeting: tuple[np.ndarray, np.ndarray] | None = None, choose: Choice | None = None
+) -> np.ndarray:
+    """Pairs that can be similar in the cells between ``starts``; all of them, or those that ``choose`` keeps.
 
     With ``meeting``, the cell and the first cells of every entry, pairs that meet in an
     earlier cell are left to that one.
@@ -272,7 +315,7 @@ def _cell_pairs(starts: np.ndarray, cells: Cells, meeting: tuple[np.ndarray, np.
     for n in np.unique(length[(length > 1) & (length <= LEAF)]).tolist():
         x, y = np.triu_indices(n, 1)
         first = starts[:-1][length == n][:, None]
-        found.append(_possible((first + x).ravel(), (first + y).ravel(), cells, rest, meeting))
+        found.append(_possible((first + x).ravel(), (first + y).ravel(), cells, rest, meeting, choose))
     for i in np.nonzero(length > LEAF)[0].tolist():
         a, b = int(starts[i]), int(starts[i + 1])
         size, point = cells[2][a:b], cells[4][a:b]
@@ -280,7 +323,7 @@ def _cell_pairs(starts: np.ndarray, cells: Cells, meeting: tuple[np.ndarray, np.
         for j in range(b - a):
             near = tree.partners(point[j], int(size[j]))
             near = near[near > j]
-            found.append(_possible(np.full(near.size, a + j), a + near, cells, rest, meeting))
+            found.append(_possible(np.full(near.size, a + j), a + near, cells, rest, meeting, choose))
     return np.concatenate(found)
 
 
@@ -297,29 +340,48 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of every cell; rows arrive sorted by cell, and a cell may span batches."""
-    def pairs(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        cell, first, *cells = (np.concatenate(c) for c in zip(*parts))
-        starts = np.append(np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0], cell.size)
-        table = _cell_pairs(starts, tuple(cells), (cell, first))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T.copy()], ["a", "b", "spare"])
-
-    held: list[tuple[np.ndarray, ...]] = []
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows with no cell cut in two; they arrive sorted by cell, and a cell may span batches."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        columns = [np.asarray(batch.column(c)) for c in ("cell", "node", "label", "size", "left")]
-        columns.insert(1, np.asarray(batch.column("first").flatten()).reshape(-1, FIRST))
-        columns.append(_points(batch.column("point")))
-        cut = int(np.searchsorted(columns[0], columns[0][-1]))
-        if cut or (held and held[-1][0][-1] != columns[0][0]):
-            held.append(tuple(c[:cut] for c in columns))
-            yield pairs(held)
+        cell = np.asarray(batch.column("cell"))
+        cut = int(np.searchsorted(cell, cell[-1]))
+        if held and (cut or held[-1].column("cell")[-1].as_py() != cell[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
-        held.append(tuple(c[cut:] for c in columns))
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
     if held:
-        yield pairs(held)
+        yield pa.Table.from_batches(held)
+
+
+def _chosen_pairs(table: pa.Table, choose: Choice) -> dict[str, np.ndarray]:
+    """The chosen pairs ``(a, b)`` of nodes with their cell, spare overlap and groups ``(low, high)``."""
+    cell, node, label, size, left = (np.asarray(table[c]) for c in ("cell", "node", "label", "size", "left"))
+    first = np.asarray(table["first"].combine_chunks().flatten()).reshape(-1, FIRST)
+    starts = np.append(np.nonzero(np.append(True, cell[1:] != cell[:-1]))[0], cell.size)
+    entries = np.arange(cell.size), label, size, left, _points(table["point"].combine_chunks())
+    x, y, spare = _cell_pairs(starts, entries, (cell, first), choose).T
+    nodes, groups = (node[x], node[y]), (label[x], label[y])
+    ends = {"a": np.minimum(*nodes), "b": np.maximum(*nodes), "low": np.minimum(*groups), "high": np.maximum(*groups)}
+    return {"cell": cell[x], "spare": spare.copy(), **ends}
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every cell, one pair that can be similar for each node that has any."""
+    for table in _whole_cells(batches):
+        pairs = _chosen_pairs(table, one_pair_each(table.num_rows))
+        yield pa.RecordBatch.from_pydict({n: pa.array(pairs[n]) for n in ("cell", "a", "b", "spare", "low", "high")})
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all similar nodes of every cell, judged by their full sets."""
+    for table in _whole_cells(batches):
+        pairs = _chosen_pairs(table, new_links(np.asarray(table["label"]), table["set"]))
+        yield pa.RecordBatch.from_pydict({n: pa.array(pairs[n]) for n in "ab"})
 
 
 def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -377,25 +439,34 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
     cells = _stored(rows.select("text").mapInArrow(first_shingles, "cell bigint, node bigint, place bigint"), "cells")
     busy = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("cell")
-    known = _stored(entries.select("node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label")), "labels")
-    placed = _stored(cells.join(busy, "cell").distinct().join(known, "node"), "busy-cells")
-    mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
+    def between_groups(members: DataFrame) -> DataFrame:
+        """The members of cells that hold several groups, with their group as ``label``."""
+        known = entries.select("node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+        placed = _stored(members.join(known, "node"), "cell-members")
+        mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
+        return placed.join(mixed, "cell")
+
+    def by_cell(members: DataFrame) -> DataFrame:
+        described = members.join(entries.select("node", "size", "point"), "node").withColumn("left", F.col("size") - F.col("place"))
+        return described.drop("place").repartition("cell").sortWithinPartitions("cell")
+
     of_node = Window.partitionBy("node")
-    members = placed.join(mixed, "cell").withColumn("nth", F.row_number().over(of_node.orderBy("place")))
+    members = between_groups(cells.join(busy, "cell").distinct()).withColumn("nth", F.row_number().over(of_node.orderBy("place")))
     # Texts in fewer cells have zeros in place of the rest.
     first = [F.coalesce(F.max(F.when(F.col("nth") == i + 1, F.col("cell"))).over(of_node), F.lit(0)) for i in range(FIRST)]
-    members = members.withColumn("first", F.array(*first)).join(entries.select("node", "size", "point"), "node")
-    members = members.select("cell", "node", "label", "size", (F.col("size") - F.col("place")).alias("left"), "point", "first")
-    candidates = members.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search, "a bigint, b bigint, spare bigint")
-    candidates = _stored(candidates.distinct(), "candidates")
+    members = _stored(members.withColumn("first", F.array(*first)).drop("nth"), "placed-members")
+    candidates = by_cell(members).mapInArrow(_search, "cell bigint, a bigint, b bigint, spare bigint, low bigint, high bigint")
+    candidates = _stored(candidates, "candidates")
 
-    # One link joins two groups, so their likeliest pair goes first. All pairs that are then
-    # still between different groups are verified too.
+    # One link joins two groups, so their likeliest pair goes first. Nodes that are then still
+    # apart from others meet those again.
     full = full_sets(candidates, entries, rows)
-    likeliest = between_groups(candidates, labels).groupBy("low", "high").agg(F.max(F.struct("spare", "a", "b")).alias("pair"))
+    likeliest = candidates.groupBy("low", "high").agg(F.max(F.struct("spare", "a", "b")).alias("pair"))
     labels = joined_components(labels, _stored(verified(likeliest.select("pair.a", "pair.b"), full), "joined-groups"))
-    others = _stored(between_groups(candidates, labels).select("a", "b"), "other-pairs")
-    labels = joined_components(labels, _stored(verified(others, full), "links"))
+    paired = candidates.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    apart = between_groups(members.drop("label").join(paired, ["cell", "node"]))
+    links = by_cell(apart.join(full, "node")).mapInArrow(_link, "a bigint, b bigint")
+    labels = joined_components(labels, _stored(links, "links"))
 
     named = sets.select("key", "size", "node").join(labels, "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))

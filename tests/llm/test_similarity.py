@@ -166,6 +166,33 @@ def test_texts_that_share_many_cells_are_paired_once():
     assert found.select(["a", "b"]).to_pylist() == [{"a": 1, "b": 2}]
 
 
+def test_a_large_cell_gives_fewer_pairs_than_it_has_texts():
+    # Invented texts in one cell: two families of near copies, and between them texts much like both but similar to neither.
+    rng = random.Random(8)
+    docs = []
+    for i in range(90):
+        family = [f"w{j}" for j in range(160)]
+        family[30 * (i % 3): 30 * (i % 3) + 60 : 5] = [f"{'abc'[i % 3]}{j}" for j in range(12)]
+        family[150 + rng.randrange(10)] = f"x{i}"
+        docs.append((i, " ".join(family)))
+    points, sizes = described([t for _, t in docs])
+    n = len(docs)
+    sets = pa.Table.from_batches(list(similarity._sets(iter([pa.RecordBatch.from_pydict({"node": list(range(n)), "text": [t for _, t in docs]})]))))
+    cell = pa.Table.from_pydict({
+        "cell": [5] * n, "node": list(range(n)), "label": list(range(n)), "size": sizes, "left": sizes, "set": sets["set"],
+        "point": pa.array(points.astype(np.int8).tolist(), pa.list_(pa.int8())), "first": pa.array([[5] + [0] * (similarity.FIRST - 1)] * n),
+    })
+    possible = similarity._cell_pairs(np.array([0, n]), (np.arange(n), np.arange(n), sizes, sizes, points))
+    assert len(possible) > 10 * n
+    found = [pa.Table.from_batches(list(step(iter(cell.to_batches(max_chunksize=25))))) for step in (similarity._search, similarity._link)]
+    assert all(len(f) < n for f in found)
+    assert {*found[0]["a"].to_pylist(), *found[0]["b"].to_pylist()} == set(possible[:, :2].ravel().tolist())
+    group = list(range(n))
+    for a, b in zip(found[1]["a"].to_pylist(), found[1]["b"].to_pylist()):
+        group = [group[a] if g == group[b] else g for g in group]
+    assert [(i, group.index(g)) for i, g in enumerate(group)] == [(i, least) for i, _, least in sorted(brute(docs))]
+
+
 def test_components_take_few_jobs_and_go_on_from_earlier_ones(spark):
     chains = spark.createDataFrame([(i, i + 1) for i in range(60) if i % 20], "a bigint, b bigint")
     spark.sparkContext.setJobGroup("components", "components")
