@@ -446,27 +446,34 @@ def _grouped(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         mixed = placed.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell")
         return placed.join(mixed, "cell")
 
+    def described(members: DataFrame) -> DataFrame:
+        return members.join(entries.select("node", "size", "point"), "node").withColumn("left", F.col("size") - F.col("place")).drop("place")
+
     def by_cell(members: DataFrame) -> DataFrame:
-        described = members.join(entries.select("node", "size", "point"), "node").withColumn("left", F.col("size") - F.col("place"))
-        return described.drop("place").repartition("cell").sortWithinPartitions("cell")
+        return members.repartition("cell").sortWithinPartitions("cell")
 
     of_node = Window.partitionBy("node")
     members = between_groups(cells.join(busy, "cell").distinct()).withColumn("nth", F.row_number().over(of_node.orderBy("place")))
     # Texts in fewer cells have zeros in place of the rest.
     first = [F.coalesce(F.max(F.when(F.col("nth") == i + 1, F.col("cell"))).over(of_node), F.lit(0)) for i in range(FIRST)]
     members = _stored(members.withColumn("first", F.array(*first)).drop("nth"), "placed-members")
-    candidates = by_cell(members).mapInArrow(_search, "cell bigint, a bigint, b bigint, spare bigint, low bigint, high bigint")
+    candidates = by_cell(described(members)).mapInArrow(_search, "cell bigint, a bigint, b bigint, spare bigint, low bigint, high bigint")
     candidates = _stored(candidates, "candidates")
 
-    # One link joins two groups, so their likeliest pair goes first. Nodes that are then still
-    # apart from others meet those again.
+    # One link joins two groups, so their likeliest pair goes first.
     full = full_sets(candidates, entries, rows)
     likeliest = candidates.groupBy("low", "high").agg(F.max(F.struct("spare", "a", "b")).alias("pair"))
-    labels = joined_components(labels, _stored(verified(likeliest.select("pair.a", "pair.b"), full), "joined-groups"))
-    paired = candidates.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-    apart = between_groups(members.drop("label").join(paired, ["cell", "node"]))
+    likeliest = _stored(likeliest.select("pair.a", "pair.b"), "likeliest-pairs")
+    labels = joined_components(labels, _stored(verified(likeliest, full), "joined-groups"))
+
+    # A cell with one pair has no other. In the rest, nodes that are still apart meet again.
+    met = candidates.groupBy("cell").agg(F.count("*").alias("pairs"), F.min(F.struct("a", "b")).alias("pair"))
+    single = _stored(met.where("pairs = 1").select("pair.*").distinct().join(likeliest, ["a", "b"], "left_anti"), "single-pairs")
+    crowded = candidates.join(met.where("pairs > 1").select("cell"), "cell")
+    paired = crowded.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    apart = _stored(described(between_groups(members.drop("label").join(paired, ["cell", "node"]))), "nodes-apart")
     links = by_cell(apart.join(full, "node")).mapInArrow(_link, "a bigint, b bigint")
-    labels = joined_components(labels, _stored(links, "links"))
+    labels = joined_components(labels, _stored(links.union(verified(single, full)), "links"))
 
     named = sets.select("key", "size", "node").join(labels, "node", "left")
     group = F.when(F.col("size") > 0, F.coalesce("component", "node"))
